@@ -96,7 +96,7 @@ def _row_features(df: DataFrame, plant: Plant, labels: list[str]) -> DataFrame:
 
 
 def build_features(usable: DataFrame, plant: Plant, fit_on_train: bool,
-                   fraction: float = TRAIN_FRACTION) -> Features:
+                   fraction: float = TRAIN_FRACTION, keep_raw_lags: bool = False) -> Features:
     """Row features and filled lags over the whole series.
 
     With ``fit_on_train`` the rows are cut chronologically first, an
@@ -115,6 +115,8 @@ def build_features(usable: DataFrame, plant: Plant, fit_on_train: bool,
     lagged = series_lags(feats, [t for t, _ in plant.lag_targets], LAG_OFFSETS)
     fit_lagged = lagged.where("is_train") if cut is not None else lagged
     fills = fit_lag_fills(fit_lagged, lag_columns(plant), integer_lag_columns(plant))
+    if keep_raw_lags:
+        lagged = lagged.select("*", *[F.col(c).alias(f"{c}_raw") for c in lag_columns(plant)])
     return Features(apply_lag_fills(lagged, fills), FeatureFit(labels, fills), cut)
 
 
