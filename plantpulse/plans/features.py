@@ -120,6 +120,13 @@ def build_features(usable: DataFrame, plant: Plant, fit_on_train: bool,
     return Features(apply_lag_fills(lagged, fills), FeatureFit(labels, fills), cut)
 
 
+def featurize(usable: DataFrame, plant: Plant, fit: FeatureFit) -> DataFrame:
+    """Row features and lags filled with values learned earlier (nothing is refitted)."""
+    feats = _row_features(usable, plant, fit.labels)
+    lagged = series_lags(feats, [t for t, _ in plant.lag_targets], LAG_OFFSETS)
+    return apply_lag_fills(lagged, fit.fills)
+
+
 def training_table(features: Features, plant: Plant, keep_ts: bool = False) -> DataFrame:
     cols = training_columns(plant)
     if keep_ts:

@@ -47,3 +47,11 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of a table stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
