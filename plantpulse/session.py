@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +56,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def ship_packages(spark: SparkSession, *packages) -> str | None:
+    """Zip the given Python packages and add them to every executor's path.
+
+    Needed when the package is not installed on the executors, since
+    grouped-map and stateful Python functions are unpickled there. The zip is
+    written once per session under the shared folder.
+    """
+    import importlib
+    import zipfile
+
+    names = sorted(p if isinstance(p, str) else p.__name__ for p in packages) or ["plantpulse"]
+    flag = "spark.plantpulse.shipped." + "_".join(names)
+    if spark.conf.get(flag, None):
+        return None
+    folder = shared_dir(spark, "pyfiles", uuid.uuid4().hex[:12])
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local, exist_ok=True)
+    target = os.path.join(local, "_".join(names) + ".zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name in names:
+            pkg_dir = os.path.dirname(importlib.import_module(name).__file__)
+            parent = os.path.dirname(pkg_dir)
+            for root, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(root, f)
+                        zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(flag, "true")
+    return target

@@ -33,6 +33,8 @@ def spark():
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    from plantpulse.session import ship_packages
+    ship_packages(session, "plantpulse")
     yield session
     session.stop()
 
