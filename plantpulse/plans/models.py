@@ -18,10 +18,12 @@ Later jobs load models by name and score without refitting any stage.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +49,9 @@ from plantpulse.schemas import PLANT_A, PLANT_B, PLANTS, Plant
 from plantpulse.session import path_exists, shared_dir
 
 METRIC_SCHEMA = "model string, metric string, value double, n_test bigint"
+# Independent fits (the k search, the supervised recipes) run as concurrent Spark
+# jobs, as MLlib's own tuning does with its ``parallelism`` parameter.
+FIT_PARALLELISM = 4
 K_SCHEMA = "k int, silhouette double, chosen boolean"
 
 
@@ -96,27 +101,22 @@ def load_model(spark: SparkSession, root: str, name: str) -> tuple[PipelineModel
 
 # ------------------------------------------------------------------ training
 
-def _vectors(df: DataFrame, col: str, dims: int) -> tuple[DataFrame, list[str]]:
-    names = [f"_x{i}" for i in range(dims)]
-    arr = vector_to_array(F.col(col))
-    return df.select("*", *[arr[i].alias(n) for i, n in enumerate(names)]), names
-
-
 def select_k(spark: SparkSession, recipe: rc.Recipe, space_rows: DataFrame) -> DataFrame:
     """Silhouette of a Euclidean k-means (seed 42) for each k in 2..10 on the training vectors.
 
     The vectors are cached once for the nine fits. The chosen k has the highest
     silhouette, the smallest k on ties.
     """
-    dims = len(space_rows.select(recipe.space).first()[0])
-    data, names = _vectors(space_rows.select(recipe.space), recipe.space, dims)
-    data = data.persist()
-    scores = []
+    data = space_rows.select(recipe.space).persist()
+
+    def score_k(k: int) -> tuple[int, float]:
+        model = KMeans(k=k, seed=rc.SEED, featuresCol=recipe.space, predictionCol="_c").fit(data)
+        return k, float(silhouette(model.transform(data), recipe.space, "_c"))
+
     try:
-        for k in rc.K_RANGE:
-            model = KMeans(k=k, seed=rc.SEED, featuresCol=recipe.space, predictionCol="_c").fit(data)
-            sil = metrics.mean_silhouette(model.transform(data), names, "_c").collect()[0]["silhouette"]
-            scores.append((k, float(sil) if sil is not None else -1.0))
+        data.count()
+        with ThreadPoolExecutor(FIT_PARALLELISM) as pool:
+            scores = list(pool.map(score_k, rc.K_RANGE))
     finally:
         data.unpersist()
     best = max(scores, key=lambda t: (t[1], -t[0]))[0]
@@ -144,13 +144,15 @@ def build_training_table(spark: SparkSession, data_dir: str, plant: Plant):
 def train_plant(spark: SparkSession, data_dir: str, plant: Plant, save: bool = True) -> tuple[PlantModels, DataFrame]:
     """Fit (and save) the plant's four models; return them with their hold-out metrics."""
     table, feats, index = build_training_table(spark, data_dir, plant)
+    table = table.persist()
     train = table.where("is_train")
     models: dict[str, PipelineModel] = {}
     k_table = None
     k = 0
-    for recipe in rc.plant_recipes(plant.name):
-        if recipe.kind in (rc.REGRESSION, rc.CLASSIFICATION):
-            models[recipe.name] = rc.fit_supervised(recipe, rc.complete_rows(train, recipe))
+    supervised = [r for r in rc.plant_recipes(plant.name) if r.kind in (rc.REGRESSION, rc.CLASSIFICATION)]
+    with ThreadPoolExecutor(FIT_PARALLELISM) as pool:
+        fitted_models = pool.map(lambda r: rc.fit_supervised(r, rc.complete_rows(train, r)), supervised)
+        models.update({r.name: m for r, m in zip(supervised, fitted_models)})
     cluster = next(r for r in rc.plant_recipes(plant.name) if r.kind == rc.CLUSTERS)
     ctrain = rc.complete_rows(train, cluster).persist()
     space = rc.fit_feature_space(cluster, ctrain)
@@ -165,12 +167,13 @@ def train_plant(spark: SparkSession, data_dir: str, plant: Plant, save: bool = T
     fitted = PlantModels(plant, models, feats.fit, k)
     n_test = feats.cut.n - feats.cut.n_train
     metric_rows = evaluate(fitted, table.where(~F.col("is_train")), n_test)
+    table.unpersist()
     metric_df = spark.createDataFrame(metric_rows, METRIC_SCHEMA)
     if not save:
         return fitted, metric_df
     root = model_root(spark, data_dir, plant)
-    for name, model in models.items():
-        save_model(spark, root, name, model, feats.fit, index)
+    with ThreadPoolExecutor(FIT_PARALLELISM) as pool:
+        list(pool.map(lambda item: save_model(spark, root, item[0], item[1], feats.fit, index), models.items()))
     k_table.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "select_k"))
     metric_df.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "train_metrics"))
     spark.createDataFrame([(k,)], "k int").write.mode("overwrite").parquet(os.path.join(root, "_complete"))
@@ -196,34 +199,44 @@ def scored_rows(recipe: rc.Recipe, model: PipelineModel, rows: DataFrame) -> Dat
     return rc.score(recipe, model, rc.complete_rows(rows, recipe))
 
 
-def cluster_silhouette(recipe: rc.Recipe, clustered: DataFrame) -> DataFrame:
-    """Mean silhouette of scored rows grouped by cluster, in the model's space."""
-    dims = len(clustered.select(recipe.space).first()[0]) if clustered.take(1) else 0
-    data, names = _vectors(clustered.where(F.col("cluster").isNotNull()), recipe.space, max(dims, 1))
-    return metrics.mean_silhouette(data, names, "cluster")
+def silhouette(clustered: DataFrame, features: str, cluster: str) -> float | None:
+    """Mean silhouette with squared Euclidean distance (a one-row cluster scores 0).
+
+    MLlib's evaluator aggregates per-cluster sums and scores every point in one
+    pass against them, without pairing points; null with fewer than 2 clusters.
+    """
+    rows = clustered.where(F.col(cluster).isNotNull()).select(features, F.col(cluster).cast("double").alias("_c"))
+    if rows.select("_c").distinct().limit(2).count() < 2:
+        return None
+    return ClusteringEvaluator(featuresCol=features, predictionCol="_c", metricName="silhouette",
+                               distanceMeasure="squaredEuclidean").evaluate(rows)
 
 
 def evaluate(fitted: PlantModels, test: DataFrame, n_test: int) -> list[tuple]:
     """Hold-out metrics of every model of a plant: (model, metric, value, n_test) rows."""
-    out = []
-    for recipe in rc.plant_recipes(fitted.plant.name):
-        model = fitted.models[recipe.name]
-        scored = scored_rows(recipe, model, test)
-        if recipe.kind == rc.REGRESSION:
-            m = metrics.regression_metrics(scored, recipe.target, "prediction").first()
-            out += [(recipe.name, k, m[k], n_test) for k in ("rmse", "mae", "r2")]
-        elif recipe.kind == rc.CLASSIFICATION:
-            m = metrics.classification_metrics(scored, recipe.target, "prediction").first()
-            out += [(recipe.name, k, m[k], n_test) for k in ("accuracy", "f1")]
-        elif recipe.kind == rc.PSEUDO_LABEL:
-            m = metrics.regression_metrics(scored, "pseudo_label", "prediction").first()
-            out += [(recipe.name, k, m[k], n_test) for k in ("rmse", "mae", "r2")]
-        else:
-            m = cluster_silhouette(recipe, scored).first()
-            out.append((recipe.name, "silhouette", m["silhouette"], n_test))
+    def one(recipe: rc.Recipe) -> list[tuple]:
+        return _evaluate_recipe(recipe, fitted.models[recipe.name], test, n_test)
+
+    with ThreadPoolExecutor(FIT_PARALLELISM) as pool:
+        out = [row for rows in pool.map(one, rc.plant_recipes(fitted.plant.name)) for row in rows]
     return [(a, b, float(c) if c is not None else None, d) for a, b, c, d in out]
 
 
+def _evaluate_recipe(recipe: rc.Recipe, model: PipelineModel, test: DataFrame, n_test: int) -> list[tuple]:
+    """Hold-out metrics of one model as (model, metric, value, n_test) rows."""
+    scored = scored_rows(recipe, model, test)
+    if recipe.kind == rc.REGRESSION:
+        m = metrics.regression_metrics(scored, recipe.target, "prediction").first()
+        return [(recipe.name, k, m[k], n_test) for k in ("rmse", "mae", "r2")]
+    if recipe.kind == rc.CLASSIFICATION:
+        m = metrics.classification_metrics(scored, recipe.target, "prediction").first()
+        return [(recipe.name, k, m[k], n_test) for k in ("accuracy", "f1")]
+    if recipe.kind == rc.PSEUDO_LABEL:
+        m = metrics.regression_metrics(scored, "pseudo_label", "prediction").first()
+        return [(recipe.name, k, m[k], n_test) for k in ("rmse", "mae", "r2")]
+    return [(recipe.name, "silhouette", silhouette(scored, recipe.space, "cluster"), n_test)]
+
+
 def holdout(spark: SparkSession, data_dir: str, fitted: PlantModels) -> tuple[DataFrame, DataFrame, int]:
     """All usable rows featurized with the saved fit, the hold-out rows, and their count."""
     usable, _ = usable_readings(spark, data_dir, fitted.plant)
@@ -250,7 +263,9 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for plant in (PLANT_A, PLANT_B):
         fitted = load_plant(spark, data_dir, plant)
         _, test, n_test = holdout(spark, data_dir, fitted)
+        test = test.persist()
         rows += evaluate(fitted, test, n_test)
+        test.unpersist()
     return spark.createDataFrame(rows, METRIC_SCHEMA)
 
 
