@@ -7,7 +7,7 @@ session time zone; calendar parts and unix seconds are computed in UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted reading-time text: date, 'T' or space, time with an optional
@@ -63,3 +63,15 @@ def normalize_label(col: Column | str) -> Column:
     """State labels compare trimmed and upper-cased; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.upper(F.trim(c))
+
+
+def compute_once(df: DataFrame) -> DataFrame:
+    """Re-emit each row through a one-element generator.
+
+    A filter on computed columns is normally pushed below the projection that
+    computes them, with each column replaced by its full expression, so a
+    costly parse can run once in the filter and again in the projection.
+    Filters cannot move below a generator, so after this the computed columns
+    are evaluated once per row and then filtered. Works on streaming frames.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -23,7 +23,7 @@ from plantpulse.operators.lags import apply_lag_fills, fit_lag_fills, lag_name,
 from plantpulse.operators.ordering import Cut, chronological_cut
 from plantpulse.schemas import CALENDAR_COLUMNS, LAG_OFFSETS, PLANT_A, PLANT_B, Plant
 from plantpulse.session import shared_dir, table_path
-from plantpulse.sources.readings import load_readings, read_export, split_quarantine
+from plantpulse.sources.readings import clean_readings, load_readings, read_export, split_quarantine
 
 TRAIN_FRACTION = 0.85
 
@@ -77,9 +77,14 @@ def data_key(data_dir: str, *tables: str) -> str:
 
 
 def usable_readings(spark: SparkSession, data_dir: str, plant: Plant) -> tuple[DataFrame, DataFrame]:
-    """Clean readings with ts and asset, and the quarantined rest."""
+    """Clean readings with ts and asset, and the quarantined rest.
+
+    Copies of a reading share ts and asset, so the split can run before the
+    de-duplication; the not-null filters then reach the Parquet scan.
+    """
     name = "plant_a_readings" if plant.name == "A" else "plant_b_readings"
-    return split_quarantine(load_readings(spark, table_path(data_dir, name), plant))
+    usable, quarantined = split_quarantine(read_export(spark, table_path(data_dir, name), plant))
+    return clean_readings(usable, plant), clean_readings(quarantined, plant)
 
 
 def _row_features(df: DataFrame, plant: Plant, labels: list[str]) -> DataFrame:

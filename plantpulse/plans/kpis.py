@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.operators import kpis
 from plantpulse.operators.ordering import with_global_position
-from plantpulse.schemas import PLANT_A, PLANT_B
+from plantpulse.schemas import PLANT_A, PLANT_B, TIME_COLUMNS
 from plantpulse.session import table_path
 from plantpulse.sources.readings import clean_readings, load_readings, read_export
 
@@ -24,7 +24,9 @@ def plant_a(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_power_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average power per plant B asset, highest first (the flagship KPI)."""
-    readings = plant_b(spark, data_dir).select("reading_id", "asset", "power_avg")
+    raw = read_export(spark, table_path(data_dir, "plant_b_readings"), PLANT_B)
+    readings = clean_readings(raw.where(F.col("asset").isNotNull()).select("reading_id", "asset", "power_avg"),
+                              PLANT_B)
     return kpis.rank_assets(kpis.avg_power_by_asset(readings))
 
 
@@ -194,3 +196,41 @@ WITH r AS (SELECT DISTINCT reading_id, asset, ts FROM plant_a_readings)
 SELECT reading_id, asset, ts, row_number() OVER (ORDER BY ts NULLS FIRST, reading_id) AS pos
 FROM r
 """
+
+
+def asset_daily_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant B asset and UTC day: readings, seconds in each condition, mean and peak power.
+
+    A daily operating report over the condition times plant B reports. Readings
+    without ts or asset cannot be placed and are left out; copies of a reading
+    count once. One aggregation: partial sums in every task, so a hot asset
+    costs no more than any other.
+    """
+    raw = read_export(spark, table_path(data_dir, "plant_b_readings"), PLANT_B)
+    usable = raw.where(F.col("ts").isNotNull() & F.col("asset").isNotNull())
+    readings = clean_readings(usable, PLANT_B)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
+    return readings.groupBy("asset", day.alias("day")).agg(
+        F.count("reading_id").alias("readings"),
+        *[F.sum(c).alias(c) for c in TIME_COLUMNS],
+        F.avg("power_avg").alias("mean_power"),
+        F.max("power_max").alias("peak_power"))
+
+
+ASSET_DAILY_CONDITIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT reading_id, ts, asset,
+         CASE WHEN isnan(alarm_time) THEN NULL ELSE alarm_time END AS alarm_time,
+         CASE WHEN isnan(loading_time) THEN NULL ELSE loading_time END AS loading_time,
+         CASE WHEN isnan(tooling_time) THEN NULL ELSE tooling_time END AS tooling_time,
+         CASE WHEN isnan(maintenance_time) THEN NULL ELSE maintenance_time END AS maintenance_time,
+         CASE WHEN isnan(support_time) THEN NULL ELSE support_time END AS support_time,
+         CASE WHEN isnan(power_avg) THEN NULL ELSE power_avg END AS power_avg,
+         CASE WHEN isnan(power_max) THEN NULL ELSE power_max END AS power_max
+  FROM plant_b_readings WHERE ts IS NOT NULL AND asset IS NOT NULL)
+SELECT asset, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(reading_id) AS readings,
+       sum(alarm_time) AS alarm_time, sum(loading_time) AS loading_time, sum(tooling_time) AS tooling_time,
+       sum(maintenance_time) AS maintenance_time, sum(support_time) AS support_time,
+       avg(power_avg) AS mean_power, max(power_max) AS peak_power
+FROM r GROUP BY 1, 2
+"""

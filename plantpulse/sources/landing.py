@@ -15,6 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantpulse.functions.columns import compute_once
 from plantpulse.schemas import LANDING_HEADER, TIME_COLUMNS
 
 FIELDS = tuple(LANDING_HEADER.split(","))
@@ -73,7 +74,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     staged = staged.select(*keep, "_text", *[f"_v_{n}" for n in FIELDS],
                            F.when(~skip, F.coalesce(*problems)).alias("_reason"))
     kind = F.when(skip, "skip").when(F.col("_reason").isNotNull(), "bad").otherwise("row")
-    return staged.withColumn("_kind", kind)
+    return compute_once(staged.withColumn("_kind", kind))
 
 
 def landing_rows(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantpulse.functions.columns import nan_to_null, parse_instant
+from plantpulse.functions.columns import compute_once, nan_to_null, parse_instant
 from plantpulse.schemas import PLANT_A, PLANT_B, Plant
 
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
@@ -41,9 +41,9 @@ def with_document(log: DataFrame) -> DataFrame:
               .when(~F.col("_utf8"), F.lit("invalid UTF-8"))
               .when(F.col("_parsed").isNull(), F.lit("invalid JSON"))
               .when(~text.rlike(r"^\s*\{"), F.lit("JSON value is not an object")))
-    return (staged.withColumn("_reason", reason)
-            .withColumn("_doc", F.when(F.col("_reason").isNull(), F.col("_parsed")))
-            .drop("_utf8", "_parsed"))
+    return compute_once(staged.withColumn("_reason", reason)
+                        .withColumn("_doc", F.when(F.col("_reason").isNull(), F.col("_parsed")))
+                        .drop("_utf8", "_parsed"))
 
 
 def _is_number(kind: Column) -> Column:

@@ -25,8 +25,7 @@ def clean_readings(raw: DataFrame, plant: Plant) -> DataFrame:
     them is exact. The de-duplication shuffles on reading_id, which spreads
     evenly whatever the asset skew.
     """
-    cols = [nan_to_null(c).alias(c) if c in plant.double_columns else F.col(c)
-            for c in raw.columns]
+    cols = [nan_to_null(c).alias(c) if c in plant.double_columns else F.col(c) for c in raw.columns]
     return raw.select(*cols).dropDuplicates(["reading_id"])
 
 

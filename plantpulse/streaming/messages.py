@@ -10,10 +10,10 @@ source (Kafka, or a folder of files with the Kafka columns)
      feature rows per topic, score them with the saved models (loaded once),
      and write per-batch metrics.
 
-Every output is partitioned by ``batch_id`` and written with dynamic partition
-overwrite, so a retried micro-batch replaces its own rows instead of adding
-them twice; the checkpoint makes a restart resume after the last committed
-batch. Micro-batches are bounded by ``maxOffsetsPerTrigger`` (Kafka) or
+Every output is partitioned by ``batch_id``: each micro-batch overwrites its
+own ``batch_id=<n>`` folder, so a retried micro-batch replaces its own rows
+instead of adding them twice; the checkpoint makes a restart resume after the
+last committed batch. Micro-batches are bounded by ``maxOffsetsPerTrigger`` (Kafka) or
 ``maxFilesPerTrigger`` (files).
 
 Lag state per (topic, asset) holds the last three readings. Rows of a batch
@@ -82,7 +82,8 @@ def _lag_function(targets: list[str]):
     names = [lag_name(t, n) for t in targets for n in LAG_OFFSETS]
 
     def fn(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
+        parts = [b for b in batches if len(b)]
+        pdf = pd.concat(parts, ignore_index=True) if parts else next(iter([pd.DataFrame()]))
         for c in names:
             pdf[c] = None
         pdf["is_late"] = pd.Series([False] * len(pdf), dtype="object")
@@ -189,8 +190,13 @@ class PipelineOutputs:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    """Replace the ``batch_id=<n>`` partition of a table with this batch's rows.
+
+    A retried batch overwrites its own folder, so nothing is written twice. The
+    batch number lives in the path, not in the plan, so every micro-batch runs
+    the same generated code.
+    """
+    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
 def _batch_metrics(plant: Plant, scored: DataFrame, batch_id: int) -> DataFrame:

@@ -20,6 +20,7 @@ EXACT = [
     (kpis.sampled_power_kpis, kpis.SAMPLED_POWER_KPIS_SQL, False),
     (kpis.asset_readings, kpis.ASSET_READINGS_SQL, True),
     (kpis.readings_in_time_order, kpis.READINGS_IN_TIME_ORDER_SQL, False),
+    (kpis.asset_daily_conditions, kpis.ASSET_DAILY_CONDITIONS_SQL, False),
 ]
 
 
