@@ -169,8 +169,3 @@ def score(recipe: Recipe, model: PipelineModel, rows: DataFrame) -> DataFrame:
         "_kmeans_input", F.when(F.col("_zero"), unit).otherwise(F.col(recipe.space)))
     clustered = kmeans.copy().setFeaturesCol("_kmeans_input").transform(safe)
     return clustered.withColumn("cluster", F.when(~F.col("_zero"), F.col("cluster"))).drop("_zero", "_kmeans_input")
-
-
-def vector_columns(df: DataFrame, col: str, dims: int, prefix: str = "v") -> DataFrame:
-    arr = vector_to_array(F.col(col))
-    return df.select("*", *[arr[i].alias(f"{prefix}{i}") for i in range(dims)])

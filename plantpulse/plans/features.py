@@ -59,7 +59,6 @@ class Features:
     frame: DataFrame
     fit: FeatureFit
     cut: Cut | None = None
-    quarantine: DataFrame | None = None
 
 
 def data_key(data_dir: str, *tables: str) -> str:

@@ -170,5 +170,3 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
      .option("kafka.bootstrap.servers", bootstrap_servers)
      .save())
 
-
-PLANTS_BY_TOPIC = {PLANT_A.topic: PLANT_A, PLANT_B.topic: PLANT_B}
