@@ -49,6 +49,15 @@ def mid_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def data_dirs(request) -> str:
+    """The mid-size tables, and a small copy with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is missing")
+    return path
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
@@ -65,7 +74,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if hasattr(v, "tzinfo") and hasattr(v, "timestamp"):
@@ -87,7 +96,23 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    def part(x):
+        if isinstance(x, float):
+            x = round(x, 4)
+        elif isinstance(x, tuple):
+            x = tuple(round(y, 4) if isinstance(y, float) else y for y in x)
+        return (x is None, str(type(x)), x if x is not None else 0)
+    return tuple(part(x) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(df, data_dir: str, sql: str, ordered: bool = False) -> None:
@@ -97,4 +122,4 @@ def assert_same_rows(df, data_dir: str, sql: str, ordered: bool = False) -> None
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _same(g, w), (g, w)

@@ -19,8 +19,8 @@ EXACT = [
 
 
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
-def test_matches_reference_sql(spark, mid_dir, job, sql):
-    assert_same_rows(job(spark, mid_dir), mid_dir, sql)
+def test_matches_reference_sql(spark, data_dirs, job, sql):
+    assert_same_rows(job(spark, data_dirs), data_dirs, sql)
 
 
 def test_regression_hand_case(spark):

@@ -25,8 +25,8 @@ EXACT = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", EXACT, ids=[j.__name__ for j, _, _ in EXACT])
-def test_matches_reference_sql(spark, mid_dir, job, sql, ordered):
-    assert_same_rows(job(spark, mid_dir), mid_dir, sql, ordered=ordered)
+def test_matches_reference_sql(spark, data_dirs, job, sql, ordered):
+    assert_same_rows(job(spark, data_dirs), data_dirs, sql, ordered=ordered)
 
 
 def test_approx_unique_assets_within_bound(spark, mid_dir):
