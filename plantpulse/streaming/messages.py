@@ -79,37 +79,47 @@ def stream_message_features(decoded_b: DataFrame, labels: list[str]) -> DataFram
 
 
 def _lag_function(targets: list[str]):
+    """The per-(topic, asset) state function: lags of ``targets`` across micro-batches.
+
+    State is the asset's last ``DEPTH`` readings as JSON ([ts_us, partition,
+    offset, *values]). New rows are sorted by (ts, partition, offset); those
+    older than the last stored reading are late. The rest follow the stored
+    readings, so lag n is a shift by n over [stored tail, in-order rows].
+    """
     names = [lag_name(t, n) for t in targets for n in LAG_OFFSETS]
+    key_cols = ["_ts_us", "partition", "offset"]
 
     def fn(key, batches, state):
         pdf = pd.concat(list(batches), ignore_index=True)
+        quarantine = pdf["_ts_us"].isna() | pdf["asset"].isna()
+        good = pdf[~quarantine].sort_values(key_cols)
+        tail = pd.DataFrame(json.loads(state.get[0]) if state.exists else [],
+                            columns=[*key_cols, *targets], dtype="float64")
+        late = pd.Series(False, index=good.index)
+        if len(tail):
+            t0, p0, o0 = tail.iloc[-1][key_cols]
+            ts, part, off = good["_ts_us"], good["partition"], good["offset"]
+            late = (ts < t0) | ((ts == t0) & ((part < p0) | ((part == p0) & (off < o0))))
+        on_time = good[~late]
+        history = pd.concat([tail, on_time[[*key_cols, *targets]].astype("float64")], ignore_index=True)
+        lags = pd.DataFrame(index=on_time.index)
+        for t in targets:
+            for n in LAG_OFFSETS:
+                lags[lag_name(t, n)] = history[t].shift(n).iloc[len(tail):].to_numpy()
+        out = pdf.copy()
         for c in names:
-            pdf[c] = None
-        pdf["is_late"] = pd.Series([False] * len(pdf), dtype="object")
-        pdf["_quarantine"] = pdf["_ts_us"].isna() | pdf["asset"].isna()
-        good = pdf[~pdf["_quarantine"]].sort_values(["_ts_us", "partition", "offset"])
-        tail = json.loads(state.get[0]) if state.exists else []
-        last = tuple(tail[-1][:3]) if tail else None
-        history = [list(r) for r in tail]
-        for idx, row in good.iterrows():
-            k = (int(row["_ts_us"]), int(row["partition"]), int(row["offset"]))
-            if last is not None and k < last:
-                pdf.at[idx, "is_late"] = True
-                continue
-            for j, t in enumerate(targets):
-                v = row[t]
-                for n in LAG_OFFSETS:
-                    if len(history) >= n:
-                        pdf.at[idx, lag_name(t, n)] = history[-n][3 + j]
-            history.append([*k, *[None if pd.isna(row[t]) else float(row[t]) for t in targets]])
-            history = history[-DEPTH:]
-            last = k
-        if key[1] is not None and history:
-            state.update((json.dumps(history),))
-        pdf.loc[pdf["_quarantine"], "is_late"] = None
-        for c in names:
-            pdf[c] = pd.to_numeric(pdf[c], errors="coerce").astype("float64")
-        yield pdf
+            out[c] = lags[c] if c in lags else float("nan")
+            out[c] = out[c].astype("float64")
+        out["is_late"] = pd.Series(False, index=out.index, dtype="object")
+        out.loc[late[late].index, "is_late"] = True
+        out.loc[quarantine, "is_late"] = None
+        out["_quarantine"] = quarantine
+        if key[1] is not None and len(history):
+            keep = history.tail(DEPTH)
+            rows = [[int(r[0]), int(r[1]), int(r[2]), *[None if pd.isna(v) else float(v) for v in r[3:]]]
+                    for r in keep.itertuples(index=False)]
+            state.update((json.dumps(rows),))
+        yield out
     return fn
 
 
