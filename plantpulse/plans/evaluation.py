@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from plantpulse.functions.columns import normalize_label
 from plantpulse.operators import metrics
 from plantpulse.operators.ordering import chronological_cut
-from plantpulse.plans.features import _A_TABLE, _B_TABLE, TRAIN_FRACTION, build_features, usable_readings
+from plantpulse.plans.features import (
+    _A_TABLE,
+    _B_TABLE,
+    TRAIN_FRACTION,
+    build_features,
+    reusable,
+    usable_readings,
+)
 from plantpulse.schemas import PLANT_A, PLANT_B, Plant
 from plantpulse.session import table_path
 from plantpulse.sources.readings import load_readings
@@ -24,8 +31,9 @@ ACTUAL_VS_PREDICTED_BINS = 20
 def holdout_table(spark: SparkSession, data_dir: str, plant: Plant) -> DataFrame:
     """Hold-out rows of the plant's training table (fills learned from all rows), raw lags kept."""
     usable, _ = usable_readings(spark, data_dir, plant)
+    usable = reusable(usable)
     cut = chronological_cut(usable, TRAIN_FRACTION)
-    table = build_features(usable, plant, fit_on_train=False, keep_raw_lags=True).frame
+    table = build_features(usable, plant, fit_on_train=False, keep_raw_lags=True, materialize=False).frame
     return table.where(~cut.train_mask())
 
 

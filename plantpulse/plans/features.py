@@ -75,6 +75,17 @@ def data_key(data_dir: str, *tables: str) -> str:
     return h.hexdigest()[:16]
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """Materialize a frame that several jobs will scan, and cut its lineage.
+
+    The exact cut and the fitted index and fills each pass over the clean
+    readings; without this every pass would re-read and re-de-duplicate the
+    export. The checkpoint lives in the shared checkpoint folder, so a lost
+    executor does not take it along.
+    """
+    return df.checkpoint(eager=True)
+
+
 def usable_readings(spark: SparkSession, data_dir: str, plant: Plant) -> tuple[DataFrame, DataFrame]:
     """Clean readings with ts and asset, and the quarantined rest.
 
@@ -100,13 +111,17 @@ def _row_features(df: DataFrame, plant: Plant, labels: list[str]) -> DataFrame:
 
 
 def build_features(usable: DataFrame, plant: Plant, fit_on_train: bool,
-                   fraction: float = TRAIN_FRACTION, keep_raw_lags: bool = False) -> Features:
+                   fraction: float = TRAIN_FRACTION, keep_raw_lags: bool = False,
+                   materialize: bool = True) -> Features:
     """Row features and filled lags over the whole series.
 
     With ``fit_on_train`` the rows are cut chronologically first, an
     ``is_train`` column marks the earliest ``fraction``, and the label index
-    and fill values are learned from those rows only.
+    and fill values are learned from those rows only. ``materialize=False``
+    when the caller already passes a checkpointed frame.
     """
+    if materialize:
+        usable = reusable(usable)
     cut = chronological_cut(usable, fraction) if fit_on_train else None
     if cut is not None:
         usable = usable.withColumn("is_train", cut.train_mask())
@@ -233,7 +248,7 @@ def lag_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split(spark: SparkSession, data_dir: str, train: bool) -> DataFrame:
     usable, _ = usable_readings(spark, data_dir, PLANT_B)
-    rows = usable.select("reading_id", "asset", "ts")
+    rows = reusable(usable.select("reading_id", "asset", "ts"))
     cut = chronological_cut(rows, TRAIN_FRACTION)
     mask = cut.train_mask()
     return rows.where(mask if train else ~mask)

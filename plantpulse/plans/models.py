@@ -42,6 +42,7 @@ from plantpulse.plans.features import (
     build_features,
     data_key,
     featurize,
+    reusable,
     training_columns,
     usable_readings,
 )
@@ -130,14 +131,13 @@ def _label_index(fit_rows: DataFrame, plant: Plant) -> StringIndexerModel | None
 def build_training_table(spark: SparkSession, data_dir: str, plant: Plant):
     """Training table with ``ts`` and ``is_train``, written to the model folder and read back."""
     usable, _ = usable_readings(spark, data_dir, plant)
-    usable = usable.persist()
-    feats = build_features(usable, plant, fit_on_train=True)
+    usable = reusable(usable)
+    feats = build_features(usable, plant, fit_on_train=True, materialize=False)
     root = model_root(spark, data_dir, plant)
     path = os.path.join(root, "training_table")
     cols = ["ts", *training_columns(plant), "is_train"]
     feats.frame.select(*cols).write.mode("overwrite").parquet(path)
     index = _label_index(usable.where(feats.cut.train_mask()), plant)
-    usable.unpersist()
     return spark.read.parquet(path), feats, index
 
 
@@ -240,6 +240,7 @@ def _evaluate_recipe(recipe: rc.Recipe, model: PipelineModel, test: DataFrame, n
 def holdout(spark: SparkSession, data_dir: str, fitted: PlantModels) -> tuple[DataFrame, DataFrame, int]:
     """All usable rows featurized with the saved fit, the hold-out rows, and their count."""
     usable, _ = usable_readings(spark, data_dir, fitted.plant)
+    usable = reusable(usable)
     cut = chronological_cut(usable, TRAIN_FRACTION)
     rows = featurize(usable.withColumn("is_train", cut.train_mask()), fitted.plant, fitted.fit)
     return rows, rows.where(~F.col("is_train")), cut.n - cut.n_train
