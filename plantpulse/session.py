@@ -73,7 +73,12 @@ def ship_packages(spark: SparkSession, *packages) -> str | None:
     if spark.conf.get(flag, None):
         return None
     folder = shared_dir(spark, "pyfiles", uuid.uuid4().hex[:12])
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in folder and not folder.startswith("file:"):
+        # addPyFile ships a file from the driver, as --py-files does.
+        import tempfile
+        local = tempfile.mkdtemp(prefix="plantpulse-pyfiles-")
+    else:
+        local = folder[len("file:"):] if folder.startswith("file:") else folder
     os.makedirs(local, exist_ok=True)
     target = os.path.join(local, "_".join(names) + ".zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
