@@ -162,3 +162,40 @@ def test_archive_export_round_trip(spark, n):
     back = message_streams.export_archive_csv(spark, archive, os.path.join(root, "csv"))
     assert back.columns == ["partition", "offset", "ts", "asset", "x", "y", "is_late"]
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_pipeline_archives_each_message_once_across_restart(spark, small_dir):
+    from pyspark.sql import Window
+
+    from plantpulse.plans.messages import decode_plant_b_messages
+    from plantpulse.plans.models import load_plant
+    from plantpulse.schemas import PLANT_A
+
+    fitted = {"A": load_plant(spark, small_dir, PLANT_A), "B": load_plant(spark, small_dir, PLANT_B)}
+    log = spark.read.parquet(f"{small_dir}/telemetry_messages.parquet")
+    order = Window.orderBy("timestamp", "topic", "partition", "offset")
+    numbered = log.withColumn("chunk", ((F.row_number().over(order) - 1) / 100).cast("int"))
+    root = tempfile.mkdtemp(prefix="pipeline-test-")
+    folder, out, ck = (os.path.join(root, d) for d in ("in", "out", "ck"))
+
+    def land(chunks):
+        for c in chunks:
+            _write_chunk(spark, folder, numbered.where(F.col("chunk") == c).drop("chunk").collect(), c)
+
+    def run():
+        stream = message_streams.read_message_folder(spark, folder, max_files_per_trigger=1)
+        message_streams.start_message_pipeline(spark, stream, fitted, out, ck).query.awaitTermination()
+
+    chunks = sorted(r[0] for r in numbered.select("chunk").distinct().collect())
+    land(chunks[:2])
+    run()
+    land(chunks[2:])
+    run()
+
+    archive = spark.read.parquet(os.path.join(out, "archive", PLANT_B.topic))
+    keys = [(r[0], r[1]) for r in archive.select("partition", "offset").collect()]
+    assert len(keys) == len(set(keys))
+    valid = decode_plant_b_messages(spark, small_dir).where("ts IS NOT NULL AND asset IS NOT NULL")
+    assert set(keys) == {(r[0], r[1]) for r in valid.select("partition", "offset").collect()}
+    lag_cols = [c for c in archive.columns if "_lag" in c]
+    assert archive.where(" OR ".join(f"{c} IS NULL" for c in lag_cols)).count() == 0
