@@ -38,3 +38,28 @@ def split_quarantine(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Readings usable as a time series, and those without ts or asset."""
     usable = F.col("ts").isNotNull() & F.col("asset").isNotNull()
     return readings.where(usable), readings.where(~usable)
+
+
+# Reading-time format of CSV exports: ISO-8601 with microseconds and offset.
+CSV_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def read_csv_export(spark: SparkSession, path: str, plant: Plant, timestamp_format: str | None = None) -> DataFrame:
+    """Read a plant export delivered as CSV files with a header, against the plant's fixed schema.
+
+    Columns are matched to the schema by the header's names, so a file whose
+    columns come in another order still loads correctly. Values that do not
+    fit their column's type become null instead of failing the job.
+    """
+    reader = (spark.read.option("header", "true").option("enforceSchema", "false")
+              .option("mode", "PERMISSIVE").option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false").schema(plant.readings))
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
+    return reader.csv(path)
+
+
+def write_csv_export(readings: DataFrame, path: str) -> None:
+    """Write readings as CSV files with a header (replacing any earlier export), keeping microseconds."""
+    (readings.write.mode("overwrite").option("header", "true").option("timestampFormat", CSV_TS_FORMAT)
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))

@@ -123,3 +123,19 @@ def read_kpi(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The latest complete value of a KPI output."""
     df = spark.read.parquet(os.path.join(out_dir, name))
     return kpis.rank_assets(df) if name == "power_by_asset" else df
+
+
+def show_stream(df: DataFrame, name: str, output_mode: str = "append", sink: str = "console",
+                checkpoint_dir: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Show a streaming frame's output untruncated under a query name.
+
+    ``sink="memory"`` keeps the output queryable as a table named ``name``,
+    which suits notebooks and tests; ``console`` prints every trigger.
+    """
+    w = df.writeStream.queryName(name).outputMode(output_mode).format(sink)
+    if sink == "console":
+        w = w.option("truncate", "false").option("numRows", "1000")
+    if checkpoint_dir:
+        w = w.option("checkpointLocation", checkpoint_dir)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()

@@ -320,7 +320,9 @@ def export_archive_csv(spark: SparkSession, archive: str, target: str) -> DataFr
     cols = [c for c in table.columns if c != "batch_id"]
     fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     table.select(*cols).write.mode("overwrite").option("header", "true").option("timestampFormat", fmt) \
-        .option("nullValue", "").option("emptyValue", "\"\"").csv(target)
+        .option("nullValue", "").option("emptyValue", "\"\"").option("ignoreLeadingWhiteSpace", "false") \
+        .option("ignoreTrailingWhiteSpace", "false").csv(target)
     schema = T.StructType([table.schema[c] for c in cols])
     return spark.read.schema(schema).option("header", "true").option("timestampFormat", fmt) \
-        .option("nullValue", "").csv(target)
+        .option("nullValue", "").option("ignoreLeadingWhiteSpace", "false") \
+        .option("ignoreTrailingWhiteSpace", "false").csv(target)

@@ -113,3 +113,33 @@ def test_hand_cases(spark):
     assert bad == {4, 6, 7}
     assert rows[3]["status"] == "SETUP, manual" and rows[3]["asset"] == 4729 and rows[3]["power_min"] is None
     assert rows[8]["ts"] is None and rows[8]["asset"] is None
+
+
+def test_csv_export_round_trip(spark, mid_dir):
+    import tempfile
+
+    from plantpulse.schemas import PLANT_B
+    from plantpulse.sources.readings import CSV_TS_FORMAT, read_csv_export, read_export, write_csv_export
+    src = read_export(spark, f"{mid_dir}/plant_b_readings.parquet", PLANT_B)
+    path = tempfile.mkdtemp(prefix="csv-export-") + "/plant_b"
+    write_csv_export(src, path)
+    back = read_csv_export(spark, path, PLANT_B, CSV_TS_FORMAT)
+    assert back.schema == PLANT_B.readings
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_ranked_kpis_shown_through_a_named_stream(spark, mid_dir):
+    import os
+    import tempfile
+
+    from plantpulse.operators import kpis
+    from plantpulse.streaming.landing import show_stream
+    root = tempfile.mkdtemp(prefix="show-")
+    src = spark.read.parquet(f"{mid_dir}/plant_b_readings.parquet")
+    src.write.parquet(os.path.join(root, "in"))
+    stream = spark.readStream.schema(src.schema).parquet(os.path.join(root, "in"))
+    ranked = kpis.rank_assets(kpis.avg_power_by_asset(stream))
+    q = show_stream(ranked, "ranked_power_test", "complete", "memory", os.path.join(root, "ck"), True)
+    q.awaitTermination()
+    shown = spark.table("ranked_power_test").collect()
+    assert len(shown) == src.where("asset IS NOT NULL").select("asset").distinct().count()
