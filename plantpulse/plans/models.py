@@ -384,34 +384,34 @@ _SCORE_COLUMNS = {
     "item_clusters_b": ("cluster", "cluster_prediction"),
     "product_count_b": ("prediction", "product_prediction"),
 }
-_WORKING = ("features", "scaled_features", "pca_features", "prediction", "rawPrediction", "probability",
-            "cluster", "pseudo_label", "label")
-
-
 def score_all(fitted: PlantModels, rows: DataFrame, outputs: dict[str, tuple[str, str]]) -> DataFrame:
     """Score every row with several models in one pass, keeping rows with missing features.
 
-    Missing features are set to 0 for scoring only and the prediction is
-    nulled for those rows, so no row is dropped and no branch is unioned.
+    Missing features are set to 0 for scoring only and each prediction is
+    nulled for rows that lack one of its model's features, so no row is
+    dropped and no branch is unioned. The filling, the model transforms and the
+    final projection are each built once, which keeps planning cheap.
     """
-    out = rows
+    feats = {name: rc.resolve_features(rows, rc.RECIPES[name]) for name in outputs}
+    used = sorted({f for fs in feats.values() for f in fs})
+    complete = {}
+    for name, fs in feats.items():
+        cond = F.lit(True)
+        for f in fs:
+            cond = cond & F.col(f).isNotNull()
+        complete[name] = cond.alias(f"_complete_{name}")
+    staged = rows.select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast(rows.schema[c].dataType).alias(c) if c in used else F.col(c)
+          for c in rows.columns],
+        *[F.col(c).alias(f"_orig_{c}") for c in used], *complete.values())
+    out = staged
     for name, (col, alias) in outputs.items():
-        recipe = rc.RECIPES[name]
-        feats = rc.resolve_features(out, recipe)
-        complete = F.lit(True)
-        for f in feats:
-            complete = complete & F.col(f).isNotNull()
-        originals = {f: f"_orig_{f}" for f in feats}
-        staged = out.select("*", *[F.col(f).alias(o) for f, o in originals.items()], complete.alias("_complete"))
-        staged = staged.select(*[F.coalesce(F.col(c), F.lit(0)).cast(staged.schema[c].dataType).alias(c)
-                                 if c in originals else F.col(c) for c in staged.columns])
-        scored = rc.score(recipe, fitted.models[name], staged)
-        scored = scored.withColumn(alias, F.when(F.col("_complete"), F.col(col)))
-        keep = [c for c in scored.columns if c not in _WORKING or c == alias]
-        restored = scored.select(*[F.col(originals[c]).alias(c) if c in originals else F.col(c)
-                                   for c in keep if c not in originals.values() and c != "_complete"])
-        out = restored
-    return out
+        scored = rc.score(rc.RECIPES[name], fitted.models[name], out)
+        out = scored.select(*[c for c in out.columns], F.col(col).alias(f"_pred_{name}"))
+    return out.select(
+        *[F.col(f"_orig_{c}").alias(c) if c in used else F.col(c) for c in rows.columns],
+        *[F.when(F.col(f"_complete_{name}"), F.col(f"_pred_{name}")).alias(alias)
+          for name, (_, alias) in outputs.items()])
 
 
 def batch_score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
