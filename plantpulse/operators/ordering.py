@@ -12,6 +12,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantpulse.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -24,6 +26,7 @@ def with_global_position(df: DataFrame, order: list[Column], pos_col: str = "pos
     if an executor is lost. Each partition's row count then gives its starting
     offset; the offsets table has one row per partition and is broadcast.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     sorted_df = sorted_df.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)

@@ -22,7 +22,7 @@ from plantpulse.operators.labels import fit_label_index, index_column, label_cou
 from plantpulse.operators.lags import apply_lag_fills, fit_lag_fills, lag_name, series_lags
 from plantpulse.operators.ordering import Cut, chronological_cut
 from plantpulse.schemas import CALENDAR_COLUMNS, LAG_OFFSETS, PLANT_A, PLANT_B, Plant
-from plantpulse.session import shared_dir, table_path
+from plantpulse.session import ensure_checkpoint_dir, shared_dir, table_path
 from plantpulse.sources.readings import clean_readings, load_readings, read_export, split_quarantine
 
 TRAIN_FRACTION = 0.85
@@ -83,6 +83,7 @@ def reusable(df: DataFrame) -> DataFrame:
     export. The checkpoint lives in the shared checkpoint folder, so a lost
     executor does not take it along.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

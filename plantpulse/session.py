@@ -36,15 +36,29 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     them under ``spark.checkpoint.dir`` so that every executor sees them and a
     lost executor never takes them along.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        base = _scratch_checkpoint_dir(spark)
     return os.path.join(base, "plantpulse", *parts)
 
 
+def _scratch_checkpoint_dir(spark: SparkSession) -> str:
+    """A scratch checkpoint folder, set only when the session names none.
+
+    That happens in local runs and tests. A cluster sets
+    ``spark.checkpoint.dir`` to shared storage, and then this is never used.
+    """
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="plantpulse-checkpoints-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir() or folder
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder to write to."""
+    shared_dir(spark)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a table stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")

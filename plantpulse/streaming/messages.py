@@ -42,6 +42,7 @@ from plantpulse.operators.labels import index_column
 from plantpulse.operators.lags import lag_name
 from plantpulse.plans.models import PlantModels, score_all
 from plantpulse.schemas import CALENDAR_COLUMNS, LAG_OFFSETS, MESSAGE_LOG, PLANT_A, PLANT_B, Plant
+from plantpulse.session import ship_packages
 from plantpulse.sources import messages as msg
 
 log = logging.getLogger(__name__)
@@ -142,6 +143,7 @@ def with_stream_lags(features: DataFrame) -> DataFrame:
     Adds ``_vK_lagN`` (raw, null when too early or late), ``is_late`` and
     ``_quarantine`` (rows without ts or asset, which never touch the state).
     """
+    ship_packages(features.sparkSession, "plantpulse")
     staged = features.withColumn("_ts_us", F.unix_micros("ts"))
     out_fields = [*staged.schema.fields,
                   *[T.StructField(lag_name(v, n), T.DoubleType()) for v in SHARED_VALUES for n in LAG_OFFSETS],
