@@ -29,6 +29,7 @@ import logging
 import os
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,44 +84,47 @@ def _lag_function(targets: list[str]):
     """The per-(topic, asset) state function: lags of ``targets`` across micro-batches.
 
     State is the asset's last ``DEPTH`` readings as JSON ([ts_us, partition,
-    offset, *values]). New rows are sorted by (ts, partition, offset); those
-    older than the last stored reading are late. The rest follow the stored
-    readings, so lag n is a shift by n over [stored tail, in-order rows].
+    offset, *values]). New rows are taken in (ts, partition, offset) order; a
+    row older than the last stored reading is late and is skipped, every other
+    row reads its lags from the readings before it and joins them. Groups are
+    small (one asset's messages of one micro-batch), so the work runs on NumPy
+    arrays with a short loop rather than per-row pandas operations.
     """
     names = [lag_name(t, n) for t in targets for n in LAG_OFFSETS]
-    key_cols = ["_ts_us", "partition", "offset"]
 
     def fn(key, batches, state):
         pdf = pd.concat(list(batches), ignore_index=True)
-        quarantine = pdf["_ts_us"].isna() | pdf["asset"].isna()
-        good = pdf[~quarantine].sort_values(key_cols)
-        tail = pd.DataFrame(json.loads(state.get[0]) if state.exists else [],
-                            columns=[*key_cols, *targets], dtype="float64")
-        late = pd.Series(False, index=good.index)
-        if len(tail):
-            t0, p0, o0 = tail.iloc[-1][key_cols]
-            ts, part, off = good["_ts_us"], good["partition"], good["offset"]
-            late = (ts < t0) | ((ts == t0) & ((part < p0) | ((part == p0) & (off < o0))))
-        on_time = good[~late]
-        history = pd.concat([tail, on_time[[*key_cols, *targets]].astype("float64")], ignore_index=True)
-        lags = pd.DataFrame(index=on_time.index)
-        for t in targets:
-            for n in LAG_OFFSETS:
-                lags[lag_name(t, n)] = history[t].shift(n).iloc[len(tail):].to_numpy()
-        out = pdf.copy()
+        n = len(pdf)
+        ts = pdf["_ts_us"].astype("float64").to_numpy()
+        part = pdf["partition"].to_numpy()
+        off = pdf["offset"].to_numpy()
+        quarantine = np.isnan(ts) | pdf["asset"].isna().to_numpy()
+        values = [pdf[t].astype("float64").to_numpy() for t in targets]
+        order = sorted(np.flatnonzero(~quarantine), key=lambda i: (ts[i], part[i], off[i]))
+        history = json.loads(state.get[0]) if state.exists else []
+        last = tuple(history[-1][:3]) if history else None
+        lags = {c: np.full(n, np.nan) for c in names}
+        late = np.full(n, False, dtype=object)
+        for i in order:
+            k = (int(ts[i]), int(part[i]), int(off[i]))
+            if last is not None and k < last:
+                late[i] = True
+                continue
+            for j, t in enumerate(targets):
+                for m in LAG_OFFSETS:
+                    if len(history) >= m and history[-m][3 + j] is not None:
+                        lags[lag_name(t, m)][i] = history[-m][3 + j]
+            history = [*history[-(DEPTH - 1):],
+                       [*k, *[None if np.isnan(v[i]) else float(v[i]) for v in values]]]
+            last = k
         for c in names:
-            out[c] = lags[c] if c in lags else float("nan")
-            out[c] = out[c].astype("float64")
-        out["is_late"] = pd.Series(False, index=out.index, dtype="object")
-        out.loc[late[late].index, "is_late"] = True
-        out.loc[quarantine, "is_late"] = None
-        out["_quarantine"] = quarantine
-        if key[1] is not None and len(history):
-            keep = history.tail(DEPTH)
-            rows = [[int(r[0]), int(r[1]), int(r[2]), *[None if pd.isna(v) else float(v) for v in r[3:]]]
-                    for r in keep.itertuples(index=False)]
-            state.update((json.dumps(rows),))
-        yield out
+            pdf[c] = lags[c]
+        late[quarantine] = None
+        pdf["is_late"] = late
+        pdf["_quarantine"] = quarantine
+        if key[1] is not None and history:
+            state.update((json.dumps(history),))
+        yield pdf
     return fn
 
 
