@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this package expects; applied by ``build_session`` and
 # checked by nothing else, so a cluster's own configuration always wins.
@@ -72,6 +72,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write a frame once to the shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint``, but as compressed Parquet, so later
+    passes read only the columns they need and Spark knows the table's size.
+    The folder is new for every call and is deleted when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = shared_dir(spark, "stage", f"{label}-{uuid.uuid4().hex}")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ship_packages(spark: SparkSession, *packages) -> str | None:
     """Zip the given Python packages and add them to every executor's path.
 
