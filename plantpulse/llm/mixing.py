@@ -47,7 +47,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
              / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(filled), F.lit(0.0))))
     # The first source that does not fill up at the level of the rest sets the common level.
     return (weighed.withColumn("level", level)
-            .withColumn("common", F.min(F.when(F.col("level") <= F.col("fills_at"), F.col("level"))).over(everything))
+            .withColumn("common", F.min(F.when(F.col("level") <= F.col("fills_at"), F.struct("fills_at", "rank", "level")))
+                        .over(everything)["level"])
             .select("source", "source_size",
                     F.least("most", F.coalesce(F.col("weight") * F.col("common"), "most")).alias("target")))
 

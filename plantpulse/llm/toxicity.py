@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType
 MAX_TRAINING_TEXTS = 20_000
 # A lexicon entry occurs in this share of the toxic texts at least, and this many times
 # as often in toxic texts as in others.
-MIN_SHARE, MIN_TEXTS, MIN_LIFT = 0.01, 3, 20.0
+MIN_SHARE, MIN_TEXTS, MIN_LIFT = 0.01, 5, 20.0
 MIN_STEM, STEM_WORDS = 4, 3
 MIN_FUZZY_LENGTH = 5
 FUZZY_WEIGHT = 0.5

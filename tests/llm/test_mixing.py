@@ -57,6 +57,18 @@ def test_targets_and_taken_words(spark):
     assert all(abs(taken[s] - want[s]) <= 0.5 + 1e-6 for s in want)
 
 
+def test_targets_of_many_sources(spark):
+    """Even sources of three weights: only some of them fill up."""
+    rows = [(i, "w " * (100 + i % 7), f"s{i % 23}", 0, "") for i in range(900)]
+    total = Counter()
+    for r in rows:
+        total[r[2]] += len(r[1].split())
+    want = expected_targets(total)
+    got = mix_report(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(abs(r.target - want[f"s{r.doc_id % 23}"]) < 1e-6 for r in got)
+    assert abs(sum(r.taken for r in got) - 1.5 * sum(total.values())) <= 23
+
+
 def test_mixed_documents_agree_with_the_report(spark):
     docs = spark.createDataFrame(_rows(), SCHEMA)
     taken = {r.doc_id: r.taken for r in mix_report(docs).collect() if r.taken}
