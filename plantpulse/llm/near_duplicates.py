@@ -22,6 +22,10 @@ BANDS, BAND_ROWS = 40, 6
 SKETCH_BITS = 512
 # The sketch estimate of a pair at 0.75 has a standard deviation of about 0.035.
 SKETCH_SLACK = 0.15
+# A second sketch folds every shingle. It is sharper for all but very long texts and
+# may exceed what a pair at the threshold is expected to show by this many deviations.
+WHOLE_BITS = 1024
+WHOLE_DEVIATIONS = 5
 
 PROFILE_SCHEMA = ("doc_id long, n_shingles long, set_a long, set_b long, "
                   "bands array<long>, sketch array<long>")
@@ -104,19 +108,22 @@ def _profiles(frame: pd.DataFrame) -> pd.DataFrame:
     n = len(frame)
     sizes, keys = np.zeros(n, dtype=np.int64), np.zeros((n, 2), dtype=np.uint64)
     low = np.zeros((n, _SAMPLES), dtype=np.uint32)
+    whole = np.zeros((n, WHOLE_BITS), dtype=np.uint8)
     for row, text in enumerate(frame["text"]):
         shingles = shingle_set(text)
         sizes[row] = len(shingles)
         if len(shingles):
             keys[row] = shingles.sum(), _mix(shingles ^ np.uint64(_BYTE_BASE)).sum()
             low[row] = _samples(shingles)
+            whole[row] = np.bincount((shingles % np.uint64(WHOLE_BITS)).astype(np.int64), minlength=WHOLE_BITS) & 1
     wide = low.astype(np.uint64)
     bands = _mix((wide.reshape(n, BANDS, BAND_ROWS) * _BAND_MIX).sum(axis=2)).view(np.int64)
     # Odd sketch: each sample flips one bit, so only samples that differ survive an XOR.
     places = (_mix(wide * np.uint64(_SAMPLES) + np.arange(_SAMPLES, dtype=np.uint64))
               % np.uint64(SKETCH_BITS)).astype(np.int64)
     flips = np.bincount((places + np.arange(n)[:, None] * SKETCH_BITS).ravel(), minlength=n * SKETCH_BITS)
-    sketch = np.packbits((flips & 1).astype(np.uint8).reshape(n, SKETCH_BITS), axis=1).view(np.int64)
+    parity = np.hstack([(flips & 1).astype(np.uint8).reshape(n, SKETCH_BITS), whole])
+    sketch = np.packbits(parity, axis=1).view(np.int64)
     return pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "n_shingles": sizes,
                          "set_a": keys[:, 0].view(np.int64), "set_b": keys[:, 1].view(np.int64),
                          "bands": list(bands), "sketch": list(sketch)})
@@ -165,12 +172,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     the document with that id.
 
     1. Texts with equal shingle sets become one class, so copies cost nothing later.
-    2. Classes that share a band of MinHash samples are candidates. Each is first
-       compared with its bucket's smallest member only, so a bucket of any size
-       gives one pair per member.
-    3. Members that this leaves outside their bucket's component are compared with
-       the bucket's other members, so no link between different texts is lost.
-    4. Odd sketches discard most candidates; full shingle sets confirm the rest.
+    2. Classes that share a band of MinHash samples are candidates. A bucket's star
+       is its smallest member, and each class is first compared with the star that
+       it meets most often: one pair per class, however large the buckets are.
+    3. Components that still meet in a bucket are joined by their closest pair with
+       a star, again one pair for each two components.
+    4. Members that remain outside their star's component are compared with the
+       bucket's other members, so no link between different texts is lost.
+    5. Odd sketches discard most candidates; full shingle sets confirm the rest.
 
     Null or blank texts have no shingles and link with nothing. Rows without an id
     get a null component and are kept. Rows that repeat an id count as one document
@@ -191,14 +200,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     sketches = stage_table(sets.join(members.select("id").distinct(), "id", "left_semi")
                            .select("id", "n_shingles", "sketch"), "sketches")
-    first = members.where("id != star").select(F.col("id").alias("a"), F.col("star").alias("b")).distinct()
-    links = stage_table(_confirm(_sketch_filter(first, sketches), texts), "confirmed")
+    usual = (members.where("id != star").groupBy("id", "star").count()
+             .groupBy("id").agg(F.max(F.struct("count", (-F.col("star")).alias("low"))).alias("most"))
+             .select(F.col("id").alias("a"), (-F.col("most.low")).alias("b")))
+    links = stage_table(_confirm(_sketch_filter(usual, sketches), texts), "confirmed")
     components = connected_components(links)
-
-    rest = _unconnected_pairs(members, components, sketches)
-    more = stage_table(_confirm(rest, texts), "confirmed")
-    if not more.isEmpty():
-        components = connected_components(links.union(more))
+    for find in (_star_pairs, _unconnected_pairs):
+        more = stage_table(_confirm(find(_place(members, components), sketches), texts), "confirmed")
+        if not more.isEmpty():
+            links = links.union(more)
+            components = connected_components(links)
 
     grouped = (classes.join(components, "id", "left")
                .where("copies > 1 OR component IS NOT NULL")
@@ -211,35 +222,59 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def _differing_bits(left: str, right: str, first: int = 0, bits: int = SKETCH_BITS) -> str:
+    words = range(first // 64, (first + bits) // 64)
+    return "(" + " + ".join(f"bit_count({left}.sketch[{i}] ^ {right}.sketch[{i}])" for i in words) + ")"
+
+
 def _close(left: str, right: str) -> str:
-    """SQL condition: set sizes and sketches allow the similarity."""
-    bits = " + ".join(f"bit_count({left}.sketch[{i}] ^ {right}.sketch[{i}])" for i in range(SKETCH_BITS // 64))
+    """SQL condition: set sizes and both sketches allow the similarity.
+
+    Sets of sizes a and b at similarity s differ in (a + b)(1 - s) / (1 + s) shingles.
+    Thrown into n bits, m shingles leave n/2 (1 - exp(-2m/n)) bits odd on average.
+    """
+    differ = (f"(({left}.n_shingles + {right}.n_shingles) * {(100 - MIN_PERCENT) / (100 + MIN_PERCENT)}D)")
+    fade = f"exp(-4 * {differ} / {WHOLE_BITS})"
+    odd = f"{WHOLE_BITS // 2} * (1 - sqrt({fade}))"
+    spread = f"sqrt(greatest(1, {WHOLE_BITS // 4} * (1 - {fade}) - {differ} * {fade}))"
     return (f"100 * least({left}.n_shingles, {right}.n_shingles) >= "
-            f"{MIN_PERCENT} * greatest({left}.n_shingles, {right}.n_shingles) AND {bits} <= {_max_differing_bits()}")
+            f"{MIN_PERCENT} * greatest({left}.n_shingles, {right}.n_shingles) "
+            f"AND {_differing_bits(left, right)} <= {_max_differing_bits()} "
+            f"AND {_differing_bits(left, right, SKETCH_BITS, WHOLE_BITS)} <= {odd} + {WHOLE_DEVIATIONS} * {spread}")
 
 
 def _sketch_filter(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.id"))
-            .join(sketches.alias("y"), F.col("b") == F.col("y.id"))
-            .where(_close("x", "y")).select("a", "b"))
+            .join(sketches.alias("y"), F.col("b") == F.col("y.id")).where(_close("x", "y")))
+
+
+def _place(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Bucket members with their component and their star's (``centre``)."""
+    centres = components.select(F.col("id").alias("star"), F.col("component").alias("centre"))
+    placed = members.join(components, "id", "left").join(centres, "star", "left")
+    return stage_table(placed.withColumn("component", F.coalesce("component", "id"))
+                       .withColumn("centre", F.coalesce("centre", "star")), "placed")
+
+
+def _star_pairs(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """For every two components that meet at a star, the pair whose sketches differ least."""
+    met = (placed.where("component != centre")
+           .groupBy(F.col("id").alias("a"), F.col("star").alias("b"), "component", "centre").agg(F.lit(1)))
+    return (_sketch_filter(met, sketches)
+            .groupBy(F.least("component", "centre"), F.greatest("component", "centre"))
+            .agg(F.min(F.struct(F.expr(_differing_bits("x", "y")).alias("bits"), "a", "b")).alias("pair"))
+            .select("pair.a", "pair.b"))
 
 
-def _unconnected_pairs(members: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs of one bucket that lie in different components and were not compared yet.
+def _unconnected_pairs(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs of one bucket that lie in different components.
 
     Only members outside the component of their bucket's star look for partners,
     so a bucket that is one group of near copies adds nothing.
     """
-    placed = (members.join(components, "id", "left")
-              .withColumn("component", F.coalesce("component", "id")))
-    centres = (components.select(F.col("id").alias("star"), F.col("component").alias("centre")))
-    placed = stage_table(placed.join(centres, "star", "left")
-                         .withColumn("centre", F.coalesce("centre", "star")), "placed")
     outside = placed.where("component != centre")
-    crowded = (outside.groupBy("band").agg(F.count("*").alias("n")))
-    known = sketches.select("id", "n_shingles", "sketch")
-    left = outside.join(known, "id").alias("x")
-    right = (placed.where("id != star").join(crowded, "band", "left_semi").join(known, "id")).alias("y")
+    left = outside.join(sketches, "id").alias("x")
+    right = placed.join(outside.select("band").distinct(), "band", "left_semi").join(sketches, "id").alias("y")
     return (left.join(right, F.expr(
         "x.band = y.band AND x.component != y.component "
         "AND (y.component = y.centre OR x.id < y.id) AND " + _close("x", "y")))
