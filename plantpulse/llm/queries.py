@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.llm.embedding_duplicates import embedding_groups
+from plantpulse.llm.main_text import page_texts
+from plantpulse.llm.merkle_fingerprints import edited_fingerprints
 from plantpulse.llm.mixing import mix_report
 from plantpulse.llm.near_duplicates import near_duplicate_groups
 from plantpulse.llm.packing import pack_documents
 from plantpulse.llm.secrets import secret_report
 from plantpulse.llm.toxicity import REJECT_SCORE, ToxicityModel, fit_toxicity, toxicity_score
+from plantpulse.llm.url_filter import filter_urls
+from plantpulse.llm.web_archives import read_archives, write_archives
 from plantpulse.session import table_path
 
 
@@ -61,3 +65,25 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets found in every document."""
     return secret_report(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it is read back from the archives that it was written to."""
+    archives = write_archives(_table(spark, data_dir, "pages"))
+    return read_archives(archives, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every page's url."""
+    return filter_urls(_table(spark, data_dir, "pages"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return page_texts(_table(spark, data_dir, "pages"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle fingerprint of every document and of an edited version of it."""
+    return edited_fingerprints(_table(spark, data_dir, "documents"))
