@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Accepted reading-time text: date, 'T' or space, time with an optional
 # fraction of up to six digits, then an optional 'Z' or +hh:mm / -hh:mm offset.
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def nan_to_null(col: Column | str) -> Column:
@@ -53,10 +53,9 @@ def parse_instant(text: Column | str) -> Column:
     time zone: a missing offset is made explicit before the cast.
     """
     c = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(c)
-    has_zone = trimmed.rlike(r"(Z|[+-]\d{2}:\d{2})$")
-    explicit = F.when(has_zone, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
-    return F.when(trimmed.rlike(INSTANT_PATTERN), explicit.try_cast("timestamp"))
+    has_zone = c.rlike(r"(Z|[+-]\d{2}:\d{2})$")
+    explicit = F.when(has_zone, c).otherwise(F.concat(c, F.lit("Z")))
+    return F.when(c.rlike(INSTANT_PATTERN), explicit.try_cast("timestamp"))
 
 
 def normalize_label(col: Column | str) -> Column:

@@ -58,9 +58,8 @@ def sample_mask(key: Column | str, fraction: float, seed: int) -> Column:
     filters below it.
     """
     k = F.col(key) if isinstance(key, str) else key
-    threshold = format(min(int(fraction * 16 ** 8), 16 ** 8), "08x")
     digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
-    return F.substring(digest, 1, 8) < F.lit(threshold)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") < F.lit(round(fraction * 2 ** 32))
 
 
 def sample_readings(raw: DataFrame, fraction: float = 0.05, seed: int = 42,

@@ -7,7 +7,6 @@ model. Building a recipe gives an MLlib ``PipelineModel``; everything fitted
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 
 from plantpulse.schemas import CALENDAR_COLUMNS, TIME_COLUMNS
 
-log = logging.getLogger(__name__)
 
 SEED = 42
 FOREST = {"numTrees": 20, "maxDepth": 5, "maxBins": 32}
@@ -79,14 +77,11 @@ def plant_recipes(plant: str) -> list[Recipe]:
 
 
 def resolve_features(df: DataFrame, recipe: Recipe) -> list[str]:
-    """The recipe's features that exist, in order; warn about missing ones, fail if none exist."""
-    present = [f for f in recipe.features if f in df.columns]
+    """The recipe's features in order; fails if one is missing, as that would be another model."""
     missing = [f for f in recipe.features if f not in df.columns]
-    if not present:
-        raise ValueError(f"{recipe.name}: none of its features {list(recipe.features)} exist")
     if missing:
-        log.warning("%s: leaving out missing features %s", recipe.name, missing)
-    return present
+        raise ValueError(f"{recipe.name}: features {missing} are missing")
+    return list(recipe.features)
 
 
 def complete_rows(df: DataFrame, recipe: Recipe) -> DataFrame:

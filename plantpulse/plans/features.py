@@ -11,7 +11,6 @@ hold-out rows never leak into a model.
 from __future__ import annotations
 
 import hashlib
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from plantpulse.operators.labels import fit_label_index, index_column, label_cou
 from plantpulse.operators.lags import apply_lag_fills, fit_lag_fills, lag_name, series_lags
 from plantpulse.operators.ordering import Cut, chronological_cut
 from plantpulse.schemas import CALENDAR_COLUMNS, LAG_OFFSETS, PLANT_A, PLANT_B, Plant
-from plantpulse.session import ensure_checkpoint_dir, shared_dir, table_path
+from plantpulse.session import ensure_checkpoint_dir, file_states, stage_table, table_path
 from plantpulse.sources.readings import clean_readings, load_readings, read_export, split_quarantine
 
 TRAIN_FRACTION = 0.85
@@ -61,17 +60,12 @@ class Features:
     cut: Cut | None = None
 
 
-def data_key(data_dir: str, *tables: str) -> str:
+def data_key(spark: SparkSession, data_dir: str, *tables: str) -> str:
     """A short fingerprint of input tables: path, size and modification time."""
     h = hashlib.sha1()
     for t in tables:
         p = table_path(data_dir, t)
-        h.update(os.path.abspath(p).encode())
-        if os.path.exists(p):
-            for root, _, files in os.walk(p) if os.path.isdir(p) else [("", [], [p])]:
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    h.update(f"{f}:{st.st_size}:{st.st_mtime_ns}".encode())
+        h.update("\n".join([p, *file_states(spark, p)]).encode())
     return h.hexdigest()[:16]
 
 
@@ -156,18 +150,14 @@ def training_table(features: Features, plant: Plant, keep_ts: bool = False) -> D
     return features.frame.select(*cols)
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def _training_table_job(spark: SparkSession, data_dir: str, plant: Plant, name: str) -> DataFrame:
     usable, quarantined = usable_readings(spark, data_dir, plant)
     features = build_features(usable, plant, fit_on_train=False)
-    src = "plant_a_readings" if plant.name == "A" else "plant_b_readings"
-    folder = shared_dir(spark, "tables", data_key(data_dir, src))
-    _write_and_read(spark, quarantined, os.path.join(folder, f"{name}_quarantine"))
-    return _write_and_read(spark, training_table(features, plant), os.path.join(folder, name))
+    stage_table(quarantined, f"{name}_quarantine", keep=True)
+    if features.fit.labels:
+        index = spark.createDataFrame(list(enumerate(features.fit.labels)), "status_index int, status string")
+        stage_table(index, f"{name}_label_index", keep=True)
+    return stage_table(training_table(features, plant), name, keep=True)
 
 
 def plant_a_training_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantpulse.functions.columns import nan_to_null
 from plantpulse.operators import kpis
 from plantpulse.operators.ordering import with_global_position
 from plantpulse.schemas import PLANT_A, PLANT_B, TIME_COLUMNS
@@ -31,8 +32,9 @@ def avg_power_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Highest power_max over all plant B readings."""
-    return kpis.max_power(plant_b(spark, data_dir).select("reading_id", "power_max"))
+    """Highest power_max over all plant B readings; copies cannot change it."""
+    raw = read_export(spark, table_path(data_dir, "plant_b_readings"), PLANT_B)
+    return kpis.max_power(raw.select(nan_to_null("power_max").alias("power_max")))
 
 
 def total_power(spark: SparkSession, data_dir: str) -> DataFrame:

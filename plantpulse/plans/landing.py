@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.schemas import LANDING_LINES
-from plantpulse.session import table_path
+from plantpulse.session import stage_table, table_path
 from plantpulse.sources.landing import landing_quarantine, landing_rows
 
 
@@ -14,10 +14,11 @@ def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings of every valid landed line."""
+    """Typed readings of every valid landed line; invalid lines are written to a quarantine table."""
+    landing_csv_quarantine(spark, data_dir)
     return landing_rows(landing_lines(spark, data_dir))
 
 
 def landing_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines that fail parsing, verbatim, with file, line number and reason."""
-    return landing_quarantine(landing_lines(spark, data_dir))
+    return stage_table(landing_quarantine(landing_lines(spark, data_dir)), "landing_quarantine", keep=True)

@@ -18,6 +18,8 @@ Later jobs load models by name and score without refitting any stage.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -47,7 +49,7 @@ from plantpulse.plans.features import (
     usable_readings,
 )
 from plantpulse.schemas import PLANT_A, PLANT_B, PLANTS, Plant
-from plantpulse.session import path_exists, shared_dir
+from plantpulse.session import list_names, path_exists, shared_dir, stage_table
 
 METRIC_SCHEMA = "model string, metric string, value double, n_test bigint"
 # Independent fits (the k search, the supervised recipes) run as concurrent Spark
@@ -61,8 +63,20 @@ def _source(plant: Plant) -> str:
 
 
 def model_root(spark: SparkSession, data_dir: str, plant: Plant) -> str:
-    """Folder holding a plant's saved models, keyed by the input data."""
-    return shared_dir(spark, "models", data_key(data_dir, _source(plant)), plant.name)
+    """Folder of a plant's training runs, keyed by the input data."""
+    return shared_dir(spark, "models", data_key(spark, data_dir, _source(plant)), plant.name)
+
+
+def new_run(spark: SparkSession, data_dir: str, plant: Plant) -> str:
+    """A folder of its own for a training run; names sort by time."""
+    return os.path.join(model_root(spark, data_dir, plant), f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_run(spark: SparkSession, data_dir: str, plant: Plant) -> str | None:
+    """The newest complete training run; one that was cut short is never used."""
+    root = model_root(spark, data_dir, plant)
+    runs = (os.path.join(root, name) for name in reversed(list_names(spark, root)))
+    return next((run for run in runs if path_exists(spark, os.path.join(run, "_complete", "_SUCCESS"))), None)
 
 
 @dataclass
@@ -128,12 +142,11 @@ def _label_index(fit_rows: DataFrame, plant: Plant) -> StringIndexerModel | None
     return fit_label_index(fit_rows, "status") if plant.name == "B" else None
 
 
-def build_training_table(spark: SparkSession, data_dir: str, plant: Plant):
+def build_training_table(spark: SparkSession, data_dir: str, plant: Plant, root: str):
     """Training table with ``ts`` and ``is_train``, written to the model folder and read back."""
     usable, _ = usable_readings(spark, data_dir, plant)
     usable = reusable(usable)
     feats = build_features(usable, plant, fit_on_train=True, materialize=False)
-    root = model_root(spark, data_dir, plant)
     path = os.path.join(root, "training_table")
     cols = ["ts", *training_columns(plant), "is_train"]
     feats.frame.select(*cols).write.mode("overwrite").parquet(path)
@@ -143,7 +156,8 @@ def build_training_table(spark: SparkSession, data_dir: str, plant: Plant):
 
 def train_plant(spark: SparkSession, data_dir: str, plant: Plant, save: bool = True) -> tuple[PlantModels, DataFrame]:
     """Fit (and save) the plant's four models; return them with their hold-out metrics."""
-    table, feats, index = build_training_table(spark, data_dir, plant)
+    root = new_run(spark, data_dir, plant)
+    table, feats, index = build_training_table(spark, data_dir, plant, root)
     table = table.persist()
     train = table.where("is_train")
     models: dict[str, PipelineModel] = {}
@@ -171,7 +185,6 @@ def train_plant(spark: SparkSession, data_dir: str, plant: Plant, save: bool = T
     metric_df = spark.createDataFrame(metric_rows, METRIC_SCHEMA)
     if not save:
         return fitted, metric_df
-    root = model_root(spark, data_dir, plant)
     with ThreadPoolExecutor(FIT_PARALLELISM) as pool:
         list(pool.map(lambda item: save_model(spark, root, item[0], item[1], feats.fit, index), models.items()))
     k_table.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "select_k"))
@@ -182,9 +195,10 @@ def train_plant(spark: SparkSession, data_dir: str, plant: Plant, save: bool = T
 
 def load_plant(spark: SparkSession, data_dir: str, plant: Plant) -> PlantModels:
     """Load a plant's saved models, training them first if they are not there yet."""
-    root = model_root(spark, data_dir, plant)
-    if not path_exists(spark, os.path.join(root, "_complete")):
+    root = latest_run(spark, data_dir, plant)
+    if root is None:
         train_plant(spark, data_dir, plant)
+        root = latest_run(spark, data_dir, plant)
     models, fit = {}, None
     for recipe in rc.plant_recipes(plant.name):
         models[recipe.name], fit = load_model(spark, root, recipe.name)
@@ -272,7 +286,7 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _select_k(spark: SparkSession, data_dir: str, plant: Plant) -> DataFrame:
     load_plant(spark, data_dir, plant)
-    return spark.read.parquet(os.path.join(model_root(spark, data_dir, plant), "select_k"))
+    return spark.read.parquet(os.path.join(latest_run(spark, data_dir, plant), "select_k"))
 
 
 def select_k_a(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,8 +434,9 @@ def batch_score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     usable, _ = usable_readings(spark, data_dir, PLANT_B)
     rows = featurize(usable, PLANT_B, fitted.fit)
     scored = score_all(fitted, rows, _SCORE_COLUMNS)
-    return scored.select("reading_id", "power_prediction", "state_prediction",
-                         F.col("cluster_prediction").cast("int").alias("cluster"), "product_prediction")
+    return stage_table(scored.select("reading_id", "power_prediction", "state_prediction",
+                                     F.col("cluster_prediction").cast("int").alias("cluster"), "product_prediction"),
+                       "scored_readings", keep=True)
 
 
 def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,7 +448,7 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     results = []
     for plant in (PLANT_A, PLANT_B):
         fitted, _ = train_plant(spark, data_dir, plant, save=False)
-        root = model_root(spark, data_dir, plant)
+        root = new_run(spark, data_dir, plant)
         _, test, _ = holdout(spark, data_dir, fitted)
         index = None
         if plant.name == "B":

@@ -49,6 +49,8 @@ def _scratch_checkpoint_dir(spark: SparkSession) -> str:
     ``spark.checkpoint.dir`` to shared storage, and then this is never used.
     """
     import tempfile
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="plantpulse-checkpoints-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir() or folder
@@ -66,23 +68,45 @@ def table_path(folder: str, name: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    store, hpath = _store(spark, path)
+    return bool(store.exists(hpath))
 
 
-def stage_table(df: DataFrame, label: str) -> DataFrame:
+def _store(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, sorted; none if it does not exist."""
+    store, hpath = _store(spark, path)
+    return sorted(s.getPath().getName() for s in store.listStatus(hpath)) if store.exists(hpath) else []
+
+
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of a file or of all files of a folder, sorted."""
+    store, hpath = _store(spark, path)
+    states, files = [], store.listFiles(hpath, True) if store.exists(hpath) else None
+    while files is not None and files.hasNext():
+        f = files.next()
+        states.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return sorted(states)
+
+
+def stage_table(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write a frame once to the shared folder and read it back.
 
     Cuts the lineage like ``checkpoint``, but as compressed Parquet, so later
     passes read only the columns they need and Spark knows the table's size.
-    The folder is new for every call and is deleted when the session's JVM ends.
+    The folder is new for every call, so frames returned earlier stay valid. It is
+    deleted when the session's JVM ends, unless ``keep`` marks a result to keep.
     """
     spark = df.sparkSession
-    path = shared_dir(spark, "stage", f"{label}-{uuid.uuid4().hex}")
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
+    path = shared_dir(spark, "tables" if keep else "stage", f"{label}-{uuid.uuid4().hex}")
+    if not keep:
+        store, hpath = _store(spark, path)
+        store.deleteOnExit(hpath)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

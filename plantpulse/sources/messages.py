@@ -20,6 +20,7 @@ from plantpulse.schemas import PLANT_A, PLANT_B, Plant
 
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _INT_MAX = 2 ** 31 - 1
+_TEXT_END = "end of message text"
 
 # Format of reading times in published messages: ISO-8601 with microseconds and offset.
 PUBLISH_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -32,18 +33,25 @@ def _text() -> Column:
 def with_document(log: DataFrame) -> DataFrame:
     """Add ``_doc`` (the parsed JSON object, or null) and ``_reason`` (why not).
 
-    Each step is its own column so that the value is parsed exactly once.
+    Each step is its own column so that the value is parsed exactly once. The text
+    is parsed as the first of two array elements, the second being a marker: alone,
+    the parser would ignore whatever follows the first JSON value. Of a repeated key
+    the last value counts.
     """
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = _text()
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_TEXT_END}"]')))
     staged = (log.withColumn("_utf8", F.is_valid_utf8(text))
-              .withColumn("_parsed", F.when(F.col("_utf8"), F.try_parse_json(text))))
+              .withColumn("_array", F.when(F.col("_utf8"), wrapped))
+              .withColumn("_parsed", F.when(F.try_variant_get("_array", "$[1]", "string") == _TEXT_END,
+                                            F.try_variant_get("_array", "$[0]", "variant"))))
     reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty value"))
               .when(~F.col("_utf8"), F.lit("invalid UTF-8"))
               .when(F.col("_parsed").isNull(), F.lit("invalid JSON"))
               .when(~text.rlike(r"^\s*\{"), F.lit("JSON value is not an object")))
     return compute_once(staged.withColumn("_reason", reason)
                         .withColumn("_doc", F.when(F.col("_reason").isNull(), F.col("_parsed")))
-                        .drop("_utf8", "_parsed"))
+                        .drop("_utf8", "_array", "_parsed"))
 
 
 def _is_number(kind: Column) -> Column:
@@ -157,7 +165,6 @@ def kafka_source_options(bootstrap_servers: str, topics: list[str] | None = None
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics or [PLANT_A.topic, PLANT_B.topic]),
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)

@@ -126,15 +126,17 @@ def read_kpi(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 
 def show_stream(df: DataFrame, name: str, output_mode: str = "append", sink: str = "console",
-                checkpoint_dir: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Show a streaming frame's output untruncated under a query name.
+                checkpoint_dir: str | None = None, available_now: bool = False,
+                num_rows: int = 2**31 - 1) -> StreamingQuery:
+    """Show a streaming frame's output, values untruncated, under a query name.
 
     ``sink="memory"`` keeps the output queryable as a table named ``name``,
-    which suits notebooks and tests; ``console`` prints every trigger.
+    which suits notebooks and tests; ``console`` prints at most
+    ``num_rows`` rows of every trigger, by default all.
     """
     w = df.writeStream.queryName(name).outputMode(output_mode).format(sink)
     if sink == "console":
-        w = w.option("truncate", "false").option("numRows", "1000")
+        w = w.option("truncate", "false").option("numRows", str(num_rows))
     if checkpoint_dir:
         w = w.option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")

@@ -235,6 +235,7 @@ def _batch_metrics(plant: Plant, scored: DataFrame, batch_id: int) -> DataFrame:
 def _pipeline_writer(out_dir: str, fitted: dict[str, PlantModels]):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        held = [batch]
         try:
             bad = batch.where("_quarantine").select("topic", "partition", "offset", "ts", "asset")
             _write_batch(bad, os.path.join(out_dir, "feature_quarantine"), batch_id)
@@ -251,6 +252,7 @@ def _pipeline_writer(out_dir: str, fitted: dict[str, PlantModels]):
                     *[F.col(lag_name(state, n)).cast("double").alias(f"state_lag{n}") for n in LAG_OFFSETS],
                     "is_late"))
                 scored = score_all(fitted[plant.name], rows, _SCORES[plant.name]).persist()
+                held.append(scored)
                 preds = scored.select(F.lit(plant.name).alias("plant"), "partition", "offset", "asset", "ts",
                                       "power_prediction", "state_prediction",
                                       F.col("cluster_prediction").cast("int").alias("cluster"),
@@ -258,12 +260,14 @@ def _pipeline_writer(out_dir: str, fitted: dict[str, PlantModels]):
                                        else F.lit(None).cast("double")).alias("product_prediction"))
                 _write_batch(preds, os.path.join(out_dir, "predictions", plant.topic), batch_id)
                 metric_rows.append(_batch_metrics(plant, scored, batch_id))
-                scored.unpersist()
             _write_batch(lag_rows[0].unionByName(lag_rows[1]), os.path.join(out_dir, "lags"), batch_id)
             _write_batch(metric_rows[0].unionByName(metric_rows[1]), os.path.join(out_dir, "batch_metrics"), batch_id)
-            log.info("message batch %s: %s feature rows", batch_id, batch.count())
+            counts = {r["topic"]: r["count"] for r in batch.where("NOT _quarantine").groupBy("topic").count().collect()}
+            log.info("message batch %s: feature rows per topic %s", batch_id, counts)
         finally:
-            batch.unpersist()
+            # The metrics read the scored rows too, so those are released last.
+            for frame in held:
+                frame.unpersist()
     return write
 
 

@@ -54,3 +54,10 @@ def test_sampled_total_within_bound(spark, mid_dir):
         SELECT sum(p), sum(p * p) FROM r""")[0]
     f = 0.05
     assert abs(row[1] - total) <= 4 * math.sqrt((1 - f) / f * sq)
+
+
+def test_sample_shares(spark):
+    from plantpulse.operators.kpis import sample_readings
+    ids = spark.range(4000).withColumnRenamed("id", "reading_id")
+    assert [sample_readings(ids, f).count() for f in (0.0, 1.0)] == [0, 4000]
+    assert 1800 < sample_readings(ids, 0.5).count() < 2200

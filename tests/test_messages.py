@@ -19,9 +19,9 @@ INT_FIELDS = {"asset", "status", "alarm"}
 
 
 def _instant(text):
-    if not isinstance(text, str) or not TS_RE.match(text.strip()):
+    if not isinstance(text, str) or not TS_RE.match(text):
         return None
-    t = text.strip().replace("Z", "+00:00")
+    t = text.replace("Z", "+00:00")
     try:
         v = dt.datetime.fromisoformat(t)
     except ValueError:
@@ -159,3 +159,14 @@ def test_union_pads_and_types(spark, mid_dir):
     assert dict(u.dtypes)["status"] == "string"
     assert u.where("plant = 'A' AND power_min IS NOT NULL").count() == 0
     assert u.where("plant = 'B' AND items IS NOT NULL").count() == 0
+
+
+def test_strict_json_and_times(spark):
+    """Made-up values: text after the object, repeated keys, and times with outer spaces."""
+    values = ['{"asset":1} xyz', '{"asset":1},{"asset":2}', '{"asset":1},null', '{"asset":1,"asset":2}', ' {"asset":3} \n',
+              '{"asset":4,"ts":" 2026-03-24 08:15:03"}', '[{"asset":5}]', '{"asset":6}]', '{"asset":7},']
+    log = spark.createDataFrame([(None, v.encode(), PLANT_B.topic, 0, i, dt.datetime(2026, 3, 24)) for i, v in enumerate(values)],
+                                "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    decoded = {r.offset: (r.asset, r.ts) for r in msg.decode_messages(log, PLANT_B).collect()}
+    assert decoded == {3: (2, None), 4: (3, None), 5: (4, None)}
+    assert {r.offset for r in msg.quarantine_messages(log).collect()} == {0, 1, 2, 6, 7, 8}

@@ -75,7 +75,7 @@ def test_cluster_sizes_cover_holdout(spark, mid_dir, trained):
 
 
 def test_predictions_within_training_range(spark, mid_dir, trained):
-    table = spark.read.parquet(models.model_root(spark, mid_dir, PLANT_A) + "/training_table").where("is_train")
+    table = spark.read.parquet(models.latest_run(spark, mid_dir, PLANT_A) + "/training_table").where("is_train")
     lo, hi = table.selectExpr("min(items)", "max(items)").first()
     preds = models.product_count_a(spark, mid_dir).collect()
     assert preds and all(lo - 1e-9 <= r["prediction"] <= hi + 1e-9 for r in preds)
@@ -119,3 +119,24 @@ def test_save_load_round_trip(spark, mid_dir, trained):
         plant = "A" if r["model"].endswith("_a") else "B"
         counts[plant] = counts[plant] or r["rows"]
         assert r["rows"] == counts[plant]
+
+
+def test_missing_feature_is_an_error(spark):
+    from plantpulse.operators import recipes
+    with pytest.raises(ValueError, match="missing"):
+        recipes.resolve_features(spark.range(1), recipes.RECIPES["next_state_b"])
+
+
+def test_changed_table_and_interrupted_run(spark, tmp_path):
+    """A changed table gets other models, and a run without its last marker is not used."""
+    folder = f"file:{tmp_path}"
+    path = f"{folder}/plant_a_readings.parquet"
+    spark.range(5).write.parquet(path)
+    before = models.model_root(spark, folder, PLANT_A)
+    runs = [models.new_run(spark, folder, PLANT_A) for _ in range(2)]
+    spark.range(1).write.parquet(runs[0] + "/_complete")
+    spark.range(1).write.parquet(runs[1] + "/training_table")
+    assert models.latest_run(spark, folder, PLANT_A) == runs[0]
+    spark.range(6).write.mode("append").parquet(path)
+    assert models.model_root(spark, folder, PLANT_A) != before
+    assert models.latest_run(spark, folder, PLANT_A) is None
