@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -98,19 +98,24 @@ def _samples(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def _profile_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in batches:
-        for at in range(0, len(frame), 1000):
-            yield _profiles(frame.iloc[at:at + 1000])
+def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            yield _profiles(batch.slice(at, 1000))
 
 
-def _profiles(frame: pd.DataFrame) -> pd.DataFrame:
-    n = len(frame)
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    """One list per row of a matrix."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def _profiles(docs: pa.RecordBatch) -> pa.RecordBatch:
+    n = docs.num_rows
     sizes, keys = np.zeros(n, dtype=np.int64), np.zeros((n, 2), dtype=np.uint64)
     low = np.zeros((n, _SAMPLES), dtype=np.uint32)
     whole = np.zeros((n, WHOLE_BITS), dtype=np.uint8)
-    for row, text in enumerate(frame["text"]):
-        shingles = shingle_set(text)
+    for row, text in enumerate(docs.column("text")):
+        shingles = shingle_set(text.as_py())
         sizes[row] = len(shingles)
         if len(shingles):
             keys[row] = shingles.sum(), _mix(shingles ^ np.uint64(_BYTE_BASE)).sum()
@@ -124,9 +129,9 @@ def _profiles(frame: pd.DataFrame) -> pd.DataFrame:
     flips = np.bincount((places + np.arange(n)[:, None] * SKETCH_BITS).ravel(), minlength=n * SKETCH_BITS)
     parity = np.hstack([(flips & 1).astype(np.uint8).reshape(n, SKETCH_BITS), whole])
     sketch = np.packbits(parity, axis=1).view(np.int64)
-    return pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "n_shingles": sizes,
-                         "set_a": keys[:, 0].view(np.int64), "set_b": keys[:, 1].view(np.int64),
-                         "bands": list(bands), "sketch": list(sketch)})
+    return pa.RecordBatch.from_pydict({
+        "doc_id": docs.column("doc_id"), "n_shingles": sizes, "set_a": keys[:, 0].copy().view(np.int64),
+        "set_b": keys[:, 1].copy().view(np.int64), "bands": _lists(bands), "sketch": _lists(sketch)})
 
 
 def _max_differing_bits() -> int:
@@ -136,8 +141,8 @@ def _max_differing_bits() -> int:
     return math.ceil(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** toggles))
 
 
-@F.pandas_udf(BooleanType())
-def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
+@F.arrow_udf(BooleanType())
+def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether two texts' full shingle sets reach the similarity; recent sets are kept."""
     kept: dict[str, np.ndarray] = {}
 
@@ -150,10 +155,10 @@ def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
 
     out = np.zeros(len(left), dtype=bool)
     for i, (a, b) in enumerate(zip(left, right)):
-        x, y = of(a), of(b)
+        x, y = of(a.as_py()), of(b.as_py())
         common = len(x) + len(y) - len(np.union1d(x, y))
         out[i] = 100 * common >= MIN_PERCENT * (len(x) + len(y) - common)
-    return pd.Series(out)
+    return pa.array(out)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -186,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if their texts agree. Other columns are ignored; an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    profiles = stage_table(texts.mapInPandas(_profile_batches, PROFILE_SCHEMA), "profiles")
+    profiles = stage_table(texts.mapInArrow(_profile_batches, PROFILE_SCHEMA), "profiles")
     named = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     sets = (named.join(classes.select("set_a", "set_b", F.col("id").alias("doc_id")),

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +23,11 @@ END_TOKEN = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Rows ranked together; a length that more pieces share is split into more groups.
 GROUP_ROWS = 100_000
-KEPT_WORDS = 400_000
+KEPT_WORDS = 100_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES_ARROW = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
+                           ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
@@ -83,19 +85,22 @@ class TextEncoder:
 
 
 def _pieces(tokenizer_json: str, capacity: int):
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder(tokenizer_json), array("I", [END_TOKEN]).tobytes()
-        for frame in batches:
-            out = []
-            for at in range(0, len(frame), 256):
-                part = frame.iloc[at:at + 256]
-                for doc_id, ids in zip(part["doc_id"], encoder.encode([t or "" for t in part["text"]])):
+        for batch in batches:
+            # Only a few texts at a time become Python strings.
+            for at in range(0, batch.num_rows, 256):
+                part, out = batch.slice(at, 256), []
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
                     ids += end
                     total = len(ids) // 4
                     edges = [0, *range(total % capacity or capacity, total + 1, capacity)]
                     out += [(doc_id, i, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
                             for i, (a, b) in enumerate(zip(edges, edges[1:]))]
-            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, field.type) for column, field in zip(zip(*out), _PIECES_ARROW)],
+                    schema=_PIECES_ARROW)
     return cut
 
 
@@ -208,7 +213,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None,
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         tokenizer_json = file.read()
     pieces = stage_table(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                         .mapInPandas(_pieces(tokenizer_json, capacity), PIECES), "pieces")
+                         .mapInArrow(_pieces(tokenizer_json, capacity), PIECES), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = spark.createDataFrame(_places(plan_sequences(counts, capacity)),
                                    "length long, first long, last long, sequence long, offset long")

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -256,11 +257,11 @@ def _fit_curve(curve: pd.DataFrame) -> tuple[float, float]:
 
 def evidence(text: Column, model: ToxicityModel) -> Column:
     """Weighted lexicon hits of a text; 0 for a null or empty one."""
-    @F.pandas_udf(DoubleType())
-    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(DoubleType())
+    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = model.scorer()
         for texts in batches:
-            yield pd.Series([scorer.evidence(t) for t in texts], dtype=float)
+            yield pa.array([scorer.evidence(t.as_py()) for t in texts], pa.float64())
     return weigh(text)
 
 
