@@ -3,7 +3,8 @@
 ``lag(x, n) OVER (PARTITION BY asset ORDER BY ts, id)`` sends every reading of
 an asset to a single task; one hot asset can hold a third of a table. Here the
 window is partitioned by (asset, time bucket) instead, so a series is spread
-over as many tasks as it has buckets. The only rows a bucket needs from its
+over as many tasks as it has buckets. A bucket is an hour, or a second in hours
+that hold very many rows of the asset. The only rows a bucket needs from its
 past are the last ``max(offsets)`` rows before it, and those are always among
 the last ``max(offsets)`` rows ("tail") of earlier buckets. The tails are a
 small table (a few rows per bucket); a window over them per asset finds, for
@@ -18,25 +19,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 3600
+from plantpulse.functions.columns import unix_seconds_floor
+from plantpulse.session import stage_table
+
+# Rows of one series above which an hour is split into seconds.
+CROWDED_HOUR_ROWS = 1_000_000
+# Crowded hours up to which their list is broadcast; a longer one is joined by a shuffle.
+BROADCAST_HOURS = 500_000
 
 
 def lag_name(col: str, n: int) -> str:
     return f"{col}_lag{n}"
 
 
+def with_time_buckets(df: DataFrame, key: str = "asset", ts: str = "ts",
+                      crowded_rows: int = CROWDED_HOUR_ROWS) -> DataFrame:
+    """Add ``_bucket``: the second a row's hour starts with, or its own second in crowded hours.
+
+    An hour is crowded for a series that has more than ``crowded_rows`` rows in it.
+    """
+    second = unix_seconds_floor(ts)
+    hour = second - F.pmod(second, F.lit(3600))
+    hours = df.groupBy(key, hour.alias("_hour")).count().where(F.col("count") > crowded_rows)
+    crowded = stage_table(hours.select(F.col(key).alias("_series"), "_hour"), "crowded-hours")
+    n = crowded.count()
+    if n == 0:
+        return df.withColumn("_bucket", hour)
+    crowded = F.broadcast(crowded) if n <= BROADCAST_HOURS else crowded
+    joined = df.join(crowded, (F.col(key) == F.col("_series")) & (hour == F.col("_hour")), "left")
+    return joined.select(*df.columns, F.when(F.col("_series").isNotNull(), second).otherwise(hour).alias("_bucket"))
+
+
 def series_lags(df: DataFrame, values: Sequence[str], offsets: Sequence[int] = (1, 2, 3),
                 key: str = "asset", ts: str = "ts", tiebreak: str = "reading_id",
-                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                crowded_rows: int = CROWDED_HOUR_ROWS) -> DataFrame:
     """Add ``<value>_lag<n>``: the value n rows earlier in the series' (ts, tiebreak) order.
 
     Lags count rows, whatever the time gap. ``key`` and ``ts`` must be non-null.
     A lag is null when the series has fewer earlier rows or the earlier value
-    is null.
+    is null. ``df`` is read several times, so pass a stored table, not a long plan.
     """
     depth = max(offsets)
-    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
-    data = df.withColumn("_bucket", bucket)
+    data = with_time_buckets(df, key, ts, crowded_rows)
     carried_cols = [key, "_bucket", ts, tiebreak, *values]
 
     # Last `depth` rows of each (series, bucket).
@@ -71,19 +95,29 @@ def series_lags(df: DataFrame, values: Sequence[str], offsets: Sequence[int] = (
         *df.columns, *[lag_name(v, n) for v in values for n in offsets])
 
 
-def fit_lag_fills(df: DataFrame, lag_cols: Sequence[str], integer_cols: Sequence[str] = ()) -> dict[str, float]:
+def fit_lag_fills(df: DataFrame, values: Sequence[str], offsets: Sequence[int] = (1, 2, 3),
+                  integer_values: Sequence[str] = (), key: str = "asset", ts: str = "ts",
+                  tiebreak: str = "reading_id") -> dict[str, float]:
     """Fill value of each lag column: the mean of its non-null values over all series.
 
-    The mean leaves out each series' first rows, so it differs per offset.
-    Integer columns get the mean truncated toward zero. A column without any
-    value is filled with 0. All means come from one aggregation.
+    The values of lag n are all values but the last n of each series, so the
+    mean follows from the total and the series' last rows; no lag is computed.
+    Lags of ``integer_values`` get the mean truncated toward zero. A column
+    without any value is filled with 0.
     """
-    row = df.agg(*[F.avg(c).alias(c) for c in lag_cols]).collect()[0]
+    rows = df.select(key, ts, tiebreak, *[F.col(v).cast("double").alias(v) for v in values])
+    newest_first = Window.partitionBy(key).orderBy(F.col(ts).desc(), F.col(tiebreak).desc())
+    ends = rows.withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") <= max(offsets))
+    total = rows.agg(*[f(v).alias(f"{f.__name__}_{v}") for v in values for f in (F.sum, F.count)]).first()
+    last = ends.agg(*[f(F.when(F.col("_rn") <= n, F.col(v))).alias(f"{f.__name__}_{lag_name(v, n)}")
+                      for v in values for n in offsets for f in (F.sum, F.count)]).first()
     fills = {}
-    for c in lag_cols:
-        v = row[c]
-        v = 0.0 if v is None else float(v)
-        fills[c] = float(int(v)) if c in integer_cols else v
+    for v in values:
+        for n in offsets:
+            name = lag_name(v, n)
+            count = total[f"count_{v}"] - last[f"count_{name}"]
+            mean = (total[f"sum_{v}"] - (last[f"sum_{name}"] or 0.0)) / count if count else 0.0
+            fills[name] = float(int(mean)) if v in integer_values else mean
     return fills
 
 

@@ -21,7 +21,7 @@ from plantpulse.operators.labels import fit_label_index, index_column, label_cou
 from plantpulse.operators.lags import apply_lag_fills, fit_lag_fills, lag_name, series_lags
 from plantpulse.operators.ordering import Cut, chronological_cut
 from plantpulse.schemas import CALENDAR_COLUMNS, LAG_OFFSETS, PLANT_A, PLANT_B, Plant
-from plantpulse.session import ensure_checkpoint_dir, file_states, stage_table, table_path
+from plantpulse.session import file_states, stage_table, table_path
 from plantpulse.sources.readings import clean_readings, load_readings, read_export, split_quarantine
 
 TRAIN_FRACTION = 0.85
@@ -31,10 +31,6 @@ def lag_columns(plant: Plant) -> list[str]:
     return [lag_name(t, n) for t, _ in plant.lag_targets for n in LAG_OFFSETS]
 
 
-def integer_lag_columns(plant: Plant) -> list[str]:
-    return [lag_name(t, n) for t, is_int in plant.lag_targets if is_int for n in LAG_OFFSETS]
-
-
 def training_columns(plant: Plant) -> list[str]:
     """Output columns of a plant's training table, in order."""
     own = [f.name for f in plant.readings.fields if f.name not in ("ts",)]
@@ -70,15 +66,13 @@ def data_key(spark: SparkSession, data_dir: str, *tables: str) -> str:
 
 
 def reusable(df: DataFrame) -> DataFrame:
-    """Materialize a frame that several jobs will scan, and cut its lineage.
+    """Store a frame that several passes will scan.
 
-    The exact cut and the fitted index and fills each pass over the clean
-    readings; without this every pass would re-read and re-de-duplicate the
-    export. The checkpoint lives in the shared checkpoint folder, so a lost
-    executor does not take it along.
+    The exact cut, the fitted index and fills and the lags each pass over the
+    clean readings; without this every pass would read and de-duplicate the
+    export again. Each pass reads only the columns that it needs.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stage_table(df, "readings")
 
 
 def usable_readings(spark: SparkSession, data_dir: str, plant: Plant) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +86,7 @@ def usable_readings(spark: SparkSession, data_dir: str, plant: Plant) -> tuple[D
     return clean_readings(usable, plant), clean_readings(quarantined, plant)
 
 
-def _row_features(df: DataFrame, plant: Plant, labels: list[str]) -> DataFrame:
+def row_features(df: DataFrame, plant: Plant, labels: list[str]) -> DataFrame:
     """Per-row features: status index (plant B), calendar, unix seconds, log power."""
     parts = calendar_parts("ts")
     extra = []
@@ -105,6 +99,14 @@ def _row_features(df: DataFrame, plant: Plant, labels: list[str]) -> DataFrame:
         log1p_column("power_avg").alias("log_power"))
 
 
+def fit_features(rows: DataFrame, plant: Plant) -> FeatureFit:
+    """Learn plant B's label index and the fill value of each lag column."""
+    labels = list(fit_label_index(rows, "status").labels) if plant.name == "B" else []
+    fills = fit_lag_fills(row_features(rows, plant, labels), [t for t, _ in plant.lag_targets], LAG_OFFSETS,
+                          [t for t, is_int in plant.lag_targets if is_int])
+    return FeatureFit(labels, fills)
+
+
 def build_features(usable: DataFrame, plant: Plant, fit_on_train: bool,
                    fraction: float = TRAIN_FRACTION, keep_raw_lags: bool = False,
                    materialize: bool = True) -> Features:
@@ -113,30 +115,23 @@ def build_features(usable: DataFrame, plant: Plant, fit_on_train: bool,
     With ``fit_on_train`` the rows are cut chronologically first, an
     ``is_train`` column marks the earliest ``fraction``, and the label index
     and fill values are learned from those rows only. ``materialize=False``
-    when the caller already passes a checkpointed frame.
+    when the caller already passes a stored table.
     """
     if materialize:
         usable = reusable(usable)
     cut = chronological_cut(usable, fraction) if fit_on_train else None
     if cut is not None:
         usable = usable.withColumn("is_train", cut.train_mask())
-    fit_rows = usable.where("is_train") if cut is not None else usable
-
-    labels: list[str] = []
-    if plant.name == "B":
-        labels = list(fit_label_index(fit_rows, "status").labels)
-    feats = _row_features(usable, plant, labels)
-    lagged = series_lags(feats, [t for t, _ in plant.lag_targets], LAG_OFFSETS)
-    fit_lagged = lagged.where("is_train") if cut is not None else lagged
-    fills = fit_lag_fills(fit_lagged, lag_columns(plant), integer_lag_columns(plant))
+    fit = fit_features(usable.where("is_train") if cut is not None else usable, plant)
+    lagged = series_lags(row_features(usable, plant, fit.labels), [t for t, _ in plant.lag_targets], LAG_OFFSETS)
     if keep_raw_lags:
         lagged = lagged.select("*", *[F.col(c).alias(f"{c}_raw") for c in lag_columns(plant)])
-    return Features(apply_lag_fills(lagged, fills), FeatureFit(labels, fills), cut)
+    return Features(apply_lag_fills(lagged, fit.fills), fit, cut)
 
 
 def featurize(usable: DataFrame, plant: Plant, fit: FeatureFit) -> DataFrame:
     """Row features and lags filled with values learned earlier (nothing is refitted)."""
-    feats = _row_features(usable, plant, fit.labels)
+    feats = row_features(usable, plant, fit.labels)
     lagged = series_lags(feats, [t for t, _ in plant.lag_targets], LAG_OFFSETS)
     return apply_lag_fills(lagged, fit.fills)
 
@@ -188,7 +183,8 @@ def log_power(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw plant B power lags 1-3 per asset, unfilled."""
     usable, _ = usable_readings(spark, data_dir, PLANT_B)
-    return series_lags(usable.select("reading_id", "asset", "ts", "power_avg"), ["power_avg"], LAG_OFFSETS)
+    readings = reusable(usable.select("reading_id", "asset", "ts", "power_avg"))
+    return series_lags(readings, ["power_avg"], LAG_OFFSETS)
 
 
 def _lag_features(spark: SparkSession, data_dir: str, plant: Plant) -> DataFrame:
@@ -216,8 +212,7 @@ def status_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range and count of each plant A model target over the training table."""
     usable, _ = usable_readings(spark, data_dir, PLANT_A)
-    table = build_features(usable, PLANT_A, fit_on_train=False).frame
-    stats = table.agg(*[e for t in ("log_power", "items", "status") for e in (
+    stats = row_features(usable, PLANT_A, []).agg(*[e for t in ("log_power", "items", "status") for e in (
         F.min(F.col(t).cast("double")).alias(f"{t}_min"),
         F.max(F.col(t).cast("double")).alias(f"{t}_max"),
         F.count(t).alias(f"{t}_n"))])
@@ -232,8 +227,7 @@ def lag_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for plant in (PLANT_A, PLANT_B):
         usable, _ = usable_readings(spark, data_dir, plant)
-        fit = build_features(usable, plant, fit_on_train=False).fit
-        rows += [(plant.name, c, float(v)) for c, v in fit.fills.items()]
+        rows += [(plant.name, c, float(v)) for c, v in fit_features(reusable(usable), plant).fills.items()]
     return spark.createDataFrame(rows, "plant string, column string, fill_value double")
 
 

@@ -45,6 +45,7 @@ from plantpulse.plans.features import (
     data_key,
     featurize,
     reusable,
+    row_features,
     training_columns,
     usable_readings,
 )
@@ -251,12 +252,15 @@ def _evaluate_recipe(recipe: rc.Recipe, model: PipelineModel, test: DataFrame, n
     return [(recipe.name, "silhouette", silhouette(scored, recipe.space, "cluster"), n_test)]
 
 
-def holdout(spark: SparkSession, data_dir: str, fitted: PlantModels) -> tuple[DataFrame, DataFrame, int]:
+def holdout(spark: SparkSession, data_dir: str, fitted: PlantModels,
+            lags: bool = True) -> tuple[DataFrame, DataFrame, int]:
     """All usable rows featurized with the saved fit, the hold-out rows, and their count."""
     usable, _ = usable_readings(spark, data_dir, fitted.plant)
     usable = reusable(usable)
     cut = chronological_cut(usable, TRAIN_FRACTION)
-    rows = featurize(usable.withColumn("is_train", cut.train_mask()), fitted.plant, fitted.fit)
+    marked = usable.withColumn("is_train", cut.train_mask())
+    rows = (featurize(marked, fitted.plant, fitted.fit) if lags
+            else row_features(marked, fitted.plant, fitted.fit.labels))
     return rows, rows.where(~F.col("is_train")), cut.n - cut.n_train
 
 
@@ -335,7 +339,7 @@ def next_state_b(spark: SparkSession, data_dir: str) -> DataFrame:
 def _clusters(spark: SparkSession, data_dir: str, name: str, test_only: bool = False) -> DataFrame:
     recipe = rc.RECIPES[name]
     fitted = load_plant(spark, data_dir, PLANTS[recipe.plant])
-    rows, test, _ = holdout(spark, data_dir, fitted)
+    rows, test, _ = holdout(spark, data_dir, fitted, lags=any("_lag" in f for f in recipe.features))
     return scored_rows(recipe, fitted.models[name], test if test_only else rows)
 
 
@@ -432,7 +436,7 @@ def batch_score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable plant B reading scored by the four saved plant B models."""
     fitted = load_plant(spark, data_dir, PLANT_B)
     usable, _ = usable_readings(spark, data_dir, PLANT_B)
-    rows = featurize(usable, PLANT_B, fitted.fit)
+    rows = featurize(reusable(usable), PLANT_B, fitted.fit)
     scored = score_all(fitted, rows, _SCORE_COLUMNS)
     return stage_table(scored.select("reading_id", "power_prediction", "state_prediction",
                                      F.col("cluster_prediction").cast("int").alias("cluster"), "product_prediction"),
@@ -475,9 +479,10 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scaled_b(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Plant B rows with all clustering features, z-scored with training-row statistics."""
     recipe = rc.RECIPES["item_clusters_b"]
-    usable, _ = usable_readings(spark, data_dir, PLANT_B)
+    usable = reusable(usable_readings(spark, data_dir, PLANT_B)[0])
     cut = chronological_cut(usable, TRAIN_FRACTION)
-    table = build_features(usable.withColumn("is_train", cut.train_mask()), PLANT_B, fit_on_train=False).frame
+    labels = list(fit_label_index(usable, "status").labels)
+    table = row_features(usable.withColumn("is_train", cut.train_mask()), PLANT_B, labels)
     rows = rc.complete_rows(table, recipe)
     assembled = VectorAssembler(inputCols=list(recipe.features), outputCol="features").transform(rows)
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
