@@ -33,13 +33,15 @@ def lag_name(col: str, n: int) -> str:
 
 
 def with_time_buckets(df: DataFrame, key: str = "asset", ts: str = "ts",
-                      crowded_rows: int = CROWDED_HOUR_ROWS) -> DataFrame:
+                      crowded_rows: int | None = CROWDED_HOUR_ROWS) -> DataFrame:
     """Add ``_bucket``: the second a row's hour starts with, or its own second in crowded hours.
 
-    An hour is crowded for a series that has more than ``crowded_rows`` rows in it.
+    An hour is crowded for a series that has more than ``crowded_rows`` rows in it; with None, none is.
     """
     second = unix_seconds_floor(ts)
     hour = second - F.pmod(second, F.lit(3600))
+    if crowded_rows is None:
+        return df.withColumn("_bucket", hour)
     hours = df.groupBy(key, hour.alias("_hour")).count().where(F.col("count") > crowded_rows)
     crowded = stage_table(hours.select(F.col(key).alias("_series"), "_hour"), "crowded-hours")
     n = crowded.count()
@@ -52,7 +54,7 @@ def with_time_buckets(df: DataFrame, key: str = "asset", ts: str = "ts",
 
 def series_lags(df: DataFrame, values: Sequence[str], offsets: Sequence[int] = (1, 2, 3),
                 key: str = "asset", ts: str = "ts", tiebreak: str = "reading_id",
-                crowded_rows: int = CROWDED_HOUR_ROWS) -> DataFrame:
+                crowded_rows: int | None = CROWDED_HOUR_ROWS) -> DataFrame:
     """Add ``<value>_lag<n>``: the value n rows earlier in the series' (ts, tiebreak) order.
 
     Lags count rows, whatever the time gap. ``key`` and ``ts`` must be non-null.

@@ -95,6 +95,12 @@ def file_states(spark: SparkSession, path: str) -> list[str]:
     return sorted(states)
 
 
+def drop_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that the caller itself wrote."""
+    store, hpath = _store(spark, path)
+    store.delete(hpath, True)
+
+
 def stage_table(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write a frame once to the shared folder and read it back.
 

@@ -1,14 +1,13 @@
 """Score, evaluate and archive the message log as it arrives.
 
-The pipeline is one streaming query:
+The pipeline is one streaming query that hands each micro-batch of the log
+(Kafka, or a folder of files with the Kafka columns) to ``foreachBatch``. Per plant it
 
-source (Kafka, or a folder of files with the Kafka columns)
-  -> decode by topic; undecodable values go to a quarantine table
-  -> stateless features with the saved label index (never refitted per batch)
-  -> per-asset lags kept as state across micro-batches (``applyInPandasWithState``)
-  -> ``foreachBatch``: fill lags with the saved training means, archive the
-     feature rows per topic, score them with the saved models (loaded once),
-     and write per-batch metrics.
+  -> decodes the messages and adds features with the saved label index;
+  -> takes lags over the batch and each asset's last readings, which are kept as a
+     small table beside the checkpoint;
+  -> archives the feature rows, their lags filled with the saved training means;
+  -> scores the archived rows with the saved models (loaded once) and writes metrics.
 
 Every output is partitioned by ``batch_id``: each micro-batch overwrites its
 own ``batch_id=<n>`` folder, so a retried micro-batch replaces its own rows
@@ -16,40 +15,38 @@ instead of adding them twice; the checkpoint makes a restart resume after the
 last committed batch. Micro-batches are bounded by ``maxOffsetsPerTrigger`` (Kafka) or
 ``maxFilesPerTrigger`` (files).
 
-Lag state per (topic, asset) holds the last three readings. Rows of a batch
-are sorted by (ts, partition, offset); a row older than the asset's last
-emitted reading is late: it gets the fill values, is flagged ``is_late`` and
-leaves the state alone, so it never changes later rows' lags.
+Readings of an asset are taken in (ts, partition, offset) order. A row older than
+the asset's last reading of earlier batches is late: it gets the fill values, is
+flagged ``is_late`` and never changes later rows' lags.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from plantpulse.functions.columns import calendar_parts, log1p_column, unix_seconds_floor
 from plantpulse.operators import metrics
 from plantpulse.operators.labels import index_column
-from plantpulse.operators.lags import lag_name
+from plantpulse.operators.lags import apply_lag_fills, lag_name, series_lags
 from plantpulse.plans.models import PlantModels, score_all
 from plantpulse.schemas import CALENDAR_COLUMNS, LAG_OFFSETS, MESSAGE_LOG, PLANT_A, PLANT_B, Plant
-from plantpulse.session import ship_packages
+from plantpulse.session import drop_table, list_names
 from plantpulse.sources import messages as msg
+from plantpulse.sources.readings import split_quarantine
 
 log = logging.getLogger(__name__)
 
 DEPTH = max(LAG_OFFSETS)
-_STATE = T.StructType([T.StructField("tail", T.StringType())])
+# Messages per scoring batch that the batch report counts.
+SCORING_BATCH = 100
 
 
 def read_message_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -80,104 +77,29 @@ def stream_message_features(decoded_b: DataFrame, labels: list[str]) -> DataFram
     return f.select("partition", "offset", "asset", "ts", "status_index", *CALENDAR_COLUMNS, "ts_unix", "log_power")
 
 
-def _lag_function(targets: list[str]):
-    """The per-(topic, asset) state function: lags of ``targets`` across micro-batches.
+def with_stream_lags(rows: DataFrame, tail: DataFrame | None, plant: Plant) -> tuple[DataFrame, DataFrame]:
+    """A micro-batch's rows with lags and ``is_late``, and each asset's last readings after it.
 
-    State is the asset's last ``DEPTH`` readings as JSON ([ts_us, partition,
-    offset, *values]). New rows are taken in (ts, partition, offset) order; a
-    row older than the last stored reading is late and is skipped, every other
-    row reads its lags from the readings before it and joins them. Groups are
-    small (one asset's messages of one micro-batch), so the work runs on NumPy
-    arrays with a short loop rather than per-row pandas operations.
+    ``tail`` holds the last readings before the batch (none for the first one).
+    ``rows`` must have ts and asset. Late rows have null lags and never enter the tail.
     """
-    names = [lag_name(t, n) for t in targets for n in LAG_OFFSETS]
-
-    def fn(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        n = len(pdf)
-        ts = pdf["_ts_us"].astype("float64").to_numpy()
-        part = pdf["partition"].to_numpy()
-        off = pdf["offset"].to_numpy()
-        quarantine = np.isnan(ts) | pdf["asset"].isna().to_numpy()
-        values = [pdf[t].astype("float64").to_numpy() for t in targets]
-        order = sorted(np.flatnonzero(~quarantine), key=lambda i: (ts[i], part[i], off[i]))
-        history = json.loads(state.get[0]) if state.exists else []
-        last = tuple(history[-1][:3]) if history else None
-        lags = {c: np.full(n, np.nan) for c in names}
-        late = np.full(n, False, dtype=object)
-        for i in order:
-            k = (int(ts[i]), int(part[i]), int(off[i]))
-            if last is not None and k < last:
-                late[i] = True
-                continue
-            for j, t in enumerate(targets):
-                for m in LAG_OFFSETS:
-                    if len(history) >= m and history[-m][3 + j] is not None:
-                        lags[lag_name(t, m)][i] = history[-m][3 + j]
-            history = [*history[-(DEPTH - 1):],
-                       [*k, *[None if np.isnan(v[i]) else float(v[i]) for v in values]]]
-            last = k
-        for c in names:
-            pdf[c] = lags[c]
-        late[quarantine] = None
-        pdf["is_late"] = late
-        pdf["_quarantine"] = quarantine
-        if key[1] is not None and history:
-            state.update((json.dumps(history),))
-        yield pdf
-    return fn
-
-
-# Both plants share one stateful operator (Spark allows one per query): each
-# plant's lag targets are carried in three shared value columns.
-SHARED_VALUES = ("_v1", "_v2", "_v3")
-PLANT_VALUES = {"A": ("log_power", "items", "status"), "B": ("log_power", "status_index", None)}
-
-
-def with_shared_values(features: DataFrame, plant: Plant) -> DataFrame:
-    """Put the plant's lag targets into the shared value columns (unused ones are null)."""
-    vals = [F.col(t).cast("double") if t else F.lit(None).cast("double") for t in PLANT_VALUES[plant.name]]
-    out = features.select("*", *[v.alias(n) for v, n in zip(vals, SHARED_VALUES)])
-    return out.withColumnRenamed("status", "status_code") if plant.name == "A" else out
-
-
-def with_stream_lags(features: DataFrame) -> DataFrame:
-    """Per (topic, asset) lags of the shared values across micro-batches.
-
-    Adds ``_vK_lagN`` (raw, null when too early or late), ``is_late`` and
-    ``_quarantine`` (rows without ts or asset, which never touch the state).
-    """
-    ship_packages(features.sparkSession, "plantpulse")
-    staged = features.withColumn("_ts_us", F.unix_micros("ts"))
-    out_fields = [*staged.schema.fields,
-                  *[T.StructField(lag_name(v, n), T.DoubleType()) for v in SHARED_VALUES for n in LAG_OFFSETS],
-                  T.StructField("is_late", T.BooleanType()), T.StructField("_quarantine", T.BooleanType())]
-    return staged.groupBy("topic", "asset").applyInPandasWithState(
-        _lag_function(list(SHARED_VALUES)), T.StructType(out_fields), _STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def plant_rows(lagged: DataFrame, plant: Plant) -> DataFrame:
-    """One plant's rows with its own column names back: status, and ``<target>_lagN``."""
-    rows = lagged.where((F.col("topic") == plant.topic) & ~F.col("_quarantine"))
-    for v, t in zip(SHARED_VALUES, PLANT_VALUES[plant.name]):
-        if t is None:
-            continue
-        for n in LAG_OFFSETS:
-            rows = rows.withColumnRenamed(lag_name(v, n), lag_name(t, n))
-    if plant.name == "A":
-        rows = rows.withColumn("status", F.col("status_code").cast("int"))
-    return rows
-
-
-def _restore_types(df: DataFrame, plant: Plant, fills: dict[str, float]) -> DataFrame:
-    """Fill lags with the saved training means and give integer targets their type back."""
-    out = df
-    for t, is_int in plant.lag_targets:
-        for n in LAG_OFFSETS:
-            c = lag_name(t, n)
-            filled = F.coalesce(F.nanvl(F.col(c), F.lit(None).cast("double")), F.lit(fills.get(c, 0.0)))
-            out = out.withColumn(c, filled.cast("int") if is_int else filled)
-    return out
+    targets = [t for t, _ in plant.lag_targets]
+    rows = rows.withColumn("_seq", F.struct("partition", "offset"))
+    kept = ["asset", "ts", "_seq", *targets]
+    if tail is None:
+        tail = rows.select(*kept).limit(0)
+    last = tail.groupBy("asset").agg(F.max(F.struct("ts", "_seq")).alias("_last"))
+    marked = rows.join(last, "asset", "left").withColumn(
+        "is_late", F.coalesce(F.struct("ts", "_seq") < F.col("_last"), F.lit(False))).drop("_last")
+    timely = marked.where("NOT is_late")
+    series = timely.unionByName(tail, allowMissingColumns=True)
+    # A trigger bounds the rows of a micro-batch, so no hour needs splitting.
+    lagged = series_lags(series, targets, LAG_OFFSETS, tiebreak="_seq", crowded_rows=None)
+    lagged = lagged.where("is_late IS NOT NULL").unionByName(marked.where("is_late"), allowMissingColumns=True)
+    newest_first = Window.partitionBy("asset").orderBy(F.col("ts").desc(), F.col("_seq").desc())
+    new_tail = series.select(*kept).withColumn("_rn", F.row_number().over(newest_first)) \
+        .where(F.col("_rn") <= DEPTH).drop("_rn")
+    return lagged.drop("_seq"), new_tail
 
 
 ARCHIVE_B = ("partition", "offset", "ts", "asset", "alarm_time", "loading_time", "tooling_time", "maintenance_time",
@@ -214,10 +136,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
-def _batch_metrics(plant: Plant, scored: DataFrame, batch_id: int) -> DataFrame:
-    target = "status" if plant.name == "A" else "status_index"
+def _batch_metrics(plant: Plant, scored: DataFrame) -> DataFrame:
     reg = metrics.regression_metrics(scored, "log_power", "power_prediction")
-    cls = metrics.classification_metrics(scored, target, "state_prediction")
+    cls = metrics.classification_metrics(scored, "state", "state_prediction")
     power = reg.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
                                            for m in ("rmse", "mae", "r2")])).alias("m"), "n")
     state = cls.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
@@ -225,49 +146,102 @@ def _batch_metrics(plant: Plant, scored: DataFrame, batch_id: int) -> DataFrame:
     model = f"_{plant.name.lower()}"
     rows = power.select(F.lit(f"power_forecast{model}").alias("model"), "m.metric", "m.value", "n") \
         .unionByName(state.select(F.lit(f"next_state{model}").alias("model"), "m.metric", "m.value", "n"))
-    sizes = scored.groupBy("cluster_prediction").count().select(
+    sizes = scored.groupBy("cluster").count().select(
         F.lit(f"item_clusters{model}").alias("model"),
-        F.concat(F.lit("rows_in_cluster_"), F.coalesce(F.col("cluster_prediction").cast("string"), F.lit("null")))
+        F.concat(F.lit("rows_in_cluster_"), F.coalesce(F.col("cluster").cast("string"), F.lit("null")))
         .alias("metric"), F.col("count").cast("double").alias("value"), F.col("count").alias("n"))
     return rows.unionByName(sizes).select(F.lit(plant.name).alias("plant"), "model", "metric", "value", "n")
 
 
-def _pipeline_writer(out_dir: str, fitted: dict[str, PlantModels]):
+def _previous_tail(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The assets' last readings as the newest batch before ``batch_id`` left them."""
+    ids = [int(name.split("=")[1]) for name in list_names(spark, folder) if name.startswith("batch_id=")]
+    earlier = [i for i in ids if i < batch_id]
+    return spark.read.parquet(os.path.join(folder, f"batch_id={max(earlier)}")) if earlier else None
+
+
+def _archive_batch(batch: DataFrame, batch_id: int, fitted: PlantModels, out_dir: str, tails: str) -> DataFrame:
+    """Archive one plant's feature rows of a micro-batch and return them as stored."""
+    spark, plant = batch.sparkSession, fitted.plant
+    features = row_features(msg.decode_messages(batch, plant), plant, fitted.fit.labels).persist()
+    try:
+        usable, bad = split_quarantine(features)
+        _write_batch(bad.select("partition", "offset", "ts", "asset"),
+                     os.path.join(out_dir, "feature_quarantine", plant.topic), batch_id)
+        folder = os.path.join(tails, plant.topic)
+        rows, tail = with_stream_lags(usable, _previous_tail(spark, folder, batch_id), plant)
+        archive = os.path.join(out_dir, "archive", plant.topic)
+        rows = apply_lag_fills(rows, fitted.fit.fills).select(*(ARCHIVE_A if plant.name == "A" else ARCHIVE_B))
+        _write_batch(rows, archive, batch_id)
+        _write_batch(tail, folder, batch_id)
+        return spark.read.schema(rows.schema).parquet(os.path.join(archive, f"batch_id={batch_id}"))
+    finally:
+        features.unpersist()
+
+
+def _score_batch(rows: DataFrame, batch_id: int, fitted: PlantModels, out_dir: str) -> DataFrame:
+    """Score archived rows once with all models of their plant, and write the predictions."""
+    plant = fitted.plant
+    product = F.col("product_prediction") if plant.name == "A" else F.lit(None).cast("double")
+    scored = score_all(fitted, rows, _SCORES[plant.name])
+    state = "status" if plant.name == "A" else "status_index"
+    preds = scored.select(F.lit(plant.name).alias("plant"), "partition", "offset", "asset", "ts",
+                          "power_prediction", "state_prediction",
+                          F.col("cluster_prediction").cast("int").alias("cluster"),
+                          product.alias("product_prediction"), "log_power",
+                          F.col(state).cast("double").alias("state"))
+    path = os.path.join(out_dir, "predictions", plant.topic)
+    _write_batch(preds, path, batch_id)
+    return rows.sparkSession.read.schema(preds.schema).parquet(os.path.join(path, f"batch_id={batch_id}"))
+
+
+def scoring_batches(log: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Batches of at most ``SCORING_BATCH`` messages of one topic partition, and how many of each were scored.
+
+    Messages that cannot be decoded, or lack a time or asset, are not scored.
+    """
+    in_order = Window.partitionBy("topic", "partition").orderBy("offset")
+    numbered = log.select("topic", "partition", "offset", "timestamp", F.floor(
+        (F.row_number().over(in_order) - 1) / F.lit(SCORING_BATCH)).cast("int").alias("batch"))
+    return (numbered.join(predictions.select("topic", "partition", "offset", F.lit(1).alias("_scored")),
+                          ["topic", "partition", "offset"], "left")
+            .groupBy("topic", "partition", "batch")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count("_scored").alias("scored"),
+                 F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
+                 F.min("timestamp").alias("first_broker_ts"), F.max("timestamp").alias("last_broker_ts")))
+
+
+def batch_writer(out_dir: str, fitted: dict[str, PlantModels], tails: str):
+    """The ``foreachBatch`` function that archives, scores and measures a micro-batch.
+
+    ``tails`` is the folder for the assets' last readings. A retried batch needs those
+    of the batch before it; older ones that this writer made are deleted.
+    """
+    written: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        held = [batch]
+
+        def run(plant: Plant) -> tuple[int, DataFrame]:
+            rows = _archive_batch(batch, batch_id, fitted[plant.name], out_dir, tails)
+            return rows.count(), _score_batch(rows, batch_id, fitted[plant.name], out_dir)
+
         try:
-            bad = batch.where("_quarantine").select("topic", "partition", "offset", "ts", "asset")
-            _write_batch(bad, os.path.join(out_dir, "feature_quarantine"), batch_id)
-            lag_rows = []
-            metric_rows = []
-            for plant in (PLANT_A, PLANT_B):
-                rows = _restore_types(plant_rows(batch, plant), plant, fitted[plant.name].fit.fills)
-                cols = ARCHIVE_A if plant.name == "A" else ARCHIVE_B
-                _write_batch(rows.select(*cols), os.path.join(out_dir, "archive", plant.topic), batch_id)
-                state = "status" if plant.name == "A" else "status_index"
-                lag_rows.append(rows.select(
-                    "topic", "partition", "offset", "asset", "ts",
-                    *[F.col(lag_name("log_power", n)) for n in LAG_OFFSETS],
-                    *[F.col(lag_name(state, n)).cast("double").alias(f"state_lag{n}") for n in LAG_OFFSETS],
-                    "is_late"))
-                scored = score_all(fitted[plant.name], rows, _SCORES[plant.name]).persist()
-                held.append(scored)
-                preds = scored.select(F.lit(plant.name).alias("plant"), "partition", "offset", "asset", "ts",
-                                      "power_prediction", "state_prediction",
-                                      F.col("cluster_prediction").cast("int").alias("cluster"),
-                                      (F.col("product_prediction") if plant.name == "A"
-                                       else F.lit(None).cast("double")).alias("product_prediction"))
-                _write_batch(preds, os.path.join(out_dir, "predictions", plant.topic), batch_id)
-                metric_rows.append(_batch_metrics(plant, scored, batch_id))
-            _write_batch(lag_rows[0].unionByName(lag_rows[1]), os.path.join(out_dir, "lags"), batch_id)
-            _write_batch(metric_rows[0].unionByName(metric_rows[1]), os.path.join(out_dir, "batch_metrics"), batch_id)
-            counts = {r["topic"]: r["count"] for r in batch.where("NOT _quarantine").groupBy("topic").count().collect()}
-            log.info("message batch %s: feature rows per topic %s", batch_id, counts)
+            with ThreadPoolExecutor(2) as pool:
+                (n_a, scored_a), (n_b, scored_b) = pool.map(run, (PLANT_A, PLANT_B))
+            _write_batch(_batch_metrics(PLANT_A, scored_a).unionByName(_batch_metrics(PLANT_B, scored_b)),
+                         os.path.join(out_dir, "batch_metrics"), batch_id)
+            scored = scored_a.withColumn("topic", F.lit(PLANT_A.topic)).unionByName(
+                scored_b.withColumn("topic", F.lit(PLANT_B.topic)))
+            _write_batch(scoring_batches(batch, scored), os.path.join(out_dir, "batches"), batch_id)
+            written.append(batch_id)
+            while len(written) > 2:
+                old = written.pop(0)
+                for plant in (PLANT_A, PLANT_B):
+                    drop_table(batch.sparkSession, os.path.join(tails, plant.topic, f"batch_id={old}"))
+            log.info("message batch %s: %s feature rows of plant A, %s of plant B", batch_id, n_a, n_b)
         finally:
-            # The metrics read the scored rows too, so those are released last.
-            for frame in held:
-                frame.unpersist()
+            batch.unpersist()
     return write
 
 
@@ -275,17 +249,24 @@ def start_message_pipeline(spark: SparkSession, log_stream: DataFrame, fitted: d
                            out_dir: str, checkpoint_dir: str, available_now: bool = True,
                            name: str = "messages") -> PipelineOutputs:
     """Start the scoring pipeline over a streaming message log."""
-    feats = []
-    for plant in (PLANT_A, PLANT_B):
-        decoded = msg.decode_messages(log_stream, plant).withColumn("topic", F.lit(plant.topic))
-        feats.append(with_shared_values(row_features(decoded, plant, fitted[plant.name].fit.labels), plant))
-    both = with_stream_lags(feats[0].unionByName(feats[1], allowMissingColumns=True))
-    writer = both.writeStream.queryName(f"{name}_pipeline").option(
-        "checkpointLocation", os.path.join(checkpoint_dir, "pipeline")).foreachBatch(_pipeline_writer(out_dir, fitted))
+    write = batch_writer(out_dir, fitted, os.path.join(checkpoint_dir, "last_readings"))
+    writer = log_stream.writeStream.queryName(f"{name}_pipeline").option(
+        "checkpointLocation", os.path.join(checkpoint_dir, "pipeline")).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return PipelineOutputs(out_dir, writer.start())
 
 
+def read_lag_features(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Filled lags of log power and state of all archived messages of both plants."""
+    def lags(plant: Plant, state: str) -> DataFrame:
+        rows = spark.read.parquet(os.path.join(out_dir, "archive", plant.topic))
+        return rows.select(F.lit(plant.topic).alias("topic"), "partition", "offset", "asset", "ts",
+                           *[F.col(lag_name("log_power", n)) for n in LAG_OFFSETS],
+                           *[F.col(lag_name(state, n)).cast("double").alias(f"state_lag{n}") for n in LAG_OFFSETS],
+                           "is_late")
+    return lags(PLANT_A, "status").unionByName(lags(PLANT_B, "status_index"))
+
+
 def start_message_side_streams(log_stream: DataFrame, labels_b: list[str], out_dir: str, checkpoint_dir: str,
                                available_now: bool = True, name: str = "messages") -> list[StreamingQuery]:
     """Append-only outputs: plant B's stateless features and the message quarantine."""
@@ -302,28 +283,6 @@ def start_message_side_streams(log_stream: DataFrame, labels_b: list[str], out_d
     return [q1, q2]
 
 
-def _batch_summary_writer(out_dir: str, handler=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        summary = batch.groupBy("topic").agg(
-            F.count(F.lit(1)).alias("messages"), F.min("offset").alias("min_offset"),
-            F.max("offset").alias("max_offset"), F.min("timestamp").alias("first_broker_ts"),
-            F.max("timestamp").alias("last_broker_ts"))
-        _write_batch(summary, os.path.join(out_dir, "batches"), batch_id)
-        if handler is not None:
-            handler(batch, batch_id)
-    return write
-
-
-def start_message_batches(log_stream: DataFrame, out_dir: str, checkpoint_dir: str, handler=None,
-                          available_now: bool = True, name: str = "messages") -> StreamingQuery:
-    """Hand each bounded micro-batch of messages to ``handler`` and record its per-topic size."""
-    w = log_stream.writeStream.queryName(f"{name}_batches").option(
-        "checkpointLocation", os.path.join(checkpoint_dir, "batches")).foreachBatch(
-        _batch_summary_writer(out_dir, handler))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
-
-
 def export_archive_csv(spark: SparkSession, archive: str, target: str) -> DataFrame:
     """Write the archive as CSV with a header (replacing any earlier export) and read it back typed."""
     table = spark.read.parquet(archive)

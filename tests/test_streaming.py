@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import math
 import os
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from plantpulse.operators.lags import series_lags
 from plantpulse.plans import landing as landing_jobs
 from plantpulse.schemas import MESSAGE_LOG, PLANT_B
+from plantpulse.session import stage_table
 from plantpulse.sources import messages as msg
 from plantpulse.streaming import landing as landing_streams
 from plantpulse.streaming import messages as message_streams
@@ -86,14 +88,16 @@ def _messages(rows):
     return out
 
 
-def _lag_query(spark, folder, out, ck):
-    stream = message_streams.read_message_folder(spark, folder, max_files_per_trigger=1)
-    decoded = msg.decode_messages(stream, PLANT_B).withColumn("topic", F.lit(PLANT_B.topic))
-    feats = message_streams.row_features(decoded, PLANT_B, ["PRODUCING", "ALARM"])
-    lagged = message_streams.with_stream_lags(message_streams.with_shared_values(feats, PLANT_B))
-    q = (lagged.drop("ts").writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+def _lagged_batches(spark, batches):
+    """Rows with lags by offset, taken one micro-batch after the other."""
+    tail, got = None, {}
+    for rows in batches:
+        decoded = msg.decode_messages(spark.createDataFrame(rows, MESSAGE_LOG), PLANT_B)
+        features = message_streams.row_features(decoded, PLANT_B, ["PRODUCING", "ALARM"])
+        lagged, tail = message_streams.with_stream_lags(features, tail, PLANT_B)
+        got.update({r["offset"]: r for r in lagged.collect()})
+        tail = stage_table(tail, "last-readings")
+    return got
 
 
 def _write_chunk(spark, folder, rows, index):
@@ -105,20 +109,11 @@ def _write_chunk(spark, folder, rows, index):
         os.utime(os.path.join(path, f), (stamp, stamp))
 
 
-def test_stream_lags_equal_batch_across_cuts_and_restart(spark):
+def test_stream_lags_equal_batch_across_cuts(spark):
     readings = [(7, s, float(s), "PRODUCING" if s % 2 else "ALARM") for s in range(8)]
     readings += [(9, s, 100.0 + s, "PRODUCING") for s in range(3)]
     msgs = _messages(readings)
-    root = tempfile.mkdtemp(prefix="lags-test-")
-    folder, out, ck = (os.path.join(root, d) for d in ("in", "out", "ck"))
-    cuts = [msgs[:1], msgs[1:3], msgs[3:8]]
-    for i, chunk in enumerate(cuts):
-        _write_chunk(spark, folder, chunk, i)
-    _lag_query(spark, folder, out, ck)
-    _write_chunk(spark, folder, msgs[8:], 3)
-    _lag_query(spark, folder, out, ck)
-
-    got = {r["offset"]: r for r in spark.read.parquet(out).collect()}
+    got = _lagged_batches(spark, [msgs[:1], msgs[1:3], msgs[3:8], msgs[8:]])
     assert len(got) == len(msgs) and not any(r["is_late"] for r in got.values())
     batch = spark.createDataFrame([(1000 + i, a, dt.datetime(2026, 3, 24) + dt.timedelta(seconds=s), p)
                                    for i, (a, s, p, _) in enumerate(readings)],
@@ -127,7 +122,7 @@ def test_stream_lags_equal_batch_across_cuts_and_restart(spark):
     for r in series_lags(batch, ["log_power"], (1, 2, 3)).collect():
         g = got[r["reading_id"]]
         for n in (1, 2, 3):
-            want, have = r[f"log_power_lag{n}"], g[f"_v1_lag{n}"]
+            want, have = r[f"log_power_lag{n}"], g[f"log_power_lag{n}"]
             assert (want is None and have is None) or math.isclose(want, have, rel_tol=1e-12), (r, n)
 
 
@@ -137,17 +132,11 @@ def test_late_row_is_flagged_and_leaves_state(spark):
     late = (late[0], late[1], late[2], 0, 2000, late[5])
     after = _messages([(5, 30, 3.0, "PRODUCING")])[0]
     after = (after[0], after[1], after[2], 0, 2001, after[5])
-    root = tempfile.mkdtemp(prefix="late-test-")
-    folder, out, ck = (os.path.join(root, d) for d in ("in", "out", "ck"))
-    _write_chunk(spark, folder, msgs, 0)
-    _write_chunk(spark, folder, [late], 1)
-    _write_chunk(spark, folder, [after], 2)
-    _lag_query(spark, folder, out, ck)
-    got = {r["offset"]: r for r in spark.read.parquet(out).collect()}
-    assert got[2000]["is_late"] is True and got[2000]["_v1_lag1"] is None
+    got = _lagged_batches(spark, [msgs, [late], [after]])
+    assert got[2000]["is_late"] is True and got[2000]["log_power_lag1"] is None
     assert got[2001]["is_late"] is False
-    assert math.isclose(got[2001]["_v1_lag1"], math.log1p(2.0))
-    assert math.isclose(got[2001]["_v1_lag2"], math.log1p(1.0))
+    assert math.isclose(got[2001]["log_power_lag1"], math.log1p(2.0))
+    assert math.isclose(got[2001]["log_power_lag2"], math.log1p(1.0))
 
 
 @pytest.mark.parametrize("n", [1])
@@ -199,3 +188,44 @@ def test_pipeline_archives_each_message_once_across_restart(spark, small_dir):
     assert set(keys) == {(r[0], r[1]) for r in valid.select("partition", "offset").collect()}
     lag_cols = [c for c in archive.columns if "_lag" in c]
     assert archive.where(" OR ".join(f"{c} IS NULL" for c in lag_cols)).count() == 0
+
+    # Lags equal a plain walk over the batches that keeps each asset's last readings.
+    fills, last = fitted["B"].fit.fills, {}
+    rows = archive.orderBy("batch_id", "ts", "partition", "offset").collect()
+    for _, batch in itertools.groupby(rows, key=lambda r: r["batch_id"]):
+        before = {asset: seen[-1][0] for asset, seen in last.items()}
+        for r in batch:
+            key, seen = (r["ts"], r["partition"], r["offset"]), last.setdefault(r["asset"], [])
+            late = r["asset"] in before and key < before[r["asset"]]
+            assert r["is_late"] == late
+            for n in (1, 2, 3):
+                value = seen[-n][1] if len(seen) >= n and not late else None
+                assert r[f"log_power_lag{n}"] == (fills[f"log_power_lag{n}"] if value is None else value)
+            if not late:
+                seen.append((key, r["log_power"]))
+
+    batches = spark.read.parquet(os.path.join(out, "batches"))
+    predictions = spark.read.parquet(os.path.join(out, "predictions", PLANT_B.topic))
+    total, scored, largest = batches.agg(F.sum("messages"), F.sum("scored"), F.max("messages")).first()
+    both = predictions.count() + spark.read.parquet(os.path.join(out, "predictions", PLANT_A.topic)).count()
+    assert (total, scored) == (log.count(), both) and largest <= 100
+
+    metrics = spark.read.parquet(os.path.join(out, "batch_metrics")).where(
+        "model = 'power_forecast_b' AND metric = 'rmse'").collect()
+    for m in metrics:
+        errors = [(r["log_power"] - r["power_prediction"]) ** 2 for r in predictions.where(
+            f"batch_id = {m['batch_id']} AND log_power IS NOT NULL AND power_prediction IS NOT NULL").collect()]
+        assert m["n"] == len(errors)
+        assert (m["value"] is None and not errors) or math.isclose(m["value"], math.sqrt(sum(errors) / len(errors)))
+
+    # A batch that runs again leaves every table as it was.
+    tables = [f"archive/{PLANT_B.topic}", f"archive/{PLANT_A.topic}", f"predictions/{PLANT_B.topic}", "batches",
+              "batch_metrics"]
+
+    def contents():
+        return [sorted(map(str, spark.read.parquet(os.path.join(out, t)).collect())) for t in tables]
+
+    was = contents()
+    again = spark.read.schema(MESSAGE_LOG).parquet(os.path.join(folder, f"chunk={chunks[-1]:03d}"))
+    message_streams.batch_writer(out, fitted, os.path.join(ck, "last_readings"))(again, len(chunks) - 1)
+    assert contents() == was
