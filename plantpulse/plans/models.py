@@ -88,6 +88,8 @@ class PlantModels:
     models: dict[str, PipelineModel]
     fit: FeatureFit
     k: int
+    # Hold-out error of the power forecast, as training reported it.
+    power_rmse: float | None = None
 
 
 # ---------------------------------------------------------------- persistence
@@ -204,7 +206,9 @@ def load_plant(spark: SparkSession, data_dir: str, plant: Plant) -> PlantModels:
     for recipe in rc.plant_recipes(plant.name):
         models[recipe.name], fit = load_model(spark, root, recipe.name)
     k = spark.read.parquet(os.path.join(root, "_complete")).first()["k"]
-    return PlantModels(plant, models, fit, k)
+    reported = spark.read.parquet(os.path.join(root, "train_metrics"))
+    error = reported.where((F.col("model") == f"power_forecast_{plant.name.lower()}") & (F.col("metric") == "rmse"))
+    return PlantModels(plant, models, fit, k, error.first()["value"])
 
 
 # ---------------------------------------------------------------- evaluation

@@ -140,7 +140,8 @@ def encode_messages(readings: DataFrame, plant: Plant, partitions: int | None =
 
     Every asset's messages land in one partition, sorted by (ts, reading_id),
     so a producer writing each partition in order keeps each asset's messages
-    in time order. NaN and null are written as JSON null.
+    in time order. Readings without an asset need no order and are spread evenly.
+    NaN and null are written as JSON null.
     """
     fields = []
     for f in plant.message_fields:
@@ -151,7 +152,8 @@ def encode_messages(readings: DataFrame, plant: Plant, partitions: int | None =
         else:
             fields.append(F.col(f.name))
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
-    by_asset = readings.repartition(partitions, "asset") if partitions else readings.repartition("asset")
+    series = F.coalesce(F.col("asset").cast("bigint"), F.xxhash64("reading_id"))
+    by_asset = readings.repartition(partitions, series) if partitions else readings.repartition(series)
     return (by_asset.sortWithinPartitions("asset", "ts", "reading_id")
             .select(F.col("asset").cast("string").cast("binary").alias("key"),
                     value.alias("value"),

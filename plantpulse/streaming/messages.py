@@ -47,6 +47,8 @@ log = logging.getLogger(__name__)
 DEPTH = max(LAG_OFFSETS)
 # Messages per scoring batch that the batch report counts.
 SCORING_BATCH = 100
+# A deviation of more than this many root mean squared errors is an alert.
+ALERT_ERRORS = 3.0
 
 
 def read_message_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -192,7 +194,21 @@ def _score_batch(rows: DataFrame, batch_id: int, fitted: PlantModels, out_dir: s
                           F.col(state).cast("double").alias("state"))
     path = os.path.join(out_dir, "predictions", plant.topic)
     _write_batch(preds, path, batch_id)
-    return rows.sparkSession.read.schema(preds.schema).parquet(os.path.join(path, f"batch_id={batch_id}"))
+    stored = rows.sparkSession.read.schema(preds.schema).parquet(os.path.join(path, f"batch_id={batch_id}"))
+    _write_batch(power_alerts(stored, fitted.power_rmse), os.path.join(out_dir, "power_alerts", plant.topic), batch_id)
+    return stored
+
+
+def power_alerts(predictions: DataFrame, rmse: float | None) -> DataFrame:
+    """Messages whose log power is further from its forecast than ``ALERT_ERRORS`` usual errors.
+
+    ``deviation`` is positive if the machine drew more than expected. Messages without
+    power or forecast give no alert, nor does a plant whose usual error is unknown.
+    """
+    found = predictions.select("plant", "partition", "offset", "asset", "ts", "log_power", "power_prediction",
+                               (F.col("log_power") - F.col("power_prediction")).alias("deviation"),
+                               (F.lit(rmse).cast("double") * ALERT_ERRORS).alias("threshold"))
+    return found.where(F.abs("deviation") > F.col("threshold"))
 
 
 def scoring_batches(log: DataFrame, predictions: DataFrame) -> DataFrame:
