@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantpulse.functions.columns import calendar_parts, log1p_column, unix_seconds_floor
 from plantpulse.operators import metrics
 from plantpulse.operators.labels import index_column
-from plantpulse.operators.lags import apply_lag_fills, lag_name, series_lags
+from plantpulse.operators.lags import apply_lag_fills, lag_name
 from plantpulse.plans.models import PlantModels, score_all
 from plantpulse.schemas import CALENDAR_COLUMNS, LAG_OFFSETS, MESSAGE_LOG, PLANT_A, PLANT_B, Plant
 from plantpulse.session import drop_table, list_names
@@ -86,22 +86,21 @@ def with_stream_lags(rows: DataFrame, tail: DataFrame | None, plant: Plant) -> t
     ``rows`` must have ts and asset. Late rows have null lags and never enter the tail.
     """
     targets = [t for t, _ in plant.lag_targets]
-    rows = rows.withColumn("_seq", F.struct("partition", "offset"))
     kept = ["asset", "ts", "_seq", *targets]
-    if tail is None:
-        tail = rows.select(*kept).limit(0)
-    last = tail.groupBy("asset").agg(F.max(F.struct("ts", "_seq")).alias("_last"))
-    marked = rows.join(last, "asset", "left").withColumn(
-        "is_late", F.coalesce(F.struct("ts", "_seq") < F.col("_last"), F.lit(False))).drop("_last")
-    timely = marked.where("NOT is_late")
-    series = timely.unionByName(tail, allowMissingColumns=True)
-    # A trigger bounds the rows of a micro-batch, so no hour needs splitting.
-    lagged = series_lags(series, targets, LAG_OFFSETS, tiebreak="_seq", crowded_rows=None)
-    lagged = lagged.where("is_late IS NOT NULL").unionByName(marked.where("is_late"), allowMissingColumns=True)
-    newest_first = Window.partitionBy("asset").orderBy(F.col("ts").desc(), F.col("_seq").desc())
-    new_tail = series.select(*kept).withColumn("_rn", F.row_number().over(newest_first)) \
-        .where(F.col("_rn") <= DEPTH).drop("_rn")
-    return lagged.drop("_seq"), new_tail
+    series = rows.withColumn("_seq", F.struct("partition", "offset")).withColumn("_new", F.lit(True))
+    if tail is not None:
+        series = series.unionByName(tail.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+    # A trigger bounds the rows of a micro-batch, so an asset's rows fit one task. Both
+    # windows partition by asset and share one shuffle.
+    place = F.struct("ts", "_seq")
+    last = F.max(F.when(~F.col("_new"), place)).over(Window.partitionBy("asset"))
+    marked = series.withColumn("is_late", F.col("_new") & F.coalesce(place < last, F.lit(False)))
+    in_order = Window.partitionBy("asset", "is_late").orderBy("ts", "_seq")
+    lagged = marked.select(
+        "*", *[F.when(~F.col("is_late"), F.lag(t, n).over(in_order)).alias(lag_name(t, n))
+               for t in targets for n in LAG_OFFSETS],
+        (~F.col("is_late") & F.lead("ts", DEPTH).over(in_order).isNull()).alias("_is_last"))
+    return lagged.where("_new").drop("_seq", "_new", "_is_last"), lagged.where("_is_last").select(*kept)
 
 
 ARCHIVE_B = ("partition", "offset", "ts", "asset", "alarm_time", "loading_time", "tooling_time", "maintenance_time",
