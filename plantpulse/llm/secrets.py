@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 # Kinds in reporting order; the first three are reported wherever they occur.
-KINDS = ("assign", "access", "hex", "token", "endpoint")
+KINDS = ("assign", "access", "hex", "token", "endpoint", "identifier")
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-# Parts too common to report alone: long mixed tokens, and addresses of services.
-_TOKEN = re.compile(r"[A-Za-z0-9+/]{32,}={0,2}")
+# Parts too common to report alone: long mixed tokens, addresses of services, and names of
+# accounts, either after a keyword or in the capitals and digits of key numbers.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}")
 _ENDPOINT = re.compile(r"[a-z][a-z0-9+.]{1,15}://[^\s\"'<>]+")
+_ACCOUNT = re.compile(r"""(?<![a-z0-9])(?:user_?name|user_?id|login|account_?id|client_?id|key_?id|access_?key_?id)["']?\x20*[:=]"""
+                      r"""\x20*["']?[a-z0-9_.@+-]{3,}+(?!://)""", re.IGNORECASE | re.ASCII)
+_KEY_NUMBER = re.compile(r"(?<![A-Za-z0-9+/])(?=[0-9]*[A-Z])(?=[A-Z]*[0-9])[A-Z0-9]{16,}+(?![a-z+/])")
 
 # What each kind contributes to a credential.
-_ROLES = ("secret", "identifier", "secret", "secret", "endpoint")
+_ROLES = ("secret", "identifier", "secret", "secret", "endpoint", "identifier")
 
 _SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("start", IntegerType()),
                                StructField("end", IntegerType())]))
@@ -41,35 +45,54 @@ def _strong_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _weak_spans(text: str) -> list[tuple[int, int, int]]:
-    """Mixed tokens and service addresses, not yet known to belong to a credential."""
-    tokens = [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text)
-              if re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[0-9]", m[0])]
-    return tokens + ([(m.start(), 4, m.end()) for m in _ENDPOINT.finditer(text)] if "://" in text else [])
+    """Parts of credentials by their form, not yet known to belong to one."""
+    spans = [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text)
+             if re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[0-9]", m[0])]
+    if "://" in text:
+        spans += [(m.start(), 4, m.end()) for m in _ENDPOINT.finditer(text)]
+    if ":" in text or "=" in text:
+        spans += [(m.start(), 5, m.end()) for m in _ACCOUNT.finditer(text)]
+    return spans + [(m.start(), 5, m.end()) for m in _KEY_NUMBER.finditer(text)]
+
+
+def _overlapping(spans: list[tuple[int, int, int]], others: list[tuple[int, int, int]]) -> list[bool]:
+    """Whether each span shares a character with one of the others."""
+    others = sorted(others)
+    starts, reach = [s for s, _, _ in others], list(accumulate((e for _, _, e in others), max))
+    before = [bisect_left(starts, end) for _, _, end in spans]
+    return [n > 0 and reach[n - 1] > start for n, (start, _, _) in zip(before, spans)]
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     """All reported spans ``(start, kind, end)`` of a text, in order of start and kind.
 
     A scope is a paragraph: the text between blank lines. A weak span is reported
-    only if its scope also holds a strong span with another role, such as an
-    address next to a password, or a mixed token next to an access identifier.
-    Weak spans inside strong ones add nothing and are left out.
+    only if its scope also holds a span with another role, strong or weak, that it
+    does not overlap, such as an address next to a password or to a mixed token.
+    Weak spans inside strong ones add nothing and are left out. What an address
+    holds belongs to that address, so it makes no credential with another address.
     """
     if not text:
         return []
     strong = sorted(_strong_spans(text))
-    if not strong or not (weak := _weak_spans(text)):
+    weak = _weak_spans(text)
+    if not weak or len(strong) + len(weak) < 2:
         return strong
     borders = [m.end() for m in re.finditer(r"\n[ \t\r]*\n", text)]
-    roles: dict[int, set[str]] = {}
-    for start, kind, _ in strong:
-        roles.setdefault(bisect_right(borders, start), set()).add(_ROLES[kind])
-    starts, reach = [s for s, _, _ in strong], list(accumulate((e for _, _, e in strong), max))
+    in_address = [inside and kind != 4 for inside, (_, kind, _) in
+                  zip(_overlapping(weak, [span for span in weak if span[1] == 4]), weak)]
+    # Per scope and role, the first end and the last start: a span of that role lies
+    # beside another span exactly if one of the two does.
+    edges: dict[int, dict[str, tuple[int, int]]] = {}
+    for start, kind, end in strong + [span for span, inside in zip(weak, in_address) if not inside]:
+        roles = edges.setdefault(bisect_right(borders, start), {})
+        first, last = roles.get(_ROLES[kind], (end, start))
+        roles[_ROLES[kind]] = min(first, end), max(last, start)
     linked = []
-    for start, kind, end in weak:
-        before = bisect_left(starts, end)
-        overlaps = before > 0 and reach[before - 1] > start
-        if not overlaps and roles.get(bisect_right(borders, start), set()) - {_ROLES[kind]}:
+    for (start, kind, end), inside, covered in zip(weak, in_address, _overlapping(weak, strong)):
+        own = {_ROLES[kind], "endpoint"} if inside else {_ROLES[kind]}
+        if not covered and any(first <= start or last >= end for role, (first, last)
+                               in edges.get(bisect_right(borders, start), {}).items() if role not in own):
             linked.append((start, kind, end))
     return sorted(strong + linked)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
-from plantpulse.llm.secrets import secret_report, without_secrets
+from plantpulse.llm.secrets import KINDS, find_secrets, secret_report, without_secrets
 
 KEY = "AKIA" + "Q7" * 8
 MIXED = "aB3" * 12
@@ -46,6 +46,19 @@ def test_spans_and_digest(spark):
     assert rows[4].spans == rows[5].spans == "" and "token" not in rows[6].spans
 
 
+def test_weak_parts_complete_each_other():
+    """Without any strong span, parts of different roles in one paragraph make a credential."""
+    def kinds(text):
+        return [KINDS[kind] for _, kind, _ in find_secrets(text)]
+
+    address = "https://files.example.org/x"
+    assert kinds(f"key {MIXED} at {address}") == ["token", "endpoint"]
+    assert kinds(f"client_id: robot-7 then {MIXED}") == ["identifier", "token"]
+    assert kinds(f"ASIA{'Q7' * 8} with {MIXED}") == ["identifier", "token"]
+    assert kinds(f"{MIXED}\n\n{address}") == kinds(f"{MIXED} {MIXED}") == kinds(f"{address} {address}") == []
+    assert kinds(f"{address}/{MIXED}") == kinds(f"{address}/{MIXED} or {address}") == kinds(f"login: {address}") == []
+
+
 def test_masking(spark):
     docs = spark.createDataFrame([(t,) for t in ("a secret=123456 b", None, "", "plain")], "text string")
     assert [r[0] for r in docs.select(without_secrets("text")).collect()] == ["a [removed] b", None, "", "plain"]
