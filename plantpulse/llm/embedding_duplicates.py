@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import math
 
 import numpy as np
@@ -17,54 +18,65 @@ from plantpulse.session import stage_table
 MIN_COSINE = 0.95
 # The cells are fitted on about this many vectors per cell; all vectors are compared.
 FIT_PER_CELL = 64
-# A vector also visits the cells whose border is at most this far away. Two linked
-# vectors are at most 0.32 apart, mostly not across the border, so few links are missed.
-BORDER = 0.12
-BLOCK_ROWS = 2048
+# Vectors per cell on average, and in a block at most.
+CELL_ROWS = 4096
+BLOCK_ROWS = 8192
 
 
 def _fit_cells(vectors: DataFrame) -> np.ndarray:
-    """Unit centres of about half as many cells as the square root of the vector count."""
+    """Unit centres of the cells, at most half as many as the square root of the vector count."""
     count = vectors.count()
-    cells = max(1, math.isqrt(count) // 2)
+    cells = max(1, min(math.isqrt(count) // 2, count // CELL_ROWS))
     if cells == 1:
         return np.zeros((1, 1))
     share = min(1.0, FIT_PER_CELL * cells / count)
     picked = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
     model = KMeans(k=cells, maxIter=8, seed=17, initMode="random", distanceMeasure="cosine",
                    featuresCol="features").fit(picked.select(array_to_vector("vector").alias("features")))
-    return np.array(model.clusterCenters())
+    centres = np.array(model.clusterCenters())
+    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def _cell_visits(centres: np.ndarray):
-    """Per vector its own cell, and lower-numbered ones whose border is near.
-
-    Only the vector of the higher cell travels, so no pair meets twice.
-    """
-    if len(centres) > 1:
-        centres = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-        apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
-
-    def visits(batches):
+def _nearest_cells(centres: np.ndarray):
+    """Adds to each vector its cell and its angle to that cell's centre."""
+    def nearest(batches):
         for whole in batches:
             for at in range(0, len(whole), 2048):
                 frame = whole.iloc[at:at + 2048]
+                cell, angle = np.zeros(len(frame), dtype=int), np.full(len(frame), math.pi)
                 if len(centres) > 1:
                     x = np.vstack(frame["vector"].to_numpy())
-                    x = x / np.linalg.norm(x, axis=1, keepdims=True)
-                    score = x @ centres.T
-                    home = score.argmax(axis=1)
-                    near = (score[np.arange(len(x)), home][:, None] - score) / apart[home] <= BORDER
-                    near &= np.arange(len(centres)) < home[:, None]
-                    near[np.arange(len(x)), home] = True
-                else:
-                    home, near = np.zeros(len(frame), dtype=int), np.ones((len(frame), 1), dtype=bool)
-                row, cell = np.nonzero(near)
-                out = frame.iloc[row]
-                yield pd.DataFrame({"cell": cell, "at_home": cell == home[row], "id": out["id"].to_numpy(),
-                                    "copies": out["copies"].to_numpy(), "vector": out["vector"].to_numpy()})
-
-    return visits
+                    score = x / np.linalg.norm(x, axis=1, keepdims=True) @ centres.T
+                    cell, angle = score.argmax(axis=1), np.arccos(np.clip(score.max(axis=1), -1, 1))
+                yield frame.assign(cell=cell, angle=angle)
+
+    return nearest
+
+
+def _pack_blocks(centres: np.ndarray, blocks: np.ndarray, radius: np.ndarray):
+    """Turns a block into one row that names the blocks it must be compared with.
+
+    Angles obey the triangle inequality: two cells can share a link only if their
+    centres are no further apart than both radii and the angle of a link together.
+    """
+    starts = np.concatenate([[0], np.cumsum(blocks)])
+
+    def pack(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        cell, part = key
+        # A sum per row is the same from either cell, so two blocks always agree to meet.
+        apart = np.arccos(np.clip((centres * centres[cell]).sum(axis=1), -1, 1))
+        near = apart <= (radius + radius[cell]) + (math.acos(MIN_COSINE) + 1e-6)
+        near[cell] = True
+        others = np.flatnonzero(np.repeat(near, blocks))
+        exact = np.vstack(frame["vector"].to_numpy())
+        with np.errstate(over="ignore"):
+            short = exact.astype(np.float32)
+        matrix = io.BytesIO()
+        np.save(matrix, short if np.array_equal(short, exact) else exact)
+        return pd.DataFrame({"block": [starts[cell] + part], "others": [others], "ids": [frame["id"].to_numpy()],
+                             "copies": [frame["copies"].to_numpy()], "matrix": [matrix.getvalue()]})
+
+    return pack
 
 
 def _lowest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
@@ -81,28 +93,25 @@ def _lowest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndar
         label = new
 
 
-def _compare_block(frame: pd.DataFrame) -> pd.DataFrame:
+def _compare_blocks(frame: pd.DataFrame) -> pd.DataFrame:
     """Links within one block, or between the two blocks of a pair.
 
     Returns a row per linked vector: how many vectors it links with here, and the
-    smallest vector that it reaches. Pairs themselves never leave the block.
+    smallest vector that it reaches. Pairs themselves never leave the task.
     """
-    frame = frame.sort_values("id", ignore_index=True)
-    x = np.vstack(frame["vector"].to_numpy())
-    x = x / np.linalg.norm(x, axis=1, keepdims=True)
-    home, ids, copies = (frame[c].to_numpy() for c in ("at_home", "id", "copies"))
-    block = frame["block"].to_numpy()
-    first, second = frame["first"].iloc[0], frame["second"].iloc[0]
-    rows, columns = np.flatnonzero(block == first), np.flatnonzero(block == second)
+    sides = [np.load(io.BytesIO(matrix)).astype(float) for matrix in frame["matrix"]]
+    x, y = (side / np.linalg.norm(side, axis=1, keepdims=True) for side in (sides[0], sides[-1]))
+    ids, copies = np.concatenate(frame["ids"].to_list()), np.concatenate(frame["copies"].to_list())
     left, right = [], []
-    for at in range(0, len(rows), 512):
-        part = rows[at:at + 512]
-        i, j = np.nonzero(x[part] @ x[columns].T >= MIN_COSINE)
-        i, j = part[i], columns[j]
-        fits = (home[i] | home[j]) & ((i < j) if first == second else True)
-        left.append(i[fits])
-        right.append(j[fits])
-    i, j = np.concatenate(left or [[]]).astype(int), np.concatenate(right or [[]]).astype(int)
+    for at in range(0, len(x), 512):
+        i, j = np.nonzero(x[at:at + 512] @ y.T >= MIN_COSINE)
+        i, j = i + at, j + len(ids) - len(y)
+        left.append(i[i < j])
+        right.append(j[i < j])
+    order = np.argsort(ids, kind="stable")
+    rank = np.argsort(order)
+    i, j = rank[np.concatenate(left)], rank[np.concatenate(right)]
+    ids, copies = ids[order], copies[order]
     links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
     linked = links > 0
     return pd.DataFrame({"id": ids[linked], "links": links[linked].astype(np.int64),
@@ -117,9 +126,9 @@ def embedding_groups(embeddings: DataFrame, id_col: str = "vec_id", vector_col:
     smallest id reachable over links and ``kept`` marks the row with that id.
 
     Equal vectors become one entry with a count. Spherical k-means deals the
-    entries to cells; within a cell, blocks of bounded size are multiplied. A
-    large cell becomes many block pairs, each a task of its own, and only link
-    counts and one link per vector leave a block.
+    entries to cells, and cells are cut into blocks of bounded size. Each pair of
+    blocks is multiplied once, unless their cells are too far apart for any link,
+    so no link is missed. Only link counts and one link per vector leave a pair.
 
     Vectors that are null or zero, or that hold null, NaN or infinite components,
     link with nothing; so do those whose length is not the table's most common
@@ -139,18 +148,20 @@ def embedding_groups(embeddings: DataFrame, id_col: str = "vec_id", vector_col:
     entries = stage_table(rows.where("fits").groupBy("key_a", "key_b").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
 
-    visits = entries.select("id", "copies", "vector").mapInPandas(
-        _cell_visits(_fit_cells(entries)), "cell long, at_home boolean, id long, copies long, vector array<double>")
-    visits = stage_table(visits, "cells")
-    blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    # Every block meets itself and each later block of its cell.
-    dealt = (visits.join(blocks, "cell")
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
-             .drop("blocks", "other"))
-    found = stage_table(dealt.groupBy("cell", "first", "second").applyInPandas(
-        _compare_block, "id long, links long, lowest long"), "links")
+    centres = _fit_cells(entries)
+    dealt = stage_table(entries.select("id", "copies", "vector").mapInPandas(
+        _nearest_cells(centres), "id long, copies long, vector array<double>, cell int, angle double"), "cells")
+    blocks, radius = np.zeros(len(centres), dtype=int), np.zeros(len(centres))
+    for row in dealt.groupBy("cell").agg(F.count("*").alias("rows"), F.max("angle").alias("radius")).collect():
+        blocks[row["cell"]], radius[row["cell"]] = -(-row["rows"] // BLOCK_ROWS), row["radius"]
+    parts = F.element_at(F.lit(blocks.tolist()), F.col("cell") + 1)
+    packed = dealt.groupBy("cell", F.pmod(F.xxhash64("id"), parts).alias("part")).applyInPandas(
+        _pack_blocks(centres, blocks, radius),
+        "block long, others array<long>, ids array<long>, copies array<long>, matrix binary")
+    pairs = (packed.withColumn("other", F.explode("others")).drop("others")
+             .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")))
+    found = stage_table(pairs.groupBy("first", "second").applyInPandas(
+        _compare_blocks, "id long, links long, lowest long"), "links")
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("lowest").alias("b")))

@@ -39,18 +39,26 @@ def _vectors():
     return [(int(i) * 2 + 5, rows[j]) for i, j in enumerate(order)]
 
 
-def test_groups_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 20)
-    rows = _vectors()
+def _assert_exact(spark, rows, usual):
     table = spark.createDataFrame([(i, v, 1, 2) for i, v in rows],
                                   "vec_id long, embedding array<double>, label int, block int")
-    got = {r.vec_id: r for r in embedding_groups(table).collect()}
-    want = brute_force(rows, 16)
-    missed = sum(want[i][0] - got[i].n_links for i in want)
-    assert len(got) == len(rows) and all(got[i].n_links <= want[i][0] for i in want)
-    assert missed <= 0.01 * sum(n for n, _ in want.values())
-    assert sum(got[i].component_id != want[i][1] for i in want) <= 2
-    assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
+    got = [(r.vec_id, (r.n_links, r.component_id), r.kept) for r in embedding_groups(table).collect()]
+    want = brute_force(rows, usual)
+    assert len(got) == len(rows) and {i: found for i, found, _ in got} == want
+    assert all(kept == (i == component) for i, (_, component), kept in got)
+
+
+def test_groups_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "CELL_ROWS", 40)
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 20)
+    _assert_exact(spark, _vectors(), 16)
+
+
+def test_links_across_cells(spark, monkeypatch):
+    """Vectors spread along a few directions link across every border between cells."""
+    monkeypatch.setattr(embedding_duplicates, "CELL_ROWS", 40)
+    angles = np.random.default_rng(8).permutation(np.arange(0, 6.2, 0.012))
+    _assert_exact(spark, [(i, [float(np.cos(a)), float(np.sin(a)), 0.1]) for i, a in enumerate(angles)], 3)
 
 
 def test_empty_table(spark):
