@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+import zlib
+from collections.abc import Collection, Iterator
+from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,8 +16,11 @@ from pyspark.sql import functions as F
 from plantpulse.llm.url_filter import url_host
 from plantpulse.session import stage_table
 
-# A template class must hold on this many pages of its host.
+# A template class must hold on this many pages of its host, and on this share of them.
 MIN_PAGES = 2
+MIN_SHARE = 0.1
+# Slots count as main text from this share of the text that the largest slot has on a page.
+MAIN_SHARE = 0.25
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|iframe|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -38,13 +43,25 @@ _END_OF_P = frozenset("address article aside blockquote div dl fieldset footer f
                       "nav ol p pre section table ul".split())
 
 
+@lru_cache(maxsize=10000)
+def _token(above: str, name: str) -> str:
+    """Short name of a container by its tag and attributes and by the containers around it."""
+    return blake2b(f"{above} {name}".encode("utf-8", "replace"), digest_size=9).hexdigest()
+
+
 class _Element:
-    __slots__ = ("tag", "token", "outside")
+    """An open element. ``holder`` is the nearest container, itself included, and ``above`` the next one."""
+
+    __slots__ = ("tag", "token", "outside", "linked", "holder", "above")
 
     def __init__(self, tag: str, attributes: str, parent: "_Element | None"):
         named = [next(filter(None, m.groups()[1:]), "") for m in _NAME.finditer(attributes)] if attributes else []
         self.tag = tag
-        self.token = " ".join([tag, *sorted(named)])
+        self.above = parent.holder if parent else None
+        self.holder = self if tag in _CONTAINERS else self.above
+        self.token = _token(self.above.token if self.above else "", " ".join([tag, *sorted(named)])) \
+            if self.holder is self else ""
+        self.linked = tag == "a" or bool(parent and parent.linked)
         words = {w for value in named for w in re.split(r"[^a-z]+", value.lower())}
         self.outside = bool(parent and parent.outside) or tag in _OUTSIDE or (
             tag not in ("html", "body", "article", "main") and not words.isdisjoint(_OUTSIDE_WORDS))
@@ -84,73 +101,123 @@ def _walk(page: str) -> Iterator[tuple[str, list[_Element], str]]:
 
 
 def _count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per host and element token: its occurrence vector as a checksum, and the text it holds.
+    """Per host and container token: its occurrence vector as a checksum, and the text it holds.
 
     A token that occurs n times on a page adds n times the page's random number, so
     tokens with equal vectors have equal sums, and sums of parts of a host add up.
+    The lowest and highest checksum of its text tell whether all pages have the same.
     """
     for frame in batches:
-        totals: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+        totals: dict[tuple[str, str], list] = {}
         for host, number, page in zip(frame["host"], frame["number"], frame["html"]):
-            seen: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+            seen: dict[str, list] = {}
             for kind, stack, text in _walk(page or ""):
-                if kind == "open" and stack[-1].tag in _CONTAINERS:
-                    seen[stack[-1].token][0] += 1
-                elif kind == "text":
-                    holder = next((e for e in reversed(stack) if e.tag in _CONTAINERS), None)
-                    if holder is not None and not holder.outside and not any(e.tag == "a" for e in stack):
-                        seen[holder.token][1] += len(text.strip())
-            for token, (times, chars) in seen.items():
-                entry = totals[host, token]
-                for i, value in enumerate((1, times, times * number, chars)):
-                    entry[i] += value
-        keys = list(totals)
-        yield pd.DataFrame([[h, t, *totals[h, t]] for h, t in keys],
-                           columns=["host", "token", "pages", "times", "vector", "chars"])
+                if kind == "open" and stack[-1].holder is stack[-1]:
+                    above = stack[-1].above
+                    seen.setdefault(stack[-1].token, [above.token if above else "", stack[-1].tag, 0, 0, 0])[2] += 1
+                elif kind == "text" and stack and not stack[-1].outside and not stack[-1].linked and (text := text.strip()):
+                    raw, holder = text.encode("utf-8", "replace"), stack[-1].holder
+                    while holder is not None:
+                        entry = seen[holder.token]
+                        entry[3] += len(text)
+                        entry[4] = zlib.crc32(raw, entry[4])
+                        holder = holder.above
+            for token, (above, tag, times, chars, text_sum) in seen.items():
+                old = totals.get((host, token), [above, tag, 0, 0, 0, 0, text_sum, text_sum, number, number])
+                totals[host, token] = [above, tag, old[2] + 1, old[3] + times, old[4] + times * number, old[5] + chars,
+                                       min(old[6], text_sum), max(old[7], text_sum), min(old[8], number), max(old[9], number)]
+        yield pd.DataFrame([[*key, *entry] for key, entry in totals.items()],
+                           columns=["host", "token", "above", "tag", "pages", "times", "vector", "chars",
+                                    "low_text", "high_text", "low_page", "high_page"])
+
+
+def _choose_slots(template: pd.DataFrame) -> pd.DataFrame:
+    """The main slots of one host's template, and the containers in them that only repeat themselves."""
+    tokens = {row.token: row for row in template.itertuples()}
+    own = {token: row.chars for token, row in tokens.items()}
+    for row in tokens.values():
+        if row.above in own:
+            own[row.above] -= row.chars
+    fixed = {token for token, row in tokens.items() if row.chars and row.low_text == row.high_text}
+    per_page = {token: own[token] / row.pages for token, row in tokens.items() if own[token] > 0 and token not in fixed}
+    if not per_page:
+        return pd.DataFrame({"host": [], "main": [], "fixed": []})
+    largest = per_page[max(per_page, key=lambda token: (own[token], token))]
+    # A class of tokens that occur together is one layout or one repeated record; it has main
+    # text if its largest slot does, and then so have its other slots of comparable size.
+    classes: dict[tuple[int, int, int], list[str]] = {}
+    for token in per_page:
+        row = tokens[token]
+        classes.setdefault((row.vector, row.times, row.pages), []).append(token)
+    main = set()
+    for members in classes.values():
+        most = max(per_page[token] for token in members)
+        if most >= MAIN_SHARE * largest:
+            main |= {token for token in members if per_page[token] >= MAIN_SHARE * most}
+    # Titles and other short parts belong to the article around a main slot.
+    for token in list(main):
+        while token in tokens and tokens[token].tag not in ("article", "main"):
+            token = tokens[token].above
+        if token in tokens:
+            main.add(token)
+    return pd.DataFrame({"host": [template["host"].iloc[0]], "main": [sorted(main)], "fixed": [sorted(fixed)]})
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Deduce per host which container holds the main text.
-
-    ``pages`` has ``host, number, html``, with a random ``number`` per page. Tokens
-    of one host with equal occurrence vectors form a class; the class that occurs
-    once on every page is the template, and its tokens nest as the pages do. Among
-    the slots between them, the one with most text outside links and page furniture
-    is the main one. Returns ``host, slot``. Hosts with a single page have no template.
+    """Deduce per host which containers hold the main text.
+
+    ``pages`` has ``host, number, html``, with a random ``number`` per page. A token
+    is a container at its place among others. Tokens of one host with equal occurrence
+    vectors form a class; the classes on enough pages are the template. They nest as the
+    pages do, so a token's slot is the text it holds outside the template's inner tokens.
+    Main slots have the most text outside links and page furniture, and it differs between
+    pages. Returns ``host, main, fixed``: tokens of main slots, and tokens whose text is the
+    same on all pages. Hosts with a single page have no template.
     """
-    counted = (pages.mapInPandas(_count_tokens, "host string, token string, pages long, times long, vector long, chars long")
-               .groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in ("pages", "times", "vector", "chars")]))
-    classes = (counted.groupBy("host", "vector", "times", "pages")
-               .agg(F.max(F.struct("chars", "token")).alias("largest"), F.count("*").alias("tokens")))
-    valid = classes.where(f"times = pages AND pages >= {MIN_PAGES}")
-    return (valid.groupBy("host").agg(F.max(F.struct("pages", "largest.chars", "largest.token")).alias("best"))
-            .where("best.chars > 0").select("host", F.col("best.token").alias("slot")))
-
-
-def extract_text(page: str | None, slot: str | None = None) -> str:
+    counted = (pages.mapInPandas(_count_tokens, "host string, token string, above string, tag string, pages long, "
+                                 "times long, vector long, chars long, low_text long, high_text long, low_page long, "
+                                 "high_page long")
+               .groupBy("host", "token").agg(
+                   *[F.min(c).alias(c) for c in ("above", "tag", "low_text", "low_page")],
+                   *[F.max(c).alias(c) for c in ("high_text", "high_page")],
+                   *[F.sum(c).alias(c) for c in ("pages", "times", "vector", "chars")])
+               .where(f"pages >= {MIN_PAGES} AND low_page < high_page"))
+    counted = stage_table(counted, "tokens")
+    most = counted.groupBy("host").agg(F.max("pages").alias("most"))
+    # A token's outer ones are on at least as many pages, so the template has no gaps. The
+    # share bounds its size by the containers of a few pages.
+    template = counted.join(most, "host").where(f"pages >= {MIN_SHARE} * most").drop("most")
+    return template.groupBy("host").applyInPandas(_choose_slots, "host string, main array<string>, fixed array<string>")
+
+
+def extract_text(page: str | None, main: Collection[str] = (), fixed: Collection[str] = ()) -> str:
     """Main text of a page, one line per block.
 
-    Text counts inside the host's main slot, or else inside an article or main
-    element, or else anywhere in the page, but never in menus, headers, footers,
-    sidebars, notices, adverts, forms or comments.
+    Text counts inside the main slots of the host's template, without inner containers
+    that are the same on all pages. A page without text there has it inside an article
+    or main element, or else anywhere. Menus, headers, footers, sidebars, notices,
+    adverts, forms and comments never count.
     """
+    def in_slot(holder: _Element | None) -> bool:
+        while holder is not None and holder.token not in main and holder.token not in fixed:
+            holder = holder.above
+        return holder is not None and holder.token not in fixed
+
     blocks: list[tuple[bool, bool, list[str]]] = [(False, False, [])]
     for kind, stack, text in _walk(page or ""):
         if kind == "break":
             if blocks[-1][2]:
                 blocks.append((False, False, []))
         elif kind == "text" and not (stack and stack[-1].outside):
-            in_slot = any(e.token == slot for e in stack)
-            in_article = any(e.tag in ("article", "main") for e in stack)
             if not blocks[-1][2]:
-                blocks[-1] = (in_slot, in_article, blocks[-1][2])
+                in_article = any(e.tag in ("article", "main") for e in stack)
+                blocks[-1] = (bool(stack) and in_slot(stack[-1].holder), in_article, blocks[-1][2])
             blocks[-1][2].append(text)
     lines = [(s, a, " ".join(html.unescape("".join(parts)).split())) for s, a, parts in blocks]
     lines = [line for line in lines if line[2]]
-    for level in (1, 0):
-        # An article is the surest sign; the deduced slot serves pages without one.
-        if any(line[level] for line in lines):
-            return "\n".join(line[2] for line in lines if line[level])
+    for sign in (0, 1):
+        if any(line[sign] for line in lines):
+            return "\n".join(line[2] for line in lines if line[sign])
     return "\n".join(line[2] for line in lines)
 
 
@@ -166,8 +233,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
     slots = stage_table(host_templates(numbered), "templates")
 
     @F.pandas_udf("string")
-    def extract(page: pd.Series, slot: pd.Series) -> pd.Series:
-        return pd.Series([extract_text(p, s) for p, s in zip(page, slot)], dtype=object)
+    def extract(page: pd.Series, main: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series([extract_text(p, () if m is None else set(m), () if f is None else set(f))
+                          for p, m, f in zip(page, main, fixed)], dtype=object)
 
-    return (named.join(slots, "host", "left").select("page_id", "url", extract("html", "slot").alias("text"))
+    return (named.join(slots, "host", "left").select("page_id", "url", extract("html", "main", "fixed").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

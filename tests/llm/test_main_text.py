@@ -38,6 +38,16 @@ def test_template_finds_the_main_slot(spark):
     assert all(r.text == f"Story {r.page_id} " + ("word " * 30).strip() for r in got)
 
 
+def test_template_decides_before_tags(spark):
+    """Teasers in article elements lose to the two long slots of the template; repeated text in a slot is left out."""
+    body = ('<article>Teaser {0}</article><div class="x1"><p>Story {0} {1}</p><div class="x3">Read on in our shop</div></div>'
+            '<section class="x2"><div class="y"><p>Part {0} {1}</p></div></section>')
+    words = ("word " * 30).strip()
+    pages = [(i, f"http://d.example/{i}", _page(body.format(i, words), "div class='w'")) for i in range(5)]
+    got = page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i} {words}\nPart {i} {words}" for i in range(5)}
+
+
 def test_empty_table_and_broken_markup(spark):
     assert page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert extract_text("<article><p>a</div></b><p>b<!-- open <p>c") == "a\nb"
