@@ -33,7 +33,7 @@ def merkle_tree(text: Column) -> Column:
         F.regexp_extract_all(F.substring(text, 1, OPENING_CHARS), F.lit(rf"(?s).{{1,{OPENING_LEAF_CHARS}}}"), F.lit(0)),
         F.regexp_extract_all(text, F.lit(rf"[^\n]{{1,{LEAF_CHARS}}}"), F.lit(0)))
     return F.struct(F.md5(F.array_join(paragraphs, "")).alias("root"), sections.alias("sections"),
-                    F.transform(leaves, lambda x: _digits(x, 4)).alias("leaves"))
+                    F.transform(leaves, lambda x: _digits(x, 8)).alias("leaves"))
 
 
 def fingerprint_text(tree: Column) -> Column:

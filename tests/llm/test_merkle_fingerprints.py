@@ -6,7 +6,7 @@ import hashlib
 import random
 
 from plantpulse.llm import merkle_fingerprints
-from plantpulse.llm.merkle_fingerprints import changed_sections, edited_fingerprints, merkle_tree
+from plantpulse.llm.merkle_fingerprints import changed_sections, edited_fingerprints, likeness, merkle_tree
 
 
 def test_neighbours_and_edits(spark, monkeypatch):
@@ -40,6 +40,13 @@ def test_edit_is_located(spark):
     assert pair.select(changed_sections(merkle_tree(pair.a), merkle_tree(pair.b))).first()[0] == [2]
 
 
+def test_long_unrelated_texts_are_not_alike(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefghijklmnop ", k=128_000)) for _ in range(2)]
+    pair = spark.createDataFrame([texts], "a string, b string")
+    assert pair.select(likeness(merkle_tree(pair.a), merkle_tree(pair.b))).first()[0] < 0.01
+
+
 def test_empty_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert edited_fingerprints(spark.createDataFrame([], schema)).count() == 0
