@@ -11,7 +11,7 @@ from plantpulse.session import stage_table
 # (verdict, host, path); a rule fits its host and all subdomains below its path.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"),
          ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
-MIN_SUPPORT, MIN_CONFIDENCE, MAX_TOKENS = 0.01, 0.8, 3
+MIN_SUPPORT, MIN_CONFIDENCE = 0.01, 0.8
 OTHERWISE = "allow"
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -40,7 +40,8 @@ def _fixed_rule(host: Column, path: Column) -> Column:
 def url_tokens(host: Column, path: Column) -> Column:
     """Distinct parts of a url: host labels, their last two together, and path segments."""
     labels = F.split(host, r"\.")
-    named = F.concat(F.transform(labels, lambda x: F.concat(F.lit("host:"), x)),
+    domain = F.when(F.size(labels) > 1, F.concat(F.lit("domain:"), F.array_join(F.slice(labels, -2, 2), ".")))
+    named = F.concat(F.transform(labels, lambda x: F.concat(F.lit("host:"), x)), F.array_compact(F.array(domain)),
                      F.transform(F.split(path, "/"), lambda x: F.concat(F.lit("path:"), x)))
     return F.array_distinct(F.filter(named, lambda x: ~x.endswith(":")))
 
@@ -49,15 +50,14 @@ def mine_url_rules(judged: DataFrame) -> DataFrame:
     """Association rules from token combinations to a verdict.
 
     ``judged`` has ``tokens`` and ``verdict``. Returns ``tokens, verdict,
-    confidence, support, anchor`` for combinations of at most three tokens that pass
-    the support and confidence limits; ``anchor`` is the token that is rarest in the
+    confidence, support, anchor`` for all combinations that pass the support and
+    confidence limits; ``anchor`` is the token that is rarest in the
     mined table, by which the rule is found. An empty table gives no rules.
     """
     verdict = F.concat(F.lit("verdict:"), "verdict")
     baskets = judged.select(F.concat("tokens", F.array(verdict)).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets)
     rules = (model.associationRules.where(F.col("consequent")[0].startswith("verdict:"))
-             .where(F.size("antecedent") <= MAX_TOKENS)
              .select(F.col("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], 9, 99).alias("verdict"),
                      "confidence", "support"))
     common = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
-from plantpulse.llm.url_filter import filter_urls
+from pyspark.sql import functions as F
+
+from plantpulse.llm.url_filter import filter_urls, mine_url_rules, url_tokens
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -36,5 +39,15 @@ def test_rules_and_mined_verdicts(spark):
     assert [rows[len(urls) - 2].verdict, rows[len(urls) - 1].verdict, rows[0].verdict] == ["block", "allow", "allow"]
 
 
+def test_long_combinations_and_domains(spark):
+    """Only all four tokens together are blocked, so no shorter combination is a rule for that."""
+    baskets = [(list("abcd"), "block")] * 40 + [(list(c), "allow") for c in combinations("abcd", 3)] * 40
+    rules = mine_url_rules(spark.createDataFrame(baskets, "tokens array<string>, verdict string")).collect()
+    assert [sorted(r.tokens) for r in rules if r.verdict == "block"] == [list("abcd")]
+    tokens = spark.range(1).select(url_tokens(F.lit("m.example.net"), F.lit("/en/1")), url_tokens(F.lit("net"), F.lit("/")))
+    assert [set(t) for t in tokens.first()] == [
+        {"host:m", "host:example", "host:net", "domain:example.net", "path:en", "path:1"}, {"host:net"}]
+
+
 def test_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
