@@ -117,16 +117,16 @@ class _Stock:
         for length in self.left:
             self._pairs |= self._singles << length
 
-    def fill(self, gap: int, pieces: int) -> tuple[int, ...] | None:
-        """Lengths of that many left-over pieces whose sum is exactly the gap."""
+    def fill(self, gap: int, pieces: int, held: tuple[int, ...]) -> tuple[int, ...] | None:
+        """Lengths of that many left-over pieces, besides those held, whose sum is exactly the gap."""
         if pieces == 1:
-            return (gap,) if gap in self.left else None
+            return (gap,) if self.left.get(gap, 0) > held.count(gap) else None
         if pieces == 2 and not self._pairs >> gap & 1:
             return None
-        for length in self.left:
-            if length * pieces <= gap and (pieces == 2 or self._pairs >> (gap - length) & 1):
-                rest = self.fill(gap - length, pieces - 1)
-                if rest and self.times((length, *rest)):
+        for length, n in self.left.items():
+            if length * pieces <= gap and n > held.count(length) and (
+                    pieces == 2 or self._pairs >> (gap - length) & 1):
+                if rest := self.fill(gap - length, pieces - 1, (*held, length)):
                     return (length, *rest)
         return None
 
@@ -154,10 +154,8 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
     stock = _Stock({length: n for length, n in counts.items() if length < capacity})
     for others in (1, 2, 3):
         for length in sorted(stock.left, reverse=True):
-            while length in stock.left and (rest := stock.fill(capacity - length, others)):
+            while length in stock.left and (rest := stock.fill(capacity - length, others, (length,))):
                 times = stock.times((length, *rest))
-                if not times:
-                    break
                 plan.append(((length, *rest), times))
                 stock.take((length, *rest), times)
     open_by_gap: dict[int, list[tuple[tuple[int, ...], int]]] = {}

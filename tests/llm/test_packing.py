@@ -52,6 +52,12 @@ def test_plan_is_near_the_lower_bound_for_texts():
     assert sum(times for _, times in plan) <= least_sequences(counts, 1024) * 1.005 + 1
 
 
+def test_gap_is_filled_from_what_is_left():
+    """The first combination found for a gap needs a piece that the sequence itself already holds."""
+    plan = plan_sequences({27: 2, 6: 1, 4: 2, 12: 2, 39: 2, 20: 1, 16: 2, 35: 2}, 44)
+    assert sum(times for _, times in plan) == 7
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_round_trip(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
@@ -84,6 +90,12 @@ def test_round_trip(spark):
     assert len(sequences) <= total / 1024 * 1.02 + 1
 
 
+def test_gap_is_filled_from_what_is_left():
+    """The first combination found for a gap needs a piece that the sequence itself already holds."""
+    plan = plan_sequences({27: 2, 6: 1, 4: 2, 12: 2, 39: 2, 20: 1, 16: 2, 35: 2}, 44)
+    assert sum(times for _, times in plan) == 7
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
