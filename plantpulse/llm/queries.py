@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.llm.embedding_duplicates import embedding_groups
+from plantpulse.llm.importance_sampling import draw_for_target
+from plantpulse.llm.language_profiles import LanguageModel, identify_languages, language_profiles
 from plantpulse.llm.main_text import page_texts
 from plantpulse.llm.merkle_fingerprints import edited_fingerprints
 from plantpulse.llm.mixing import mix_report
@@ -28,7 +30,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def held_out(doc_id: Column) -> Column:
-    """The quarter of the documents whose labels are kept for evaluation."""
+    """The quarter of the documents whose labels and languages are kept for evaluation."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
@@ -87,3 +89,16 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merkle fingerprint of every document and of an edited version of it."""
     return edited_fingerprints(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the languages of those that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    model = LanguageModel(language_profiles(docs.where(~held_out(F.col("doc_id")))))
+    return identify_languages(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its likeness to the benchmark texts and its place in the quarter drawn by it."""
+    return draw_for_target(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
