@@ -21,6 +21,13 @@ FIT_PER_CELL = 64
 # Vectors per cell on average, and in a block at most.
 CELL_ROWS = 4096
 BLOCK_ROWS = 8192
+LINKS = "id long, links long, lowest long"
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Rows of length 1. Each is first scaled by a power of two, so that no square overflows or vanishes."""
+    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _fit_cells(vectors: DataFrame) -> np.ndarray:
@@ -31,8 +38,10 @@ def _fit_cells(vectors: DataFrame) -> np.ndarray:
         return np.zeros((1, 1))
     share = min(1.0, FIT_PER_CELL * cells / count)
     picked = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
+    largest = F.array_max(F.transform("vector", F.abs))
+    features = array_to_vector(F.transform("vector", lambda x: x / largest)).alias("features")
     model = KMeans(k=cells, maxIter=8, seed=17, initMode="random", distanceMeasure="cosine",
-                   featuresCol="features").fit(picked.select(array_to_vector("vector").alias("features")))
+                   featuresCol="features").fit(picked.select(features))
     centres = np.array(model.clusterCenters())
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
@@ -45,8 +54,7 @@ def _nearest_cells(centres: np.ndarray):
                 frame = whole.iloc[at:at + 2048]
                 cell, angle = np.zeros(len(frame), dtype=int), np.full(len(frame), math.pi)
                 if len(centres) > 1:
-                    x = np.vstack(frame["vector"].to_numpy())
-                    score = x / np.linalg.norm(x, axis=1, keepdims=True) @ centres.T
+                    score = _unit(np.vstack(frame["vector"].to_numpy())) @ centres.T
                     cell, angle = score.argmax(axis=1), np.arccos(np.clip(score.max(axis=1), -1, 1))
                 yield frame.assign(cell=cell, angle=angle)
 
@@ -100,7 +108,7 @@ def _compare_blocks(frame: pd.DataFrame) -> pd.DataFrame:
     smallest vector that it reaches. Pairs themselves never leave the task.
     """
     sides = [np.load(io.BytesIO(matrix)).astype(float) for matrix in frame["matrix"]]
-    x, y = (side / np.linalg.norm(side, axis=1, keepdims=True) for side in (sides[0], sides[-1]))
+    x, y = _unit(sides[0]), _unit(sides[-1])
     ids, copies = np.concatenate(frame["ids"].to_list()), np.concatenate(frame["copies"].to_list())
     left, right = [], []
     for at in range(0, len(x), 512):
@@ -118,6 +126,23 @@ def _compare_blocks(frame: pd.DataFrame) -> pd.DataFrame:
                          "lowest": ids[_lowest_reachable(i, j, len(ids))][linked]})
 
 
+def _linked_vectors(entries: DataFrame) -> DataFrame:
+    """Links among vectors of one length: per block pair and linked vector, its links and the lowest id reached."""
+    centres = _fit_cells(entries)
+    dealt = stage_table(entries.select("id", "copies", "vector").mapInPandas(
+        _nearest_cells(centres), "id long, copies long, vector array<double>, cell int, angle double"), "cells")
+    blocks, radius = np.zeros(len(centres), dtype=int), np.zeros(len(centres))
+    for row in dealt.groupBy("cell").agg(F.count("*").alias("rows"), F.max("angle").alias("radius")).collect():
+        blocks[row["cell"]], radius[row["cell"]] = -(-row["rows"] // BLOCK_ROWS), row["radius"]
+    parts = F.element_at(F.lit(blocks.tolist()), F.col("cell") + 1)
+    packed = dealt.groupBy("cell", F.pmod(F.xxhash64("id"), parts).alias("part")).applyInPandas(
+        _pack_blocks(centres, blocks, radius),
+        "block long, others array<long>, ids array<long>, copies array<long>, matrix binary")
+    pairs = (packed.withColumn("other", F.explode("others")).drop("others")
+             .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")))
+    return stage_table(pairs.groupBy("first", "second").applyInPandas(_compare_blocks, LINKS), "links")
+
+
 def embedding_groups(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Link vectors with a cosine of 0.95 or more and keep one per group.
 
@@ -131,8 +156,8 @@ def embedding_groups(embeddings: DataFrame, id_col: str = "vec_id", vector_col:
     so no link is missed. Only link counts and one link per vector leave a pair.
 
     Vectors that are null or zero, or that hold null, NaN or infinite components,
-    link with nothing; so do those whose length is not the table's most common
-    one. Rows without an id link with nothing and are kept. Rows that repeat an id
+    link with nothing. Vectors of different lengths don't link; each length is compared
+    as a table of its own. Rows without an id link with nothing and are kept. Rows that repeat an id
     with one vector count as copies. Other columns are ignored.
     """
     raw = embeddings.select(F.col(id_col).cast("long").alias("id"),
@@ -140,28 +165,14 @@ def embedding_groups(embeddings: DataFrame, id_col: str = "vec_id", vector_col:
     sound = F.expr("vector IS NOT NULL AND id IS NOT NULL AND forall(vector, x -> x IS NOT NULL "
                    "AND NOT isnan(x) AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
     raw = raw.withColumn("key_a", F.xxhash64("vector")).withColumn("key_b", F.xxhash64(F.lit(1), "vector"))
-    usual = (raw.where(sound).groupBy(F.size("vector").alias("length")).count()
-             .orderBy(F.desc("count"), "length").first())
-    length = usual["length"] if usual else 0
-    fits = F.coalesce(sound & (F.size("vector") == length), F.lit(False))
-    rows = raw.withColumn("fits", fits)
+    rows = raw.withColumn("fits", F.coalesce(sound, F.lit(False)))
     entries = stage_table(rows.where("fits").groupBy("key_a", "key_b").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
 
-    centres = _fit_cells(entries)
-    dealt = stage_table(entries.select("id", "copies", "vector").mapInPandas(
-        _nearest_cells(centres), "id long, copies long, vector array<double>, cell int, angle double"), "cells")
-    blocks, radius = np.zeros(len(centres), dtype=int), np.zeros(len(centres))
-    for row in dealt.groupBy("cell").agg(F.count("*").alias("rows"), F.max("angle").alias("radius")).collect():
-        blocks[row["cell"]], radius[row["cell"]] = -(-row["rows"] // BLOCK_ROWS), row["radius"]
-    parts = F.element_at(F.lit(blocks.tolist()), F.col("cell") + 1)
-    packed = dealt.groupBy("cell", F.pmod(F.xxhash64("id"), parts).alias("part")).applyInPandas(
-        _pack_blocks(centres, blocks, radius),
-        "block long, others array<long>, ids array<long>, copies array<long>, matrix binary")
-    pairs = (packed.withColumn("other", F.explode("others")).drop("others")
-             .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")))
-    found = stage_table(pairs.groupBy("first", "second").applyInPandas(
-        _compare_blocks, "id long, links long, lowest long"), "links")
+    lengths = sorted(row[0] for row in entries.select(F.size("vector")).distinct().collect())
+    found = entries.sparkSession.createDataFrame([], LINKS)
+    for length in lengths:
+        found = found.union(_linked_vectors(entries.where(F.size("vector") == length)))
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("lowest").alias("b")))

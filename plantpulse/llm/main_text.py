@@ -33,9 +33,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("html body article main section div nav header footer aside form table td ul ol dl".split())
-# Containers that never hold main text, by element or by words in their id, class or role.
+# Containers that never hold main text, by element or by a name in their id, class or role.
 _OUTSIDE = frozenset("head nav header footer aside form button select dialog menu title".split())
-_OUTSIDE_WORDS = frozenset(
+_OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted "
     "related reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
@@ -50,9 +50,14 @@ def _token(above: str, name: str) -> str:
 
 
 class _Element:
-    """An open element. ``holder`` is the nearest container, itself included, and ``above`` the next one."""
+    """An open element. ``holder`` is the nearest container, itself included, and ``above`` the next one.
 
-    __slots__ = ("tag", "token", "outside", "linked", "holder", "above")
+    Its text is ``outside`` the main text if it or an outer container is page furniture. It is
+    ``doubtful`` if a container's name only has a part that sounds so, as in ``cookie-notice``
+    but also in ``social-history``; that counts against it outside the main slots alone.
+    """
+
+    __slots__ = ("tag", "token", "outside", "doubtful", "linked", "holder", "above")
 
     def __init__(self, tag: str, attributes: str, parent: "_Element | None"):
         named = [next(filter(None, m.groups()[1:]), "") for m in _NAME.finditer(attributes)] if attributes else []
@@ -62,9 +67,12 @@ class _Element:
         self.token = _token(self.above.token if self.above else "", " ".join([tag, *sorted(named)])) \
             if self.holder is self else ""
         self.linked = tag == "a" or bool(parent and parent.linked)
-        words = {w for value in named for w in re.split(r"[^a-z]+", value.lower())}
-        self.outside = bool(parent and parent.outside) or tag in _OUTSIDE or (
-            tag not in ("html", "body", "article", "main") and not words.isdisjoint(_OUTSIDE_WORDS))
+        self.outside = bool(parent and parent.outside) or tag in _OUTSIDE
+        self.doubtful = bool(parent and parent.doubtful)
+        if named and tag in _CONTAINERS and tag not in ("html", "body", "article", "main"):
+            text = " ".join(named).lower()
+            self.outside |= not _OUTSIDE_NAMES.isdisjoint(text.split())
+            self.doubtful |= not _OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", text))
 
 
 def _walk(page: str) -> Iterator[tuple[str, list[_Element], str]]:
@@ -115,7 +123,8 @@ def _count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if kind == "open" and stack[-1].holder is stack[-1]:
                     above = stack[-1].above
                     seen.setdefault(stack[-1].token, [above.token if above else "", stack[-1].tag, 0, 0, 0])[2] += 1
-                elif kind == "text" and stack and not stack[-1].outside and not stack[-1].linked and (text := text.strip()):
+                elif kind == "text" and stack and not (stack[-1].outside or stack[-1].doubtful or stack[-1].linked) \
+                        and (text := text.strip()):
                     raw, holder = text.encode("utf-8", "replace"), stack[-1].holder
                     while holder is not None:
                         entry = seen[holder.token]
@@ -132,16 +141,20 @@ def _count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _choose_slots(template: pd.DataFrame) -> pd.DataFrame:
-    """The main slots of one host's template, and the containers in them that only repeat themselves."""
+    """The main slots of one host's template."""
     tokens = {row.token: row for row in template.itertuples()}
     own = {token: row.chars for token, row in tokens.items()}
     for row in tokens.values():
         if row.above in own:
             own[row.above] -= row.chars
-    fixed = {token for token, row in tokens.items() if row.chars and row.low_text == row.high_text}
-    per_page = {token: own[token] / row.pages for token, row in tokens.items() if own[token] > 0 and token not in fixed}
+    per_page = {token: own[token] / row.pages for token, row in tokens.items() if own[token] > 0}
     if not per_page:
-        return pd.DataFrame({"host": [], "main": [], "fixed": []})
+        return pd.DataFrame({"host": [], "main": []})
+    # Text that is the same on all pages is furniture if other slots of comparable size differ;
+    # a short line that differs doesn't make it so.
+    differing = {token: chars for token, chars in per_page.items() if tokens[token].low_text != tokens[token].high_text}
+    if differing and max(differing.values()) >= MAIN_SHARE * max(per_page.values()):
+        per_page = differing
     largest = per_page[max(per_page, key=lambda token: (own[token], token))]
     # A class of tokens that occur together is one layout or one repeated record; it has main
     # text if its largest slot does, and then so have its other slots of comparable size.
@@ -160,7 +173,7 @@ def _choose_slots(template: pd.DataFrame) -> pd.DataFrame:
             token = tokens[token].above
         if token in tokens:
             main.add(token)
-    return pd.DataFrame({"host": [template["host"].iloc[0]], "main": [sorted(main)], "fixed": [sorted(fixed)]})
+    return pd.DataFrame({"host": [template["host"].iloc[0]], "main": [sorted(main)]})
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -170,9 +183,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
     is a container at its place among others. Tokens of one host with equal occurrence
     vectors form a class; the classes on enough pages are the template. They nest as the
     pages do, so a token's slot is the text it holds outside the template's inner tokens.
-    Main slots have the most text outside links and page furniture, and it differs between
-    pages. Returns ``host, main, fixed``: tokens of main slots, and tokens whose text is the
-    same on all pages. Hosts with a single page have no template.
+    Main slots have the most text outside links and page furniture, preferably text that
+    differs between pages. Returns ``host, main``, the tokens of main slots. Hosts with a single
+    page have no template.
     """
     counted = (pages.mapInPandas(_count_tokens, "host string, token string, above string, tag string, pages long, "
                                  "times long, vector long, chars long, low_text long, high_text long, low_page long, "
@@ -187,38 +200,38 @@ def host_templates(pages: DataFrame) -> DataFrame:
     # A token's outer ones are on at least as many pages, so the template has no gaps. The
     # share bounds its size by the containers of a few pages.
     template = counted.join(most, "host").where(f"pages >= {MIN_SHARE} * most").drop("most")
-    return template.groupBy("host").applyInPandas(_choose_slots, "host string, main array<string>, fixed array<string>")
+    return template.groupBy("host").applyInPandas(_choose_slots, "host string, main array<string>")
 
 
-def extract_text(page: str | None, main: Collection[str] = (), fixed: Collection[str] = ()) -> str:
+def extract_text(page: str | None, main: Collection[str] = ()) -> str:
     """Main text of a page, one line per block.
 
-    Text counts inside the main slots of the host's template, without inner containers
-    that are the same on all pages. A page without text there has it inside an article
-    or main element, or else anywhere. Menus, headers, footers, sidebars, notices,
-    adverts, forms and comments never count.
+    All text inside the main slots of the host's template counts, whether other pages
+    repeat it or not. A page without text there has it inside an article or main element,
+    or else anywhere. Menus, headers, footers, sidebars, notices, adverts, forms and
+    comments never count.
     """
     def in_slot(holder: _Element | None) -> bool:
-        while holder is not None and holder.token not in main and holder.token not in fixed:
+        while holder is not None and holder.token not in main:
             holder = holder.above
-        return holder is not None and holder.token not in fixed
+        return holder is not None
 
-    blocks: list[tuple[bool, bool, list[str]]] = [(False, False, [])]
+    # Per block where it stands, best place first, and its text.
+    blocks: list[tuple[tuple[bool, ...], list[str]]] = [((), [])]
     for kind, stack, text in _walk(page or ""):
         if kind == "break":
-            if blocks[-1][2]:
-                blocks.append((False, False, []))
+            if blocks[-1][1]:
+                blocks.append(((), []))
         elif kind == "text" and not (stack and stack[-1].outside):
-            if not blocks[-1][2]:
-                in_article = any(e.tag in ("article", "main") for e in stack)
-                blocks[-1] = (bool(stack) and in_slot(stack[-1].holder), in_article, blocks[-1][2])
-            blocks[-1][2].append(text)
-    lines = [(s, a, " ".join(html.unescape("".join(parts)).split())) for s, a, parts in blocks]
-    lines = [line for line in lines if line[2]]
-    for sign in (0, 1):
-        if any(line[sign] for line in lines):
-            return "\n".join(line[2] for line in lines if line[sign])
-    return "\n".join(line[2] for line in lines)
+            if not blocks[-1][1]:
+                places = (bool(stack) and in_slot(stack[-1].holder), any(e.tag in ("article", "main") for e in stack),
+                          not (stack and stack[-1].doubtful), True)
+                blocks[-1] = (places, blocks[-1][1])
+            blocks[-1][1].append(text)
+    lines = [(places, " ".join(html.unescape("".join(parts)).split())) for places, parts in blocks]
+    lines = [line for line in lines if line[1]]
+    best = min((places.index(True) for places, _ in lines), default=0)
+    return "\n".join(text for places, text in lines if places[best])
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -233,9 +246,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     slots = stage_table(host_templates(numbered), "templates")
 
     @F.pandas_udf("string")
-    def extract(page: pd.Series, main: pd.Series, fixed: pd.Series) -> pd.Series:
-        return pd.Series([extract_text(p, () if m is None else set(m), () if f is None else set(f))
-                          for p, m, f in zip(page, main, fixed)], dtype=object)
+    def extract(page: pd.Series, main: pd.Series) -> pd.Series:
+        return pd.Series([extract_text(p, () if m is None else set(m)) for p, m in zip(page, main)], dtype=object)
 
-    return (named.join(slots, "host", "left").select("page_id", "url", extract("html", "main", "fixed").alias("text"))
+    return (named.join(slots, "host", "left").select("page_id", "url", extract("html", "main").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

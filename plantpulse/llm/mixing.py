@@ -101,7 +101,8 @@ def mix_report(docs: DataFrame, seed: int = 0) -> DataFrame:
     texts and sources are ordinary values, and a source without words gives none.
     """
     sizes = stage_table(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    plan = mixing_plan(sizes, seed)
+    # As a stored table the plan has a known size, so Spark joins it without moving the rows of a source.
+    plan = stage_table(mixing_plan(sizes, seed), "plan")
     earlier, at_cut = _part(F.col("d.doc_id"), seed)
     last = F.when(earlier, F.col("size")).when(at_cut, F.least("size", "cut_words")).otherwise(0)
     return (sizes.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source"))

@@ -52,7 +52,7 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str):
         letters = _byte_letters()
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+        special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         ranks = {bytes(letters[c] for c in token): i
                  for token, i in tokenizer.get_vocab(with_added_tokens=True).items() if token not in special}
         self._encode = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks,
@@ -60,6 +60,9 @@ class TextEncoder:
         self._opens_word = np.zeros(max(ranks.values()) + 1, dtype=bool)
         self._opens_word[[i for token, i in ranks.items() if token[:1] == b" "]] = True
         self._kept: dict[str, bytes] = {}
+        # Names of special tokens inside a text stand for these tokens; the longest name counts.
+        self._special = {name: np.array([i], dtype="<u4").tobytes() for name, i in special.items()}
+        self._name = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
 
     def _learn(self, words: list[str]) -> None:
         """Ids of words with the space before them; plain words share one call."""
@@ -75,6 +78,13 @@ class TextEncoder:
         return np.array(self._encode(text), dtype="<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
+        named = [any(name in t for name in self._special) for t in texts]
+        plain = self._encode_words([t for t, has_name in zip(texts, named) if not has_name])
+        for text, has_name in zip(texts, named):
+            yield b"".join(self._special.get(part) or self._ids(part) for part in self._name.split(text)) \
+                if has_name else next(plain)
+
+    def _encode_words(self, texts: list[str]) -> Iterator[bytes]:
         parts = [_WORD_BORDER.split(t) if t[:1] == " " or _SPACE_AFTER_SPACE.search(t) else t.split(" ")
                  for t in texts]
         if len(self._kept) > KEPT_WORDS:

@@ -68,7 +68,8 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
 
     A scope is a paragraph: the text between blank lines. A weak span is reported
     only if its scope also holds a span with another role, strong or weak, that it
-    does not overlap, such as an address next to a password or to a mixed token.
+    does not overlap, and one of the two is a secret: an address next to a password or to
+    a mixed token, but not next to the name of an account.
     Weak spans inside strong ones add nothing and are left out. What an address
     holds belongs to that address, so it makes no credential with another address.
     """
@@ -91,6 +92,8 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     linked = []
     for (start, kind, end), inside, covered in zip(weak, in_address, _overlapping(weak, strong)):
         own = {_ROLES[kind], "endpoint"} if inside else {_ROLES[kind]}
+        if _ROLES[kind] != "secret":
+            own |= {"endpoint", "identifier"}
         if not covered and any(first <= start or last >= end for role, (first, last)
                                in edges.get(bisect_right(borders, start), {}).items() if role not in own):
             linked.append((start, kind, end))

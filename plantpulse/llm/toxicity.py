@@ -197,14 +197,14 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     """Learn a lexicon and a score curve from texts labelled 1 (toxic) or 0.
 
     Uses at most about ``MAX_TRAINING_TEXTS`` rows, chosen by a hash of the text,
-    and each distinct text once. Rows with a null text or label teach nothing.
+    and each distinct text once; one that is labelled both ways counts as toxic. Rows with a null text or label teach nothing.
     Without toxic or without clean texts the model finds nothing.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where(
         "text IS NOT NULL AND toxic IN (0, 1)").withColumn("key", F.xxhash64("text"))
     keep = min(1.0, MAX_TRAINING_TEXTS / max(1, rows.count()))
     sample = (rows.where(F.pmod("key", F.lit(1_000_000)) < int(keep * 1_000_000))
-              .dropDuplicates(["key"]).select("text", "toxic").persist())
+              .groupBy("key").agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")).drop("key").persist())
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:

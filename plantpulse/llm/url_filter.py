@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.session import stage_table
@@ -46,6 +48,24 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(named, lambda x: ~x.endswith(":")))
 
 
+def merged_tokens(judged: DataFrame) -> Callable[[Column], Column]:
+    """How to write token arrays with one token for all that always occur together.
+
+    Without this, n tokens that many urls share give a rule for each of their 2^n
+    combinations. Only tokens of at least ``MIN_SUPPORT`` can be in a rule, so only
+    those are kept; as a url has few tokens, their number is bounded. Equal sums of the hashes
+    of their urls tell which ones occur together.
+    """
+    seen = (judged.select(F.xxhash64("tokens").alias("url"), F.explode("tokens").alias("token")).groupBy("token")
+            .agg(F.count("*").alias("urls"), F.sum(F.col("url").bitwiseAND(0xFFFFFFFF)).alias("low"),
+                 F.sum(F.shiftrightunsigned("url", 32)).alias("high"))
+            .where(F.col("urls") >= MIN_SUPPORT * judged.count()))
+    together = Window.partitionBy("urls", "low", "high")
+    named = seen.select("token", F.min("token").over(together).alias("name")).collect()
+    names = F.map_from_arrays(*[F.lit([row[c] for row in named]).cast("array<string>") for c in ("token", "name")])
+    return lambda tokens: F.array_distinct(F.array_compact(F.transform(tokens, lambda t: F.try_element_at(names, t))))
+
+
 def mine_url_rules(judged: DataFrame) -> DataFrame:
     """Association rules from token combinations to a verdict.
 
@@ -80,6 +100,7 @@ def filter_urls(pages: DataFrame) -> DataFrame:
               .withColumn("fixed", _fixed_rule(F.col("host"), F.col("path")))
               .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))))
     parsed = stage_table(parsed, "urls")
+    parsed = parsed.withColumn("tokens", merged_tokens(parsed.where("fixed IS NOT NULL"))(F.col("tokens")))
     mined = stage_table(mine_url_rules(parsed.where("fixed IS NOT NULL").select("tokens", "fixed.verdict")), "url-rules")
     open_sets = parsed.where("fixed IS NULL").select("tokens").distinct()
     best = (open_sets.withColumn("anchor", F.explode("tokens"))

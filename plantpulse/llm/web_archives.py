@@ -83,7 +83,7 @@ def write_archives(pages: DataFrame) -> DataFrame:
 
     Of rows with one payload of at least 1000 bytes, that with the largest id is
     stored and the others refer to it; shorter payloads are always stored. A null
-    html is an empty payload. The archives lie in the shared folder. Each task
+    html is an empty payload, and repeated rows are records of their own. The archives lie in the shared folder. Each task
     names its own files, and only files of finished tasks are listed, so a task
     that is repeated leaves no double records. Page ids must not be null.
     """
@@ -115,7 +115,7 @@ def _members(stream) -> Iterator[bytes]:
         if member.eof:
             yield b"".join(parts)
             member, parts = zlib.decompressobj(31), []
-    if any(parts):
+    if parts:
         raise ValueError("the archive ends inside a record")
 
 
@@ -149,22 +149,27 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     """Read all records of the archives in column ``path``.
 
     Each archive is streamed by one task, which holds one record at a time. Payload
-    lengths and digests are those of the full payload, for revisits too.
+    lengths and digests are those of the full payload, for revisits too. With a column
+    ``records``, as ``write_archives`` returns it, an archive that holds another number of
+    records is refused, as are archives cut off anywhere.
     """
     columns = [c.split()[0] for c in RECORDS.split(", ")]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            for path in frame["path"]:
+            for path, expected in zip(frame["path"], frame["records"]):
                 store, name = _open_store(path)
                 with store.open_input_stream(name, compression=None) as stream:
-                    rows, held = [], 0
+                    rows, held, found = [], 0, 0
                     for member in _members(stream):
+                        found += 1
                         rows.append(parse_record(member, with_payload))
                         held += len(member) if with_payload else 100
                         if held > 8 << 20 or len(rows) >= 10_000:
                             yield _frame(rows)
                             rows, held = [], 0
+                    if not pd.isna(expected) and found != expected:
+                        raise ValueError(f"{path} holds {found} records instead of {expected}")
                     if rows:
                         yield _frame(rows)
 
@@ -172,4 +177,6 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
         frame = pd.DataFrame(rows, columns=columns)
         return frame.astype({"refers_to": "Int64"})
 
-    return archives.select("path").repartition(max(1, archives.count())).mapInPandas(read, RECORDS)
+    records = F.col("records") if "records" in archives.columns else F.lit(None)
+    return (archives.select("path", records.cast("double").alias("records"))
+            .repartition(max(1, archives.count())).mapInPandas(read, RECORDS))

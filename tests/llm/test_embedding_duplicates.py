@@ -61,5 +61,21 @@ def test_links_across_cells(spark, monkeypatch):
     _assert_exact(spark, [(i, [float(np.cos(a)), float(np.sin(a)), 0.1]) for i, a in enumerate(angles)], 3)
 
 
+def test_each_length_is_a_table_of_its_own(spark):
+    rows = [(i, [1.0 + i % 3, 2.0, 3.0][:2 + i % 2]) for i in range(12)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in
+           embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    for length in (2, 3):
+        part = [(i, v) for i, v in rows if len(v) == length]
+        assert {i: got[i] for i, _ in part} == brute_force(part, length)
+
+
+def test_very_large_and_very_small_components(spark):
+    vectors = [[1e200, 1e199], [1.0, 0.1], [1e-200, 1e-201], [1e-200, 1e-200], [5e-324, 0.0], [1.7e308, 1.7e308]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_groups(table).collect()}
+    assert got == {0: (3, 0), 1: (3, 0), 2: (3, 0), 4: (3, 0), 3: (1, 3), 5: (1, 3)}
+
+
 def test_empty_table(spark):
     assert embedding_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

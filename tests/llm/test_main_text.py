@@ -39,8 +39,8 @@ def test_template_finds_the_main_slot(spark):
 
 
 def test_template_decides_before_tags(spark):
-    """Teasers in article elements lose to the two long slots of the template; repeated text in a slot is left out."""
-    body = ('<article>Teaser {0}</article><div class="x1"><p>Story {0} {1}</p><div class="x3">Read on in our shop</div></div>'
+    """Teasers in article elements lose to the two long slots of the template, and so does text that all pages repeat."""
+    body = ('<article>Teaser {0}</article><div class="x1"><p>Story {0} {1}</p></div><div class="x3">{1} terms {1}</div>'
             '<section class="x2"><div class="y"><p>Part {0} {1}</p></div></section>')
     words = ("word " * 30).strip()
     pages = [(i, f"http://d.example/{i}", _page(body.format(i, words), "div class='w'")) for i in range(5)]
@@ -48,6 +48,35 @@ def test_template_decides_before_tags(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Story {i} {words}\nPart {i} {words}" for i in range(5)}
 
 
+def _texts(spark, bodies, container="article"):
+    pages = [(i, f"http://e.example/{i}", _page(body, container)) for i, body in enumerate(bodies)]
+    got = page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_repeated_text_of_articles_stays(spark):
+    story = "word " * 40 + "end"
+    for container in ("article", "div class='w'"):
+        editions = [f"<section class='s'><p>{story}</p></section><div class='d'>Edition {i} of the day</div>" for i in range(2)]
+        assert all(story in text for text in _texts(spark, editions, container))
+        recipes = [f"<p>Dish {i} {story}</p><ul class='parts'><li>{'flour' if i < 2 else i}</ul>" for i in range(6)]
+        assert _texts(spark, recipes, container) == [f"Dish {i} {story}\n{'flour' if i < 2 else i}" for i in range(6)]
+
+
+def test_names_count_whole_and_on_containers_only(spark):
+    body = ('<p class="social-history">One {0}</p><p>Two <span class="ad">word</span></p><div class="share-price">Three</div>'
+            '<div class="ad">Buy</div><section id="comments"><p>First!</p></section>')
+    for container in ("article", "div class='w'"):
+        want = [f"One {i}\nTwo word\nThree" for i in range(3)]
+        assert _texts(spark, [body.format(i) for i in range(3)], container) == want
+
+
+def test_repeated_rows_repeat_their_text(spark):
+    pages = [(1, "http://f.example/", _page(BODY))] * 3 + [(None, "http://f.example/2", _page("<p>Other</p>"))]
+    got = page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted(r.text for r in got) == [TEXT] * 3 + ["Other"]
+
+
 def test_empty_table_and_broken_markup(spark):
     assert page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert extract_text("<article><p>a</div></b><p>b<!-- open <p>c") == "a\nb"

@@ -15,7 +15,7 @@ from plantpulse.llm.packing import TOKENIZER_FILE, pack_documents, plan_sequence
 
 TEXTS = [None, "", " ", "  two  spaces ", "tab\t x\n y \n\n z", "it's we'll  'quoted' 12,5 %   x  y",
          "é à　ß <|endoftext|> \U0001f600\U0001f600 é", "\x1c a \x85 b", "same text", "same text",
-         "word " * 5000, "x" * 9000, "\n" * 3000]
+         "word " * 5000, "x" * 9000, "\n" * 3000, "<|endoftext|>", "a <|endoftext|><|endoftext|> b </s><s> <pad>x <|end"]
 
 
 def least_sequences(counts, capacity):
@@ -61,7 +61,6 @@ def test_gap_is_filled_from_what_is_left():
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_round_trip(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     rng = random.Random(2)
     texts = TEXTS + [" ".join(rng.choice("alpha beta, gamma. Δέλτα x9".split()) for _ in range(rng.randint(1, 700)))
                      for _ in range(200)]
@@ -90,12 +89,6 @@ def test_round_trip(spark):
     assert len(sequences) <= total / 1024 * 1.02 + 1
 
 
-def test_gap_is_filled_from_what_is_left():
-    """The first combination found for a gap needs a piece that the sequence itself already holds."""
-    plan = plan_sequences({27: 2, 6: 1, 4: 2, 12: 2, 39: 2, 20: 1, 16: 2, 35: 2}, 44)
-    assert sum(times for _, times in plan) == 7
-
-
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -57,6 +57,11 @@ def test_weak_parts_complete_each_other():
     assert kinds(f"ASIA{'Q7' * 8} with {MIXED}") == ["identifier", "token"]
     assert kinds(f"{MIXED}\n\n{address}") == kinds(f"{MIXED} {MIXED}") == kinds(f"{address} {address}") == []
     assert kinds(f"{address}/{MIXED}") == kinds(f"{address}/{MIXED} or {address}") == kinds(f"login: {address}") == []
+    assert kinds(f"see {address} and user_id: robot-7") == kinds(f"{KEY[4:]} at {address}") == []
+
+
+def test_empty_table(spark):
+    assert secret_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 def test_masking(spark):

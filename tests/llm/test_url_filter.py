@@ -49,5 +49,15 @@ def test_long_combinations_and_domains(spark):
         {"host:m", "host:example", "host:net", "domain:example.net", "path:en", "path:1"}, {"host:net"}]
 
 
+def test_many_shared_segments(spark):
+    """Twenty segments that always occur together count as one, also in urls that have only some of them."""
+    deep = "/".join(f"s{i}" for i in range(20))
+    urls = [f"http://spam.example.net/{deep}/{i}" for i in range(200)] + [f"http://a{i}.org/fr/x" for i in range(100)]
+    urls += [f"http://b.example.com/{deep}/x"] * 3 + ["http://c.other.com/s3/s7", "http://c.other.com/s/x", None, None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = [r.verdict for r in sorted(filter_urls(pages).collect(), key=lambda r: r.page_id)]
+    assert verdicts == ["block"] * 200 + ["allow"] * 100 + ["block"] * 4 + ["allow"] * 3
+
+
 def test_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0

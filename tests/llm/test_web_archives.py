@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 
 import pytest
 
-from plantpulse.llm.web_archives import parse_record, read_archives, write_archives
+from plantpulse.llm.web_archives import _members, parse_record, read_archives, write_archives
 
 
 def test_round_trip_and_revisits(spark):
@@ -31,6 +32,30 @@ def test_empty_table(spark):
     assert read_archives(write_archives(table)).count() == 0
 
 
+def test_archive_cut_off_anywhere_is_refused(spark):
+    table = spark.createDataFrame([(i, "u", f"text {i}") for i in range(3)], "page_id long, url string, html string")
+    archives = write_archives(table.coalesce(1))
+    with open(archives.first().path.removeprefix("file:"), "rb") as file:
+        whole = file.read()
+    assert len(list(_members(io.BytesIO(whole)))) == 3
+    kept = 0
+    for end in range(1, len(whole)):
+        try:
+            kept += len(list(_members(io.BytesIO(whole[:end])))) > 0
+        except ValueError:
+            continue
+    # Only the two ends of earlier records look whole; the number of records gives those away.
+    assert kept == 2
+    with pytest.raises(Exception, match="holds 3 records instead of 4"):
+        read_archives(archives.withColumn("records", archives.records + 1)).collect()
+
+
+def test_repeated_rows_are_records_of_their_own(spark):
+    table = spark.createDataFrame([(1, "u", "a")] * 3 + [(2, "u", "b" * 2000)] * 2, "page_id long, url string, html string")
+    rows = read_archives(write_archives(table)).collect()
+    assert sorted((r.page_id, r.record_type) for r in rows) == [(1, "response")] * 3 + [(2, "response")] * 2
+
+
 def test_damaged_record_is_refused(spark):
     table = spark.createDataFrame([(1, "u", "some text")], "page_id long, url string, html string")
     path = write_archives(table).first().path.removeprefix("file:")
