@@ -33,10 +33,14 @@ def unix_seconds_floor(ts: Column | str) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(1_000_000)).cast("bigint")
 
 
+def utc_day(ts: Column | str) -> Column:
+    """Date of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(unix_seconds_floor(ts) / F.lit(86_400)).cast("int"))
+
+
 def calendar_parts(ts: Column | str) -> dict[str, Column]:
     """Year, month, day of month and hour of an instant, in UTC."""
-    secs = unix_seconds_floor(ts)
-    day = F.date_from_unix_date(F.floor(secs / F.lit(86_400)).cast("int"))
+    secs, day = unix_seconds_floor(ts), utc_day(ts)
     return {
         "year": F.year(day),
         "month": F.month(day),

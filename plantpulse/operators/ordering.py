@@ -46,15 +46,18 @@ class Cut:
     """The last training row of a chronological split, and the row counts."""
 
     ts_micros: int | None
-    reading_id: int | None
+    # Columns that order rows of equal time, with their values in that row.
+    keys: dict[str, int]
     n: int
     n_train: int
 
-    def train_mask(self, ts: str = "ts", key: str = "reading_id") -> Column:
+    def train_mask(self, ts: str = "ts") -> Column:
         if self.ts_micros is None:
             return F.lit(False)
         t = F.timestamp_micros(F.lit(self.ts_micros))
-        return (F.col(ts) < t) | ((F.col(ts) == t) & (F.col(key) <= F.lit(self.reading_id)))
+        own = F.struct(*[F.col(name).cast("bigint").alias(name) for name in self.keys])
+        last = F.struct(*[F.lit(value).cast("bigint").alias(name) for name, value in self.keys.items()])
+        return (F.col(ts) < t) | ((F.col(ts) == t) & (own <= last))
 
 
 def _locate(counts: list[tuple[int, int]], rank: int) -> tuple[int, int]:
@@ -68,8 +71,8 @@ def _locate(counts: list[tuple[int, int]], rank: int) -> tuple[int, int]:
 
 
 def chronological_cut(df: DataFrame, fraction: float = 0.85, ts: str = "ts",
-                      key: str = "reading_id") -> Cut:
-    """Find the exact (ts, key) of row floor(fraction * n) in (ts, key) order.
+                      keys: tuple[str, ...] = ("reading_id",)) -> Cut:
+    """Find the exact place of row floor(fraction * n) in (ts, keys) order.
 
     Rows must have a non-null ``ts``. The search narrows by histograms: rows
     per hour, then rows per second inside the hour that holds the cut, then
@@ -81,7 +84,7 @@ def chronological_cut(df: DataFrame, fraction: float = 0.85, ts: str = "ts",
     n = sum(r["count"] for r in hours)
     n_train = int(n * Fraction(str(fraction)))
     if n_train == 0:
-        return Cut(None, None, n, 0)
+        return Cut(None, {}, n, 0)
     hour, rank = _locate([(r["b"], r["count"]) for r in hours], n_train)
     in_hour = df.where((F.col(ts) >= F.timestamp_seconds(F.lit(hour * 3600)))
                        & (F.col(ts) < F.timestamp_seconds(F.lit((hour + 1) * 3600))))
@@ -89,6 +92,6 @@ def chronological_cut(df: DataFrame, fraction: float = 0.85, ts: str = "ts",
     second, rank = _locate([(r["b"], r["count"]) for r in seconds], rank)
     in_second = df.where((F.col(ts) >= F.timestamp_seconds(F.lit(second)))
                          & (F.col(ts) < F.timestamp_seconds(F.lit(second + 1))))
-    row = (in_second.select(F.unix_micros(F.col(ts)).alias("us"), key)
-           .orderBy("us", key).offset(rank - 1).limit(1).collect()[0])
-    return Cut(row["us"], row[key], n, n_train)
+    row = (in_second.select(F.unix_micros(F.col(ts)).alias("us"), *keys)
+           .orderBy("us", *keys).offset(rank - 1).limit(1).collect()[0])
+    return Cut(row["us"], {key: row[key] for key in keys}, n, n_train)

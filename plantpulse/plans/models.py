@@ -21,7 +21,7 @@ import os
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -88,8 +88,13 @@ class PlantModels:
     models: dict[str, PipelineModel]
     fit: FeatureFit
     k: int
-    # Hold-out error of the power forecast, as training reported it.
-    power_rmse: float | None = None
+    # Hold-out metrics as training reported them, by model and metric.
+    reported: dict[tuple[str, str], float | None] = field(default_factory=dict)
+
+    @property
+    def power_rmse(self) -> float | None:
+        """Usual error of the power forecast."""
+        return self.reported.get((f"power_forecast_{self.plant.name.lower()}", "rmse"))
 
 
 # ---------------------------------------------------------------- persistence
@@ -206,9 +211,8 @@ def load_plant(spark: SparkSession, data_dir: str, plant: Plant) -> PlantModels:
     for recipe in rc.plant_recipes(plant.name):
         models[recipe.name], fit = load_model(spark, root, recipe.name)
     k = spark.read.parquet(os.path.join(root, "_complete")).first()["k"]
-    reported = spark.read.parquet(os.path.join(root, "train_metrics"))
-    error = reported.where((F.col("model") == f"power_forecast_{plant.name.lower()}") & (F.col("metric") == "rmse"))
-    return PlantModels(plant, models, fit, k, error.first()["value"])
+    reported = spark.read.parquet(os.path.join(root, "train_metrics")).collect()
+    return PlantModels(plant, models, fit, k, {(r["model"], r["metric"]): r["value"] for r in reported})
 
 
 # ---------------------------------------------------------------- evaluation

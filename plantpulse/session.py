@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -95,6 +99,33 @@ def file_states(spark: SparkSession, path: str) -> list[str]:
     return sorted(states)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below a folder."""
+    store, hpath = _store(spark, path)
+    return store.getContentSummary(hpath).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears with its whole content at once; fails if it exists."""
+    store, hpath = _store(spark, path)
+    draft = hpath.suffix(f".{uuid.uuid4().hex}.tmp")
+    out = store.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if store.exists(hpath) or not store.rename(draft, hpath):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small file."""
+    store, hpath = _store(spark, path)
+    stream = store.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def drop_table(spark: SparkSession, path: str) -> None:
     """Delete a table that the caller itself wrote."""
     store, hpath = _store(spark, path)
@@ -107,10 +138,12 @@ def stage_table(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     Cuts the lineage like ``checkpoint``, but as compressed Parquet, so later
     passes read only the columns they need and Spark knows the table's size.
     The folder is new for every call, so frames returned earlier stay valid. It is
-    deleted when the session's JVM ends, unless ``keep`` marks a result to keep.
+    deleted when the session's JVM ends, unless ``keep`` marks a result to keep;
+    ``kept_table`` then finds the newest table of that label.
     """
     spark = df.sparkSession
-    path = shared_dir(spark, "tables" if keep else "stage", f"{label}-{uuid.uuid4().hex}")
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = shared_dir(spark, "tables", label, version) if keep else shared_dir(spark, "stage", f"{label}-{version}")
     if not keep:
         store, hpath = _store(spark, path)
         store.deleteOnExit(hpath)
@@ -118,6 +151,16 @@ def stage_table(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def kept_table(spark: SparkSession, label: str) -> DataFrame:
+    """The newest complete table that a job kept under a label, such as ``landing_quarantine``."""
+    folder = shared_dir(spark, "tables", label)
+    versions = (os.path.join(folder, name) for name in reversed(list_names(spark, folder)))
+    newest = next((path for path in versions if path_exists(spark, os.path.join(path, "_SUCCESS"))), None)
+    if newest is None:
+        raise FileNotFoundError(f"no table is kept as {label}")
+    return spark.read.parquet(newest)
+
+
 def ship_packages(spark: SparkSession, *packages) -> str | None:
     """Zip the given Python packages and add them to every executor's path.
 

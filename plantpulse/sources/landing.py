@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.columns import compute_once
 from plantpulse.schemas import LANDING_HEADER, TIME_COLUMNS
+from plantpulse.session import stage_table
 
 FIELDS = tuple(LANDING_HEADER.split(","))
 INTEGER_FIELDS = ("asset", *TIME_COLUMNS)
@@ -94,18 +95,18 @@ def read_landing_folder(spark: SparkSession, folder: str, stream: bool = False,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of every CSV file under ``folder``: file_name (relative), line_no, line.
 
-    Each file is read whole (landing drops are small), split at newlines and
-    numbered, which keeps the line numbers that a quarantine needs. As a
-    stream, new files are picked up as they land.
+    As a stream, new files are picked up as they land. Each is read whole, since landing
+    drops are small, and split at newlines. A batch read splits large files over several tasks.
     """
     reader = spark.readStream if stream else spark.read
-    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", "*.csv")
-    if stream and max_files_per_trigger:
+    reader = reader.format("text").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+    rel = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _escape(folder.rstrip("/")) + "/", "")
+    if not stream:
+        return _numbered_lines(reader.option("lineSep", "\n").load(folder).select(
+            rel.alias("file_name"), F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line")))
+    if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(folder)
-    root = folder.rstrip("/")
-    rel = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _escape(root) + "/", "")
+    files = reader.option("wholetext", "true").load(folder)
     lines = files.select(rel.alias("file_name"),
                          F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
                          F.size(F.split(F.col("value"), "\n", -1)).alias("_n"))
@@ -114,5 +115,19 @@ def read_landing_folder(spark: SparkSession, folder: str, stream: bool = False,
     return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of files that were read in blocks.
+
+    The lines are stored once, in reading order. A block's first line follows all lines of the
+    file's earlier blocks, which a table with one row per block tells.
+    """
+    stored = stage_table(lines.withColumn("_place", F.monotonically_increasing_id()), "landing-lines")
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (stored.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+              .select("file_name", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift")))
+    return stored.join(blocks, ["file_name", "_block"]).select(
+        "file_name", (F.col("_place") + F.col("_shift") + 1).cast("int").alias("line_no"), "line")
+
+
 def _escape(path: str) -> str:
     return re.escape(path.split(":", 1)[1] if path.startswith("file:") else path)

@@ -7,7 +7,8 @@ The pipeline is one streaming query that hands each micro-batch of the log
   -> takes lags over the batch and each asset's last readings, which are kept as a
      small table beside the checkpoint;
   -> archives the feature rows, their lags filled with the saved training means;
-  -> scores the archived rows with the saved models (loaded once) and writes metrics.
+  -> scores the archived rows with the saved models (loaded once), in batches of at most
+     100 messages of one topic partition, and writes each batch's quality.
 
 Every output is partitioned by ``batch_id``: each micro-batch overwrites its
 own ``batch_id=<n>`` folder, so a retried micro-batch replaces its own rows
@@ -15,7 +16,7 @@ instead of adding them twice; the checkpoint makes a restart resume after the
 last committed batch. Micro-batches are bounded by ``maxOffsetsPerTrigger`` (Kafka) or
 ``maxFilesPerTrigger`` (files).
 
-Readings of an asset are taken in (ts, partition, offset) order. A row older than
+Readings of an asset are taken in (ts, offset, partition) order. A row older than
 the asset's last reading of earlier batches is late: it gets the fill values, is
 flagged ``is_late`` and never changes later rows' lags.
 """
@@ -33,7 +34,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.functions.columns import calendar_parts, log1p_column, unix_seconds_floor
-from plantpulse.operators import metrics
 from plantpulse.operators.labels import index_column
 from plantpulse.operators.lags import apply_lag_fills, lag_name
 from plantpulse.plans.models import PlantModels, score_all
@@ -41,12 +41,12 @@ from plantpulse.schemas import CALENDAR_COLUMNS, LAG_OFFSETS, MESSAGE_LOG, PLANT
 from plantpulse.session import drop_table, list_names
 from plantpulse.sources import messages as msg
 from plantpulse.sources.readings import split_quarantine
+from plantpulse.streaming.batch_tables import merge_batches, read_batches, write_batch
+from plantpulse.streaming.quality import model_quality, quality_parts, scoring_batch
 
 log = logging.getLogger(__name__)
 
 DEPTH = max(LAG_OFFSETS)
-# Messages per scoring batch that the batch report counts.
-SCORING_BATCH = 100
 # A deviation of more than this many root mean squared errors is an alert.
 ALERT_ERRORS = 3.0
 
@@ -87,7 +87,7 @@ def with_stream_lags(rows: DataFrame, tail: DataFrame | None, plant: Plant) -> t
     """
     targets = [t for t, _ in plant.lag_targets]
     kept = ["asset", "ts", "_seq", *targets]
-    series = rows.withColumn("_seq", F.struct("partition", "offset")).withColumn("_new", F.lit(True))
+    series = rows.withColumn("_seq", F.struct("offset", "partition")).withColumn("_new", F.lit(True))
     if tail is not None:
         series = series.unionByName(tail.withColumn("_new", F.lit(False)), allowMissingColumns=True)
     # A trigger bounds the rows of a micro-batch, so an asset's rows fit one task. Both
@@ -127,33 +127,6 @@ class PipelineOutputs:
         return os.path.join(self.out_dir, name)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the ``batch_id=<n>`` partition of a table with this batch's rows.
-
-    A retried batch overwrites its own folder, so nothing is written twice. The
-    batch number lives in the path, not in the plan, so every micro-batch runs
-    the same generated code.
-    """
-    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
-
-
-def _batch_metrics(plant: Plant, scored: DataFrame) -> DataFrame:
-    reg = metrics.regression_metrics(scored, "log_power", "power_prediction")
-    cls = metrics.classification_metrics(scored, "state", "state_prediction")
-    power = reg.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                                           for m in ("rmse", "mae", "r2")])).alias("m"), "n")
-    state = cls.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                                           for m in ("accuracy", "f1")])).alias("m"), "n")
-    model = f"_{plant.name.lower()}"
-    rows = power.select(F.lit(f"power_forecast{model}").alias("model"), "m.metric", "m.value", "n") \
-        .unionByName(state.select(F.lit(f"next_state{model}").alias("model"), "m.metric", "m.value", "n"))
-    sizes = scored.groupBy("cluster").count().select(
-        F.lit(f"item_clusters{model}").alias("model"),
-        F.concat(F.lit("rows_in_cluster_"), F.coalesce(F.col("cluster").cast("string"), F.lit("null")))
-        .alias("metric"), F.col("count").cast("double").alias("value"), F.col("count").alias("n"))
-    return rows.unionByName(sizes).select(F.lit(plant.name).alias("plant"), "model", "metric", "value", "n")
-
-
 def _previous_tail(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
     """The assets' last readings as the newest batch before ``batch_id`` left them."""
     ids = [int(name.split("=")[1]) for name in list_names(spark, folder) if name.startswith("batch_id=")]
@@ -167,34 +140,37 @@ def _archive_batch(batch: DataFrame, batch_id: int, fitted: PlantModels, out_dir
     features = row_features(msg.decode_messages(batch, plant), plant, fitted.fit.labels).persist()
     try:
         usable, bad = split_quarantine(features)
-        _write_batch(bad.select("partition", "offset", "ts", "asset"),
-                     os.path.join(out_dir, "feature_quarantine", plant.topic), batch_id)
+        write_batch(bad.select("partition", "offset", "ts", "asset"),
+                    os.path.join(out_dir, "feature_quarantine", plant.topic), batch_id)
         folder = os.path.join(tails, plant.topic)
         rows, tail = with_stream_lags(usable, _previous_tail(spark, folder, batch_id), plant)
         archive = os.path.join(out_dir, "archive", plant.topic)
         rows = apply_lag_fills(rows, fitted.fit.fills).select(*(ARCHIVE_A if plant.name == "A" else ARCHIVE_B))
-        _write_batch(rows, archive, batch_id)
-        _write_batch(tail, folder, batch_id)
+        write_batch(rows, archive, batch_id)
+        write_batch(tail, folder, batch_id)
         return spark.read.schema(rows.schema).parquet(os.path.join(archive, f"batch_id={batch_id}"))
     finally:
         features.unpersist()
 
 
 def _score_batch(rows: DataFrame, batch_id: int, fitted: PlantModels, out_dir: str) -> DataFrame:
-    """Score archived rows once with all models of their plant, and write the predictions."""
+    """Score archived rows once with all models of their plant, and write predictions, alerts and quality."""
     plant = fitted.plant
     product = F.col("product_prediction") if plant.name == "A" else F.lit(None).cast("double")
     scored = score_all(fitted, rows, _SCORES[plant.name])
     state = "status" if plant.name == "A" else "status_index"
-    preds = scored.select(F.lit(plant.name).alias("plant"), "partition", "offset", "asset", "ts",
+    items = F.col("items") if plant.name == "A" else F.lit(None).cast("double")
+    preds = scored.select(F.lit(plant.name).alias("plant"), "partition", scoring_batch(F.col("offset")).alias("batch"),
+                          "offset", "asset", "ts",
                           "power_prediction", "state_prediction",
                           F.col("cluster_prediction").cast("int").alias("cluster"),
                           product.alias("product_prediction"), "log_power",
-                          F.col(state).cast("double").alias("state"))
+                          F.col(state).cast("double").alias("state"), items.alias("items"))
     path = os.path.join(out_dir, "predictions", plant.topic)
-    _write_batch(preds, path, batch_id)
+    write_batch(preds, path, batch_id)
     stored = rows.sparkSession.read.schema(preds.schema).parquet(os.path.join(path, f"batch_id={batch_id}"))
-    _write_batch(power_alerts(stored, fitted.power_rmse), os.path.join(out_dir, "power_alerts", plant.topic), batch_id)
+    write_batch(power_alerts(stored, fitted.power_rmse), os.path.join(out_dir, "power_alerts", plant.topic), batch_id)
+    write_batch(quality_parts(stored, plant), os.path.join(out_dir, "quality_parts", plant.topic), batch_id)
     return stored
 
 
@@ -211,19 +187,18 @@ def power_alerts(predictions: DataFrame, rmse: float | None) -> DataFrame:
 
 
 def scoring_batches(log: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Batches of at most ``SCORING_BATCH`` messages of one topic partition, and how many of each were scored.
+    """Messages of every scoring batch (``topic, partition, batch``), and how many of them were scored.
 
     Messages that cannot be decoded, or lack a time or asset, are not scored.
     """
-    in_order = Window.partitionBy("topic", "partition").orderBy("offset")
-    numbered = log.select("topic", "partition", "offset", "timestamp", F.floor(
-        (F.row_number().over(in_order) - 1) / F.lit(SCORING_BATCH)).cast("int").alias("batch"))
-    return (numbered.join(predictions.select("topic", "partition", "offset", F.lit(1).alias("_scored")),
-                          ["topic", "partition", "offset"], "left")
-            .groupBy("topic", "partition", "batch")
-            .agg(F.count(F.lit(1)).alias("messages"), F.count("_scored").alias("scored"),
-                 F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-                 F.min("timestamp").alias("first_broker_ts"), F.max("timestamp").alias("last_broker_ts")))
+    keys = ["topic", "partition", "batch"]
+    scored = predictions.groupBy(*keys).agg(F.count(F.lit(1)).alias("scored"))
+    return (log.withColumn("batch", scoring_batch(F.col("offset"))).groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("offset").alias("min_offset"),
+                 F.max("offset").alias("max_offset"), F.min("timestamp").alias("first_broker_ts"),
+                 F.max("timestamp").alias("last_broker_ts"))
+            .join(scored, keys, "left").select(*keys, "messages", F.coalesce("scored", F.lit(0)).alias("scored"),
+                                               "min_offset", "max_offset", "first_broker_ts", "last_broker_ts"))
 
 
 def batch_writer(out_dir: str, fitted: dict[str, PlantModels], tails: str):
@@ -244,11 +219,9 @@ def batch_writer(out_dir: str, fitted: dict[str, PlantModels], tails: str):
         try:
             with ThreadPoolExecutor(2) as pool:
                 (n_a, scored_a), (n_b, scored_b) = pool.map(run, (PLANT_A, PLANT_B))
-            _write_batch(_batch_metrics(PLANT_A, scored_a).unionByName(_batch_metrics(PLANT_B, scored_b)),
-                         os.path.join(out_dir, "batch_metrics"), batch_id)
             scored = scored_a.withColumn("topic", F.lit(PLANT_A.topic)).unionByName(
                 scored_b.withColumn("topic", F.lit(PLANT_B.topic)))
-            _write_batch(scoring_batches(batch, scored), os.path.join(out_dir, "batches"), batch_id)
+            write_batch(scoring_batches(batch, scored), os.path.join(out_dir, "batches"), batch_id)
             written.append(batch_id)
             while len(written) > 2:
                 old = written.pop(0)
@@ -271,10 +244,52 @@ def start_message_pipeline(spark: SparkSession, log_stream: DataFrame, fitted: d
     return PipelineOutputs(out_dir, writer.start())
 
 
+def read_archive(spark: SparkSession, out_dir: str, plant: Plant) -> DataFrame:
+    """All archived feature rows of a plant's messages, with their ``batch_id``."""
+    return read_batches(spark, os.path.join(out_dir, "archive", plant.topic))
+
+
+def compact_archives(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Merge the small files of both archives: ``plant, rows, files_before, files_after`` as readers see them."""
+    def files(plant: Plant) -> int:
+        return len(read_archive(spark, out_dir, plant).inputFiles())
+
+    report = []
+    for plant in (PLANT_A, PLANT_B):
+        before = files(plant)
+        merge_batches(spark, os.path.join(out_dir, "archive", plant.topic))
+        report.append((plant.name, read_archive(spark, out_dir, plant).count(), before, files(plant)))
+    return spark.createDataFrame(report, "plant string, rows bigint, files_before bigint, files_after bigint")
+
+
+def _quality(spark: SparkSession, out_dir: str) -> DataFrame:
+    a, b = (read_batches(spark, os.path.join(out_dir, "quality_parts", plant.topic)) for plant in (PLANT_A, PLANT_B))
+    return a.unionByName(b)
+
+
+def read_batch_quality(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Metrics of all models per scoring batch: ``plant, batch_id, partition, batch, model, metric, value, n``."""
+    return model_quality(_quality(spark, out_dir), "plant", "batch_id", "partition", "batch")
+
+
+def read_daily_quality(spark: SparkSession, out_dir: str, fitted: dict[str, PlantModels]) -> DataFrame:
+    """Whether each forecasting model still predicts as well as in training, per UTC day of ``ts``.
+
+    One row per model and day with the model's main metric (accuracy for states, else RMSE)
+    over all messages of that day, its value in training, and whether it is worse now.
+    """
+    trained = [(model, metric, value) for plant in fitted.values() for (model, metric), value in plant.reported.items()
+               if metric == ("accuracy" if model.startswith("next_state") else "rmse")]
+    usual = spark.createDataFrame(trained, "model string, metric string, trained_value double")
+    worse = F.when(F.col("metric") == "accuracy", F.expr("value < trained_value")).otherwise(F.expr("value > trained_value"))
+    return (model_quality(_quality(spark, out_dir), "day").join(F.broadcast(usual), ["model", "metric"])
+            .select("model", "day", "metric", "value", "n", "trained_value", F.coalesce(worse, F.lit(False)).alias("worse")))
+
+
 def read_lag_features(spark: SparkSession, out_dir: str) -> DataFrame:
     """Filled lags of log power and state of all archived messages of both plants."""
     def lags(plant: Plant, state: str) -> DataFrame:
-        rows = spark.read.parquet(os.path.join(out_dir, "archive", plant.topic))
+        rows = read_archive(spark, out_dir, plant)
         return rows.select(F.lit(plant.topic).alias("topic"), "partition", "offset", "asset", "ts",
                            *[F.col(lag_name("log_power", n)) for n in LAG_OFFSETS],
                            *[F.col(lag_name(state, n)).cast("double").alias(f"state_lag{n}") for n in LAG_OFFSETS],
@@ -300,7 +315,7 @@ def start_message_side_streams(log_stream: DataFrame, labels_b: list[str], out_d
 
 def export_archive_csv(spark: SparkSession, archive: str, target: str) -> DataFrame:
     """Write the archive as CSV with a header (replacing any earlier export) and read it back typed."""
-    table = spark.read.parquet(archive)
+    table = read_batches(spark, archive)
     cols = [c for c in table.columns if c != "batch_id"]
     fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     table.select(*cols).write.mode("overwrite").option("header", "true").option("timestampFormat", fmt) \

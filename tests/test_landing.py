@@ -143,3 +143,33 @@ def test_ranked_kpis_shown_through_a_named_stream(spark, mid_dir):
     q.awaitTermination()
     shown = spark.table("ranked_power_test").collect()
     assert len(shown) == src.where("asset IS NOT NULL").select("asset").distinct().count()
+
+
+def test_a_large_file_is_numbered_by_several_tasks(spark):
+    import os
+    import tempfile
+
+    from plantpulse.sources.landing import read_landing_folder
+    folder = tempfile.mkdtemp(prefix="landing-large-")
+    files = {"2026/a.csv": [f"line {i}" + "x" * (i % 90) + "\r" * (i % 3 == 0) for i in range(4000)] + ["", "é", ""],
+             "b.csv": ["one", "", "three"], "c.csv": []}
+    for name, lines in files.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write("".join(line + "\n" for line in lines).encode())
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        assert spark.read.text(folder, recursiveFileLookup=True).rdd.getNumPartitions() > 5
+        got = {(r.file_name, r.line_no): r.line for r in read_landing_folder(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert got == {(name, i): line for name, lines in files.items() for i, line in enumerate(lines, 1)}
+
+
+def test_quarantine_is_found_by_name(spark, mid_dir, small_dir):
+    from plantpulse.plans.landing import landing_csv_quarantine
+    from plantpulse.session import kept_table
+    landing_csv_quarantine(spark, small_dir)
+    newest = landing_csv_quarantine(spark, mid_dir)
+    assert sorted(kept_table(spark, "landing_quarantine").collect()) == sorted(newest.collect())

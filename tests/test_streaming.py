@@ -9,18 +9,24 @@ import math
 import os
 import tempfile
 import time
+from types import SimpleNamespace
 
 import duckdb
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plantpulse.operators.lags import series_lags
 from plantpulse.plans import landing as landing_jobs
-from plantpulse.schemas import MESSAGE_LOG, PLANT_B
-from plantpulse.session import stage_table
+from plantpulse.plans.messages import decode_plant_b_messages
+from plantpulse.plans.models import latest_run, load_plant
+from plantpulse.plans.refits import refit_on_archive
+from plantpulse.schemas import MESSAGE_LOG, PLANT_A, PLANT_B
+from plantpulse.session import file_states, stage_table
 from plantpulse.sources import messages as msg
 from plantpulse.streaming import landing as landing_streams
 from plantpulse.streaming import messages as message_streams
+from plantpulse.streaming.quality import model_quality
 
 
 def _write_landing(folder, files):
@@ -126,6 +132,14 @@ def test_stream_lags_equal_batch_across_cuts(spark):
             assert (want is None and have is None) or math.isclose(want, have, rel_tol=1e-12), (r, n)
 
 
+def test_equal_times_are_ordered_by_offset_before_partition(spark):
+    msgs = _messages([(3, 10, power, "PRODUCING") for power in (1.0, 2.0, 3.0)])
+    places = [(1, 50), (0, 60), (1, 70)]
+    rows = [(*m[:3], partition, offset, m[5]) for m, (partition, offset) in zip(msgs, places)]
+    got = _lagged_batches(spark, [rows])
+    assert [got[offset]["log_power_lag1"] for offset in (50, 60, 70)] == [None, math.log1p(1.0), math.log1p(2.0)]
+
+
 def test_late_row_is_flagged_and_leaves_state(spark):
     msgs = _messages([(5, 10, 1.0, "PRODUCING"), (5, 20, 2.0, "PRODUCING")])
     late = _messages([(5, 15, 9.0, "PRODUCING")])[0]
@@ -153,13 +167,9 @@ def test_archive_export_round_trip(spark, n):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
-def test_pipeline_archives_each_message_once_across_restart(spark, small_dir):
-    from pyspark.sql import Window
-
-    from plantpulse.plans.messages import decode_plant_b_messages
-    from plantpulse.plans.models import load_plant
-    from plantpulse.schemas import PLANT_A
-
+@pytest.fixture(scope="module")
+def pipeline(spark, small_dir):
+    """The message pipeline run over the small log in files of 100 messages, with one restart."""
     fitted = {"A": load_plant(spark, small_dir, PLANT_A), "B": load_plant(spark, small_dir, PLANT_B)}
     log = spark.read.parquet(f"{small_dir}/telemetry_messages.parquet")
     order = Window.orderBy("timestamp", "topic", "partition", "offset")
@@ -180,8 +190,17 @@ def test_pipeline_archives_each_message_once_across_restart(spark, small_dir):
     run()
     land(chunks[2:])
     run()
+    last = spark.read.schema(MESSAGE_LOG).parquet(os.path.join(folder, f"chunk={chunks[-1]:03d}"))
 
-    archive = spark.read.parquet(os.path.join(out, "archive", PLANT_B.topic))
+    def repeat_last_batch():
+        message_streams.batch_writer(out, fitted, os.path.join(ck, "last_readings"))(last, len(chunks) - 1)
+
+    return SimpleNamespace(fitted=fitted, log=log, out=out, repeat_last_batch=repeat_last_batch,
+                           table=lambda *names: spark.read.parquet(os.path.join(out, *names)))
+
+
+def test_pipeline_archives_each_message_once_across_restart(spark, small_dir, pipeline):
+    archive = pipeline.table("archive", PLANT_B.topic)
     keys = [(r[0], r[1]) for r in archive.select("partition", "offset").collect()]
     assert len(keys) == len(set(keys))
     valid = decode_plant_b_messages(spark, small_dir).where("ts IS NOT NULL AND asset IS NOT NULL")
@@ -190,12 +209,12 @@ def test_pipeline_archives_each_message_once_across_restart(spark, small_dir):
     assert archive.where(" OR ".join(f"{c} IS NULL" for c in lag_cols)).count() == 0
 
     # Lags equal a plain walk over the batches that keeps each asset's last readings.
-    fills, last = fitted["B"].fit.fills, {}
-    rows = archive.orderBy("batch_id", "ts", "partition", "offset").collect()
+    fills, last = pipeline.fitted["B"].fit.fills, {}
+    rows = archive.orderBy("batch_id", "ts", "offset", "partition").collect()
     for _, batch in itertools.groupby(rows, key=lambda r: r["batch_id"]):
         before = {asset: seen[-1][0] for asset, seen in last.items()}
         for r in batch:
-            key, seen = (r["ts"], r["partition"], r["offset"]), last.setdefault(r["asset"], [])
+            key, seen = (r["ts"], r["offset"], r["partition"]), last.setdefault(r["asset"], [])
             late = r["asset"] in before and key < before[r["asset"]]
             assert r["is_late"] == late
             for n in (1, 2, 3):
@@ -204,28 +223,94 @@ def test_pipeline_archives_each_message_once_across_restart(spark, small_dir):
             if not late:
                 seen.append((key, r["log_power"]))
 
-    batches = spark.read.parquet(os.path.join(out, "batches"))
-    predictions = spark.read.parquet(os.path.join(out, "predictions", PLANT_B.topic))
+
+def test_messages_are_scored_in_batches_of_one_partition(spark, pipeline):
+    batches = pipeline.table("batches")
     total, scored, largest = batches.agg(F.sum("messages"), F.sum("scored"), F.max("messages")).first()
-    both = predictions.count() + spark.read.parquet(os.path.join(out, "predictions", PLANT_A.topic)).count()
-    assert (total, scored) == (log.count(), both) and largest <= 100
-
-    metrics = spark.read.parquet(os.path.join(out, "batch_metrics")).where(
-        "model = 'power_forecast_b' AND metric = 'rmse'").collect()
-    for m in metrics:
-        errors = [(r["log_power"] - r["power_prediction"]) ** 2 for r in predictions.where(
-            f"batch_id = {m['batch_id']} AND log_power IS NOT NULL AND power_prediction IS NOT NULL").collect()]
-        assert m["n"] == len(errors)
-        assert (m["value"] is None and not errors) or math.isclose(m["value"], math.sqrt(sum(errors) / len(errors)))
-
-    # A batch that runs again leaves every table as it was.
-    tables = [f"archive/{PLANT_B.topic}", f"archive/{PLANT_A.topic}", f"predictions/{PLANT_B.topic}", "batches",
-              "batch_metrics"]
-
-    def contents():
-        return [sorted(map(str, spark.read.parquet(os.path.join(out, t)).collect())) for t in tables]
-
-    was = contents()
-    again = spark.read.schema(MESSAGE_LOG).parquet(os.path.join(folder, f"chunk={chunks[-1]:03d}"))
-    message_streams.batch_writer(out, fitted, os.path.join(ck, "last_readings"))(again, len(chunks) - 1)
-    assert contents() == was
+    predictions = pipeline.table("predictions", PLANT_A.topic).unionByName(pipeline.table("predictions", PLANT_B.topic))
+    assert (total, scored) == (pipeline.log.count(), predictions.count()) and largest <= 100
+    sizes = predictions.groupBy("plant", "partition", "batch").agg(F.count("*").alias("n"), F.min("offset").alias("first"),
+                                                                  F.max("offset").alias("last")).collect()
+    assert all(r.n <= 100 and r.first // 100 == r.last // 100 == r.batch for r in sizes)
+    ranges = {(r.partition, r.batch) for r in batches.where(f"topic = '{PLANT_B.topic}'").collect()}
+    assert {(r.partition, r.batch) for r in sizes if r.plant == "B"} <= ranges
+
+
+def _plain_metrics(rows):
+    """RMSE, MAE and R², accuracy and weighted F1 of one model's rows, straight from their definitions."""
+    power = [(r.log_power, r.power_prediction) for r in rows if None not in (r.log_power, r.power_prediction)]
+    state = [(r.state, r.state_prediction) for r in rows if None not in (r.state, r.state_prediction)]
+    found = {}
+    if power:
+        errors = [a - p for a, p in power]
+        mean = sum(a for a, _ in power) / len(power)
+        total = sum((a - mean) ** 2 for a, _ in power)
+        found |= {"rmse": math.sqrt(sum(e * e for e in errors) / len(power)), "mae": sum(map(abs, errors)) / len(power)}
+        if total > 1e-9:
+            found["r2"] = 1 - sum(e * e for e in errors) / total
+    if state:
+        found["accuracy"] = sum(a == p for a, p in state) / len(state)
+        found["f1"] = sum(2 * sum(a == p == c for a, p in state) / (sum(p == c for _, p in state) + sum(a == c for a, _ in state))
+                          for c, _ in state) / len(state)
+    return found
+
+
+@pytest.mark.parametrize("by", [("plant", "batch_id", "partition", "batch"), ("plant", "day"), ("plant",)])
+def test_quality_of_any_span_equals_one_pass_over_its_messages(spark, pipeline, by):
+    parts = pipeline.table("quality_parts", PLANT_A.topic).unionByName(pipeline.table("quality_parts", PLANT_B.topic))
+    got = {}
+    for r in model_quality(parts, *by).where("model LIKE 'power%' OR model LIKE 'next%'").collect():
+        got.setdefault(tuple(r[c] for c in by), {})[r.metric] = r.value
+    predictions = pipeline.table("predictions", PLANT_A.topic).unionByName(pipeline.table("predictions", PLANT_B.topic))
+    spans = {}
+    for r in predictions.withColumn("day", F.to_date("ts")).collect():
+        spans.setdefault(tuple(r[c] for c in by), []).append(r)
+    for span, rows in spans.items():
+        for metric, value in _plain_metrics(rows).items():
+            assert got[span][metric] == pytest.approx(value, rel=1e-6, abs=1e-9), (span, metric)
+
+
+def test_daily_quality_is_compared_with_training(spark, pipeline):
+    rows = message_streams.read_daily_quality(spark, pipeline.out, pipeline.fitted).collect()
+    assert {r.model for r in rows} == {"power_forecast_a", "product_count_a", "next_state_a", "power_forecast_b", "next_state_b"}
+    assert len({(r.model, r.day) for r in rows}) == len(rows)
+    for r in rows:
+        assert r.metric == ("accuracy" if r.model.startswith("next") else "rmse")
+        assert r.trained_value == pipeline.fitted[r.model[-1].upper()].reported[r.model, r.metric]
+        assert r.worse == (r.value < r.trained_value if r.metric == "accuracy" else r.value > r.trained_value)
+
+
+def test_alerts_are_the_messages_far_from_their_forecast(pipeline):
+    for plant in (PLANT_A, PLANT_B):
+        threshold = 3 * pipeline.fitted[plant.name].reported[f"power_forecast_{plant.name.lower()}", "rmse"]
+        want = {(r.partition, r.offset) for r in pipeline.table("predictions", plant.topic).collect()
+                if None not in (r.log_power, r.power_prediction) and abs(r.log_power - r.power_prediction) > threshold}
+        assert {(r.partition, r.offset) for r in pipeline.table("power_alerts", plant.topic).collect()} == want
+
+
+def test_refit_keeps_the_saved_models_and_scores_the_newest_messages(spark, small_dir, pipeline):
+    archives = {p.name: pipeline.table("archive", p.topic) for p in (PLANT_A, PLANT_B)}
+    saved = {p.name: latest_run(spark, small_dir, p) for p in (PLANT_A, PLANT_B)}
+    before = {name: file_states(spark, run) for name, run in saved.items()}
+    rows = {r.model: r for r in refit_on_archive(spark, small_dir, archives, pipeline.fitted).collect()}
+    assert len(rows) == 5 and {name: file_states(spark, run) for name, run in saved.items()} == before
+    assert {p.name: latest_run(spark, small_dir, p) for p in (PLANT_A, PLANT_B)} == saved
+    again = refit_on_archive(spark, small_dir, {k: v.repartition(3) for k, v in archives.items()}, pipeline.fitted)
+    for r in again.collect():
+        assert tuple(r)[2:4] == pytest.approx(tuple(rows[r.model])[2:4], rel=1e-12)
+    for plant in (PLANT_A, PLANT_B):
+        predictions = pipeline.table("predictions", plant.topic).orderBy("ts", "offset", "partition").collect()
+        newest = predictions[len(predictions) * 85 // 100:]
+        for model, metric in ((f"power_forecast_{plant.name.lower()}", "rmse"), (f"next_state_{plant.name.lower()}", "accuracy")):
+            row = rows[model]
+            assert row.saved_value == pytest.approx(_plain_metrics(newest)[metric], rel=1e-9)
+            better = row.refitted_value < row.saved_value if metric == "rmse" else row.refitted_value > row.saved_value
+            assert row.refit_better == better
+
+
+def test_a_repeated_batch_leaves_every_table_as_it_was(pipeline):
+    tables = [("archive", PLANT_B.topic), ("archive", PLANT_A.topic), ("predictions", PLANT_B.topic), ("batches",),
+              ("quality_parts", PLANT_B.topic), ("power_alerts", PLANT_A.topic)]
+    before = [sorted(map(str, pipeline.table(*t).collect())) for t in tables]
+    pipeline.repeat_last_batch()
+    assert [sorted(map(str, pipeline.table(*t).collect())) for t in tables] == before
