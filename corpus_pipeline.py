@@ -19,7 +19,11 @@ from plantpulse.session import stage_table, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below the threshold."""
+    """Documents whose toxicity score is below the threshold.
+
+    A null text scores like an empty one. Each row is judged by its own text, so rows that
+    repeat an id or a text stay or go on their own.
+    """
     score = toxicity_score(F.col("text"), toxicity_model(spark, data_dir))
     return docs.where(score < REJECT_SCORE)
 
@@ -27,30 +31,40 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group, and all others.
 
-    Documents without an id have no group and stay. Of rows that repeat an id, one stays.
+    Documents without an id have no group and stay, as do those without text. Of rows that
+    repeat both id and text one stays; rows that share an id but not the text are all kept.
     """
     groups = near_duplicate_groups(docs)
     kept = stage_table(groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id")
                        .agg((F.count("*") > 1).alias("repeated")), "kept")
     unique = docs.join(kept.where("NOT repeated"), "doc_id", "left_semi")
     if not kept.where("repeated").isEmpty():
-        unique = unique.union(docs.join(kept.where("repeated"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        unique = unique.union(docs.join(kept.where("repeated"), "doc_id", "left_semi")
+                             .dropDuplicates(["doc_id", "text"]))
     return unique.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with secrets masked in their texts."""
+    """All documents, with secrets masked in their texts; null texts stay null."""
     masked = docs.withColumn("text", without_secrets(F.col("text")))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the weighted mix of their sources takes them."""
+    """Documents as often as the weighted mix of their sources takes them.
+
+    The null source is one of the sources. Documents without words take no part of a budget, and
+    stay as often as the whole epochs of their source. Rows that repeat an id share a place in the order.
+    """
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of all documents with their places in training sequences."""
+    """Pieces of all documents with their places in training sequences.
+
+    A null or empty text is a piece of its end token alone, and repeated rows are packed as often as
+    they occur.
+    """
     return pack_documents(docs)
 
 
