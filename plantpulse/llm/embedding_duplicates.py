@@ -16,6 +16,10 @@ from plantpulse.llm.components import connected_components
 from plantpulse.session import stage_table
 
 MIN_COSINE = 0.95
+# Distance of two unit vectors at that cosine.
+LINK_CHORD = math.sqrt(2 - 2 * MIN_COSINE)
+# Cells in which a vector looks for links.
+VISITS = 4
 # The cells are fitted on about this many vectors per cell; all vectors are compared.
 FIT_PER_CELL = 64
 # Vectors per cell on average, and in a block at most.
@@ -46,43 +50,50 @@ def _fit_cells(vectors: DataFrame) -> np.ndarray:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def _nearest_cells(centres: np.ndarray):
-    """Adds to each vector its cell and its angle to that cell's centre."""
-    def nearest(batches):
+def _visited_cells(centres: np.ndarray, most: int):
+    """Adds to each vector its own cell and the cells in which it looks for links, its own included.
+
+    A vector can only have links in cells that are hardly further than its own: along the line
+    between two centres, the ends of a link lie no further apart than the link is long. Of
+    those cells it visits the ``most`` nearest.
+    """
+    between = np.linalg.norm(centres[:, None] - centres, axis=2) if len(centres) > 1 else np.zeros((1, 1))
+
+    def visit(batches):
         for whole in batches:
             for at in range(0, len(whole), 2048):
                 frame = whole.iloc[at:at + 2048]
-                cell, angle = np.zeros(len(frame), dtype=int), np.full(len(frame), math.pi)
-                if len(centres) > 1:
-                    score = _unit(np.vstack(frame["vector"].to_numpy())) @ centres.T
-                    cell, angle = score.argmax(axis=1), np.arccos(np.clip(score.max(axis=1), -1, 1))
-                yield frame.assign(cell=cell, angle=angle)
+                if len(centres) == 1:
+                    yield frame.assign(home=0, cells=[[0]] * len(frame))
+                    continue
+                score = _unit(np.vstack(frame["vector"].to_numpy())) @ centres.T
+                home = score.argmax(axis=1)
+                behind = score.max(axis=1, keepdims=True) - score
+                order = np.argsort(behind, axis=1, kind="stable")[:, :most]
+                near = np.take_along_axis(behind <= LINK_CHORD * between[home] + 1e-9, order, axis=1)
+                yield frame.assign(home=home, cells=[row[keep].tolist() for row, keep in zip(order, near)])
 
-    return nearest
+    return visit
 
 
-def _pack_blocks(centres: np.ndarray, blocks: np.ndarray, radius: np.ndarray):
-    """Turns a block into one row that names the blocks it must be compared with.
+def _pack_blocks(parts: np.ndarray):
+    """Turns a block into one row that names the blocks of its cell which it must be compared with.
 
-    Angles obey the triangle inequality: two cells can share a link only if their
-    centres are no further apart than both radii and the angle of a link together.
+    ``parts`` holds per cell the numbers of blocks of its own vectors and of its guests'. Own
+    blocks are compared with all, guests' only with own ones.
     """
-    starts = np.concatenate([[0], np.cumsum(blocks)])
-
     def pack(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        cell, part = key
-        # A sum per row is the same from either cell, so two blocks always agree to meet.
-        apart = np.arccos(np.clip((centres * centres[cell]).sum(axis=1), -1, 1))
-        near = apart <= (radius + radius[cell]) + (math.acos(MIN_COSINE) + 1e-6)
-        near[cell] = True
-        others = np.flatnonzero(np.repeat(near, blocks))
+        cell, guest, part = key
+        own, guests = parts[cell]
         exact = np.vstack(frame["vector"].to_numpy())
         with np.errstate(over="ignore"):
             short = exact.astype(np.float32)
         matrix = io.BytesIO()
         np.save(matrix, short if np.array_equal(short, exact) else exact)
-        return pd.DataFrame({"block": [starts[cell] + part], "others": [others], "ids": [frame["id"].to_numpy()],
-                             "copies": [frame["copies"].to_numpy()], "matrix": [matrix.getvalue()]})
+        return pd.DataFrame({"cell": [cell], "block": [part + own * guest], "others": [np.arange(own if guest else own + guests)],
+                             "ids": [frame["id"].to_numpy()], "copies": [frame["copies"].to_numpy()],
+                             "homes": [frame["home"].to_numpy()], "visits": [pd.DataFrame(frame["cells"].to_list()).fillna(-1).to_numpy(dtype=int).ravel()],
+                             "matrix": [matrix.getvalue()]})
 
     return pack
 
@@ -105,20 +116,30 @@ def _compare_blocks(frame: pd.DataFrame) -> pd.DataFrame:
     """Links within one block, or between the two blocks of a pair.
 
     Returns a row per linked vector: how many vectors it links with here, and the
-    smallest vector that it reaches. Pairs themselves never leave the task.
+    smallest vector that it reaches. Pairs themselves never leave the task. A pair of which
+    each vector visits the other's cell counts in the cell with the lower number.
     """
+    if len(frame) == 1 and frame["first"].iloc[0] != frame["second"].iloc[0]:
+        return pd.DataFrame({"id": [], "links": [], "lowest": []})  # the other block has no vectors
+    frame = frame.sort_values("block")
     sides = [np.load(io.BytesIO(matrix)).astype(float) for matrix in frame["matrix"]]
     x, y = _unit(sides[0]), _unit(sides[-1])
     ids, copies = np.concatenate(frame["ids"].to_list()), np.concatenate(frame["copies"].to_list())
+    visits, homes = frame["visits"].iloc[0].reshape(len(x), -1), frame["homes"].iloc[-1]
+    guests = homes < frame["cell"].iloc[0]
     left, right = [], []
     for at in range(0, len(x), 512):
         i, j = np.nonzero(x[at:at + 512] @ y.T >= MIN_COSINE)
+        if guests.any():
+            elsewhere = guests[j] & (visits[i + at] == homes[j][:, None]).any(axis=1)
+            i, j = i[~elsewhere], j[~elsewhere]
         i, j = i + at, j + len(ids) - len(y)
         left.append(i[i < j])
         right.append(j[i < j])
+    left, right = np.concatenate(left), np.concatenate(right)
     order = np.argsort(ids, kind="stable")
     rank = np.argsort(order)
-    i, j = rank[np.concatenate(left)], rank[np.concatenate(right)]
+    i, j = rank[left], rank[right]
     ids, copies = ids[order], copies[order]
     links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
     linked = links > 0
@@ -126,24 +147,26 @@ def _compare_blocks(frame: pd.DataFrame) -> pd.DataFrame:
                          "lowest": ids[_lowest_reachable(i, j, len(ids))][linked]})
 
 
-def _linked_vectors(entries: DataFrame) -> DataFrame:
+def _linked_vectors(entries: DataFrame, most: int) -> DataFrame:
     """Links among vectors of one length: per block pair and linked vector, its links and the lowest id reached."""
     centres = _fit_cells(entries)
     dealt = stage_table(entries.select("id", "copies", "vector").mapInPandas(
-        _nearest_cells(centres), "id long, copies long, vector array<double>, cell int, angle double"), "cells")
-    blocks, radius = np.zeros(len(centres), dtype=int), np.zeros(len(centres))
-    for row in dealt.groupBy("cell").agg(F.count("*").alias("rows"), F.max("angle").alias("radius")).collect():
-        blocks[row["cell"]], radius[row["cell"]] = -(-row["rows"] // BLOCK_ROWS), row["radius"]
-    parts = F.element_at(F.lit(blocks.tolist()), F.col("cell") + 1)
-    packed = dealt.groupBy("cell", F.pmod(F.xxhash64("id"), parts).alias("part")).applyInPandas(
-        _pack_blocks(centres, blocks, radius),
-        "block long, others array<long>, ids array<long>, copies array<long>, matrix binary")
+        _visited_cells(centres, most), "id long, copies long, vector array<double>, home int, cells array<int>"), "cells")
+    visits = dealt.withColumn("cell", F.explode("cells")).withColumn("guest", (F.col("cell") != F.col("home")).cast("int"))
+    parts = np.zeros((len(centres), 2), dtype=int)
+    for row in visits.groupBy("cell", "guest").count().collect():
+        parts[row["cell"], row["guest"]] = -(-row["count"] // BLOCK_ROWS)
+    own_parts = F.element_at(F.lit(parts.ravel().tolist()), 2 * F.col("cell") + F.col("guest") + 1)
+    packed = visits.groupBy("cell", "guest", F.pmod(F.xxhash64("id"), own_parts).alias("part")).applyInPandas(
+        _pack_blocks(parts), "cell int, block int, others array<int>, ids array<long>, copies array<long>, homes array<int>, "
+                             "visits array<int>, matrix binary")
     pairs = (packed.withColumn("other", F.explode("others")).drop("others")
              .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")))
-    return stage_table(pairs.groupBy("first", "second").applyInPandas(_compare_blocks, LINKS), "links")
+    return stage_table(pairs.groupBy("cell", "first", "second").applyInPandas(_compare_blocks, LINKS), "links")
 
 
-def embedding_groups(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def embedding_groups(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
+                     visits: int | None = VISITS) -> DataFrame:
     """Link vectors with a cosine of 0.95 or more and keep one per group.
 
     Returns one row per input row: ``vec_id, n_links, component_id, kept``.
@@ -151,9 +174,12 @@ def embedding_groups(embeddings: DataFrame, id_col: str = "vec_id", vector_col:
     smallest id reachable over links and ``kept`` marks the row with that id.
 
     Equal vectors become one entry with a count. Spherical k-means deals the
-    entries to cells, and cells are cut into blocks of bounded size. Each pair of
-    blocks is multiplied once, unless their cells are too far apart for any link,
-    so no link is missed. Only link counts and one link per vector leave a pair.
+    entries to cells. A vector is compared with all vectors of its own cell and of the
+    nearest others, ``visits`` cells in all, so the vectors that are moved grow with the table and
+    not with the number of cells. A link is missed only if neither end visits the other's
+    cell; with ``visits=None`` each vector visits every cell that can hold a link, and none is
+    missed. Cells are cut into blocks of bounded size, and each pair of blocks is multiplied
+    once. Only link counts and one link per vector leave a pair.
 
     Vectors that are null or zero, or that hold null, NaN or infinite components,
     link with nothing. Vectors of different lengths don't link; each length is compared
@@ -172,7 +198,7 @@ def embedding_groups(embeddings: DataFrame, id_col: str = "vec_id", vector_col:
     lengths = sorted(row[0] for row in entries.select(F.size("vector")).distinct().collect())
     found = entries.sparkSession.createDataFrame([], LINKS)
     for length in lengths:
-        found = found.union(_linked_vectors(entries.where(F.size("vector") == length)))
+        found = found.union(_linked_vectors(entries.where(F.size("vector") == length), visits))
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("lowest").alias("b")))

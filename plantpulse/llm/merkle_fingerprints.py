@@ -2,114 +2,111 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-from plantpulse.session import stage_table
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SECTION_PARAGRAPHS = 8
-# Leaves are pieces of a paragraph; the opening has finer ones, so short texts have several.
+# Leaves are pieces of a paragraph; a text begins with finer ones, so short texts have several.
 LEAF_CHARS, OPENING_CHARS, OPENING_LEAF_CHARS = 32, 64, 4
-NEIGHBOUR_ROWS = 1000
-MAX_BORDERS = 1000
 
+# Hexadecimal digits of a node, and of a leaf as the fingerprint shows it.
+_NODE, _LEAF = 16, 8
+_REST = 2**31 - 1
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out only once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _node(value: Column) -> Column:
+    return F.lpad(F.lower(F.hex(F.xxhash64(value))), _NODE, "0")
+
+
+def _nodes(branches: Column) -> Column:
+    return F.array_join(F.transform(branches, lambda b: F.substring(b, 1, _NODE)), "")
+
+
+def _pieces(text: Column, chars: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{chars}}}"), F.lit(0))
 
-def _digits(value: Column, digits: int) -> Column:
-    """Last hexadecimal digits of a value's 64-bit hash."""
-    return F.substring(F.lpad(F.hex(F.xxhash64(value)), 16, "0"), 17 - digits, digits)
+
+def _paragraph(text: Column, number: Column) -> Column:
+    """Node of a paragraph, made of its leaves' hashes, followed by the leaves."""
+    opening = F.concat(_pieces(F.substring(text, 1, OPENING_CHARS), OPENING_LEAF_CHARS),
+                       _pieces(F.substring(text, OPENING_CHARS + 1, _REST), LEAF_CHARS))
+    leaves = F.transform(F.when(number == 0, opening).otherwise(_pieces(text, LEAF_CHARS)), _node)
+    return _once(leaves, lambda hashes: F.concat(
+        _node(F.array_join(hashes, "")), F.array_join(F.transform(hashes, lambda h: F.substring(h, 1, _LEAF)), "")))
 
 
 def merkle_tree(text: Column) -> Column:
-    """Struct ``root, sections, leaves`` of a text; null counts as empty.
+    """The sections of a text's tree, each with its whole branch; null counts as empty.
 
-    A section node covers up to eight paragraphs (lines), the root all sections.
-    Leaves cover pieces within paragraphs, so an edit changes few of them.
+    Every level is hashed from the one below: the root from all sections, a section from up
+    to eight paragraphs (lines), and a paragraph from its leaves, which are short pieces of its
+    text. An edit changes one leaf and the nodes above it. A section is one string: its
+    node, then its paragraphs, each with its own node and its leaves.
     """
-    text = F.coalesce(text, F.lit(""))
-    paragraphs = F.transform(F.split(text, "\n"), lambda p: _digits(p, 16))
-    starts = F.sequence(F.lit(1), F.size(paragraphs), F.lit(SECTION_PARAGRAPHS))
-    sections = F.transform(starts, lambda i: _digits(F.array_join(F.slice(paragraphs, i, SECTION_PARAGRAPHS), ""), 8))
-    leaves = F.concat(
-        F.regexp_extract_all(F.substring(text, 1, OPENING_CHARS), F.lit(rf"(?s).{{1,{OPENING_LEAF_CHARS}}}"), F.lit(0)),
-        F.regexp_extract_all(text, F.lit(rf"[^\n]{{1,{LEAF_CHARS}}}"), F.lit(0)))
-    return F.struct(F.md5(F.array_join(paragraphs, "")).alias("root"), sections.alias("sections"),
-                    F.transform(leaves, lambda x: _digits(x, 8)).alias("leaves"))
+    def section(paragraphs: Column) -> Column:
+        return F.concat_ws(" ", _node(_nodes(paragraphs)), F.array_join(paragraphs, " "))
+
+    return _once(F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), _paragraph), lambda paragraphs: F.transform(
+        F.sequence(F.lit(1), F.size(paragraphs), F.lit(SECTION_PARAGRAPHS)),
+        lambda i: _once(F.slice(paragraphs, i, SECTION_PARAGRAPHS), section)))
 
 
 def fingerprint_text(tree: Column) -> Column:
-    """A tree as one string: root, section nodes and leaves; equal texts give equal strings."""
-    return F.concat_ws(":", tree["root"], F.array_join(tree["sections"], "."), F.array_join(tree["leaves"], ""))
+    """A tree as one string: the root, then all branches; equal texts give equal strings."""
+    return F.concat_ws(":", F.md5(_nodes(tree)), F.array_join(tree, ":"))
+
+
+def _paragraphs(sections: Column) -> Column:
+    return F.flatten(F.transform(sections, lambda s: F.split(F.substring(s, _NODE + 2, _REST), " ")))
+
+
+def _leaves(paragraphs: Column) -> Column:
+    return F.flatten(F.transform(paragraphs, lambda p: _pieces(F.substring(p, _NODE + 1, _REST), _LEAF)))
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Share of distinct leaves that two trees have in common; 1 for equal roots."""
-    most = F.greatest(F.size(F.array_distinct(left["leaves"])), F.size(F.array_distinct(right["leaves"])))
-    common = F.size(F.array_intersect(left["leaves"], right["leaves"]))
-    return F.when(left["root"] == right["root"], 1.0).otherwise(F.coalesce(common / F.nullif(most, F.lit(0)), F.lit(0.0)))
+    """How much of two trees is the same: 1 for equal texts, 0 if no leaf is.
+
+    Equal branches are left out, level by level; what differs is the share of distinct leaves that
+    only one of the trees has, of the tree where that share is larger.
+    """
+    def only(a: Column, b: Column) -> Column:
+        paragraphs, others = _paragraphs(F.array_except(a, b)), _paragraphs(F.array_except(b, a))
+        apart = F.array_except(_leaves(F.array_except(paragraphs, others)), _leaves(F.array_except(others, paragraphs)))
+        return F.size(apart) / F.greatest(F.lit(1), F.size(F.array_distinct(_leaves(_paragraphs(a)))))
+
+    blank = F.size(_leaves(_paragraphs(left))) * F.size(_leaves(_paragraphs(right))) == 0
+    return F.when(left == right, 1.0).when(blank, 0.0).otherwise(1 - F.greatest(only(left, right), only(right, left)))
 
 
 def changed_sections(left: Column, right: Column) -> Column:
     """Numbers (from 0) of the sections in which two trees differ."""
-    both = F.arrays_zip(left["sections"].alias("a"), right["sections"].alias("b"))
+    both = F.arrays_zip(left.alias("a"), right.alias("b"))
     marked = F.transform(both, lambda s, i: F.when(~s["a"].eqNullSafe(s["b"]), i))
     return F.filter(marked, lambda i: i.isNotNull())
 
 
-def _order_bucket(docs: DataFrame) -> Column:
-    """Number of the id range that a document lies in, rising with the id.
+def compare_versions(versions: DataFrame) -> DataFrame:
+    """Fingerprint documents and their edited versions, and say how alike they are.
 
-    Quantiles cut the ids into at most a thousand ranges of about equal row counts;
-    in larger tables each range is cut evenly again.
-    """
-    rows = docs.count()
-    coarse = min(MAX_BORDERS, -(-max(rows, 1) // NEIGHBOUR_ROWS))
-    fine = -(-max(rows, 1) // (coarse * NEIGHBOUR_ROWS))
-    shares = [i / coarse for i in range(coarse + 1)]
-    borders = docs.agg(F.percentile_approx("doc_id", shares, 10 * MAX_BORDERS)).first()[0] or [0, 0]
-    borders = sorted(set(borders)) if len(set(borders)) > 1 else [borders[0], borders[0] + 1]
-    table, doc_id = F.array(*[F.lit(b).cast("long") for b in borders]), F.coalesce("doc_id", F.lit(borders[0]))
-    at = F.greatest(F.lit(1), F.least(F.lit(len(borders) - 1), F.size(F.filter(table, lambda b: b <= doc_id))))
-    low, high = F.get(table, at - 1), F.get(table, at)
-    part = F.floor((doc_id - low) * fine / (high - low + 1)) if fine > 1 else F.lit(0)
-    return (at * fine + part).cast("long")
-
-
-def edited_fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprint every document and a version whose last third comes from its neighbour.
-
-    ``docs`` has ``doc_id, text``. The neighbour is the next document by descending
-    id, for the last one the first. Returns ``doc_id, n_chars, edited_sha256,
-    fingerprint, edited_fingerprint, near_edited, near_next, changed_sections``.
-
-    Texts move once, to their id range; within it a window gives the neighbour, and
-    one row per range carries over to the range before. Null texts are empty, null
-    ids come last, and rows that repeat an id are each other's neighbours.
+    ``versions`` has ``doc_id, text, edited, other``: a text, its edited version, and another text
+    to compare it with. Returns per row ``doc_id, n_chars, edited_sha256, fingerprint,
+    edited_fingerprint, near_edited, near_next, changed_sections``; ``near_next`` is the likeness to
+    the other text and the sections are those that the edit changed. Null texts are empty.
+    Each row is judged alone, so null and repeated ids change nothing.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    placed = docs.withColumn("bucket", _order_bucket(docs.select("doc_id")))
-    # The first document of every range follows the last one of the range above it.
-    tops = stage_table(placed.groupBy("bucket").agg(F.max("doc_id").alias("doc_id")), "range-tops")
-    heads = (placed.join(tops, ["bucket", "doc_id"]).groupBy("bucket").agg(F.max("text").alias("text")))
-    down = Window.orderBy(F.desc("bucket"))
-    following = heads.select("bucket", F.coalesce(F.lead("text").over(down), F.first("text").over(down)).alias("text"))
-    following = following.select("bucket", F.col("text").alias("other_text"), merkle_tree(F.col("text")).alias("other_tree"))
-
-    within = Window.partitionBy("bucket").orderBy(F.col("doc_id").desc_nulls_last(), F.desc("text"))
-    trees = placed.repartition("bucket").withColumn("tree", merkle_tree(F.col("text")))
-    paired = (trees.withColumn("next", F.lead(F.struct("text", "tree")).over(within))
-              .join(following, "bucket")
-              .withColumn("next_text", F.coalesce("next.text", "other_text"))
-              .withColumn("next_tree", F.coalesce("next.tree", "other_tree")))
-    n_chars = F.length("text")
-    replaced = F.floor(n_chars / 3).cast("int")
-    edited = paired.withColumn("edited", F.concat(F.substring("text", F.lit(1), n_chars - replaced),
-                                                  F.substring("next_text", F.lit(1), replaced)))
-    # Each tree is used several times; a one-row generator keeps it from being worked out again.
-    edited = edited.select("doc_id", n_chars.cast("long").alias("n_chars"), "tree", "next_tree",
-                           F.sha2("edited", 256).alias("edited_sha256"),
-                           F.explode(F.array(merkle_tree(F.col("edited")))).alias("edited_tree"))
-    tree, other = F.col("tree"), F.col("edited_tree")
-    return edited.select("doc_id", "n_chars", "edited_sha256", fingerprint_text(tree).alias("fingerprint"),
-                         fingerprint_text(other).alias("edited_fingerprint"),
-                         likeness(tree, other).alias("near_edited"), likeness(tree, F.col("next_tree")).alias("near_next"),
-                         changed_sections(tree, other).alias("changed_sections"))
+    texts = versions.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "edited", "other")])
+    # Trees are used several times; a one-row generator keeps them from being worked out again.
+    trees = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                         F.inline(F.array(F.struct(*[merkle_tree(F.col(c)).alias(c) for c in ("text", "edited", "other")]))))
+    tree, edited, other = F.col("text"), F.col("edited"), F.col("other")
+    return trees.select("doc_id", "n_chars", "edited_sha256", fingerprint_text(tree).alias("fingerprint"),
+                        fingerprint_text(edited).alias("edited_fingerprint"), likeness(tree, edited).alias("near_edited"),
+                        likeness(tree, other).alias("near_next"), changed_sections(tree, edited).alias("changed_sections"))

@@ -9,7 +9,6 @@ from plantpulse.llm.embedding_duplicates import embedding_groups
 from plantpulse.llm.importance_sampling import draw_for_target
 from plantpulse.llm.language_profiles import LanguageModel, identify_languages, language_profiles
 from plantpulse.llm.main_text import page_texts
-from plantpulse.llm.merkle_fingerprints import edited_fingerprints
 from plantpulse.llm.mixing import mix_report
 from plantpulse.llm.near_duplicates import near_duplicate_groups
 from plantpulse.llm.packing import pack_documents
@@ -86,11 +85,6 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_texts(_table(spark, data_dir, "pages"))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merkle fingerprint of every document and of an edited version of it."""
-    return edited_fingerprints(_table(spark, data_dir, "documents"))
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from the languages of those that are not held out."""
     docs = _table(spark, data_dir, "documents")

@@ -39,10 +39,10 @@ def _vectors():
     return [(int(i) * 2 + 5, rows[j]) for i, j in enumerate(order)]
 
 
-def _assert_exact(spark, rows, usual):
+def _assert_exact(spark, rows, usual, visits=None):
     table = spark.createDataFrame([(i, v, 1, 2) for i, v in rows],
                                   "vec_id long, embedding array<double>, label int, block int")
-    got = [(r.vec_id, (r.n_links, r.component_id), r.kept) for r in embedding_groups(table).collect()]
+    got = [(r.vec_id, (r.n_links, r.component_id), r.kept) for r in embedding_groups(table, visits=visits).collect()]
     want = brute_force(rows, usual)
     assert len(got) == len(rows) and {i: found for i, found, _ in got} == want
     assert all(kept == (i == component) for i, (_, component), kept in got)
@@ -61,6 +61,16 @@ def test_links_across_cells(spark, monkeypatch):
     _assert_exact(spark, [(i, [float(np.cos(a)), float(np.sin(a)), 0.1]) for i, a in enumerate(angles)], 3)
 
 
+def test_few_visits_find_nearly_all_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "CELL_ROWS", 40)
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 60)
+    rows = [(i, v) for i, v in _vectors() if v and len(v) == 16 and None not in v]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want, got = brute_force(rows, 16), {r.vec_id: r.n_links for r in embedding_groups(table).collect()}
+    assert all(got[i] <= n for i, (n, _) in want.items())
+    assert sum(got.values()) >= 0.97 * sum(n for n, _ in want.values())
+
+
 def test_each_length_is_a_table_of_its_own(spark):
     rows = [(i, [1.0 + i % 3, 2.0, 3.0][:2 + i % 2]) for i in range(12)]
     got = {r.vec_id: (r.n_links, r.component_id) for r in
