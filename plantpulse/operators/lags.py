@@ -36,10 +36,13 @@ def with_time_buckets(df: DataFrame, key: str = "asset", ts: str = "ts",
                       crowded_rows: int = CROWDED_HOUR_ROWS) -> DataFrame:
     """Add ``_bucket``: the second a row's hour starts with, or its own second in crowded hours.
 
-    An hour is crowded for a series that has more than ``crowded_rows`` rows in it.
+    An hour is crowded for a series that has more than ``crowded_rows`` rows in it. A
+    smaller table has none, which its row count tells.
     """
     second = unix_seconds_floor(ts)
     hour = second - F.pmod(second, F.lit(3600))
+    if df.count() <= crowded_rows:
+        return df.withColumn("_bucket", hour)
     hours = df.groupBy(key, hour.alias("_hour")).count().where(F.col("count") > crowded_rows)
     crowded = stage_table(hours.select(F.col(key).alias("_series"), "_hour"), "crowded-hours")
     n = crowded.count()

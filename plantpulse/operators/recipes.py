@@ -76,6 +76,11 @@ def plant_recipes(plant: str) -> list[Recipe]:
     return [r for r in RECIPES.values() if r.plant == plant]
 
 
+def forecasts(plant: str) -> list[Recipe]:
+    """The plant's forests, which predict an actual value."""
+    return [r for r in plant_recipes(plant) if r.kind in (REGRESSION, CLASSIFICATION)]
+
+
 def resolve_features(df: DataFrame, recipe: Recipe) -> list[str]:
     """The recipe's features in order; fails if one is missing, as that would be another model."""
     missing = [f for f in recipe.features if f not in df.columns]
@@ -115,14 +120,15 @@ def is_zero_vector(col: str) -> Column:
     return F.forall(vector_to_array(F.col(col)), lambda x: x == 0)
 
 
-def fit_supervised(recipe: Recipe, train: DataFrame) -> PipelineModel:
-    """Forest regression or classification on the training rows."""
+def fit_supervised(recipe: Recipe, train: DataFrame, **settings: int) -> PipelineModel:
+    """Forest regression or classification on the training rows, with ``FOREST`` settings but for those given."""
     features = resolve_features(train, recipe)
     rows = train.withColumn("label", _label(recipe))
     if recipe.kind == REGRESSION:
-        est = RandomForestRegressor(featuresCol="features", labelCol="label", seed=SEED, **FOREST)
+        est = RandomForestRegressor(featuresCol="features", labelCol="label", seed=SEED, **FOREST | settings)
     else:
-        est = RandomForestClassifier(featuresCol="features", labelCol="label", impurity="gini", seed=SEED, **FOREST)
+        est = RandomForestClassifier(featuresCol="features", labelCol="label", impurity="gini", seed=SEED,
+                                     **FOREST | settings)
     return Pipeline(stages=[*feature_stages(recipe, features), est]).fit(rows)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.schemas import LANDING_LINES
 from plantpulse.session import stage_table, table_path
-from plantpulse.sources.landing import landing_quarantine, landing_rows
+from plantpulse.sources.landing import landing_quarantine, split_landing
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +15,9 @@ def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings of every valid landed line; invalid lines are written to a quarantine table."""
-    landing_csv_quarantine(spark, data_dir)
-    return landing_rows(landing_lines(spark, data_dir))
+    rows, quarantine = split_landing(landing_lines(spark, data_dir))
+    stage_table(quarantine, "landing_quarantine", keep=True)
+    return rows
 
 
 def landing_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

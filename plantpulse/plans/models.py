@@ -28,7 +28,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
@@ -49,7 +49,7 @@ from plantpulse.plans.features import (
     training_columns,
     usable_readings,
 )
-from plantpulse.schemas import PLANT_A, PLANT_B, PLANTS, Plant
+from plantpulse.schemas import LAG_OFFSETS, PLANT_A, PLANT_B, PLANTS, Plant
 from plantpulse.session import list_names, path_exists, shared_dir, stage_table
 
 METRIC_SCHEMA = "model string, metric string, value double, n_test bigint"
@@ -171,7 +171,7 @@ def train_plant(spark: SparkSession, data_dir: str, plant: Plant, save: bool = T
     models: dict[str, PipelineModel] = {}
     k_table = None
     k = 0
-    supervised = [r for r in rc.plant_recipes(plant.name) if r.kind in (rc.REGRESSION, rc.CLASSIFICATION)]
+    supervised = rc.forecasts(plant.name)
     with ThreadPoolExecutor(FIT_PARALLELISM) as pool:
         fitted_models = pool.map(lambda r: rc.fit_supervised(r, rc.complete_rows(train, r)), supervised)
         models.update({r.name: m for r, m in zip(supervised, fitted_models)})
@@ -222,6 +222,16 @@ def scored_rows(recipe: rc.Recipe, model: PipelineModel, rows: DataFrame) -> Dat
     return rc.score(recipe, model, rc.complete_rows(rows, recipe))
 
 
+def main_metric(recipe: rc.Recipe, model: PipelineModel, rows: DataFrame) -> tuple[str, float | None, int]:
+    """Accuracy of a state model or RMSE of a regression on complete rows, with the metric's name and the row count."""
+    scored = rc.score(recipe, model, rows)
+    if recipe.kind == rc.CLASSIFICATION:
+        found, metric = metrics.classification_metrics(scored, recipe.target, "prediction").first(), "accuracy"
+    else:
+        found, metric = metrics.regression_metrics(scored, recipe.target, "prediction").first(), "rmse"
+    return metric, found[metric], found["n"]
+
+
 def silhouette(clustered: DataFrame, features: str, cluster: str) -> float | None:
     """Mean silhouette with squared Euclidean distance (a one-row cluster scores 0).
 
@@ -260,16 +270,29 @@ def _evaluate_recipe(recipe: rc.Recipe, model: PipelineModel, test: DataFrame, n
     return [(recipe.name, "silhouette", silhouette(scored, recipe.space, "cluster"), n_test)]
 
 
-def holdout(spark: SparkSession, data_dir: str, fitted: PlantModels,
-            lags: bool = True) -> tuple[DataFrame, DataFrame, int]:
-    """All usable rows featurized with the saved fit, the hold-out rows, and their count."""
-    usable, _ = usable_readings(spark, data_dir, fitted.plant)
-    usable = reusable(usable)
+def holdout(spark: SparkSession, data_dir: str, fitted: PlantModels) -> tuple[DataFrame, int]:
+    """Hold-out rows featurized with the saved fit, and their count.
+
+    Lags reach back over the cut, so each asset's last training rows are kept for them and
+    left out at the end. Lags of earlier rows are never computed.
+    """
+    usable = reusable(usable_readings(spark, data_dir, fitted.plant)[0])
     cut = chronological_cut(usable, TRAIN_FRACTION)
-    marked = usable.withColumn("is_train", cut.train_mask())
-    rows = (featurize(marked, fitted.plant, fitted.fit) if lags
-            else row_features(marked, fitted.plant, fitted.fit.labels))
-    return rows, rows.where(~F.col("is_train")), cut.n - cut.n_train
+    newest = Window.partitionBy("asset").orderBy(F.col("ts").desc(), F.col("reading_id").desc())
+    before = (usable.where(cut.train_mask()).withColumn("_age", F.row_number().over(newest))
+              .where(F.col("_age") <= max(LAG_OFFSETS)).drop("_age"))
+    rows = reusable(before.withColumn("is_train", F.lit(True))
+                    .unionByName(usable.where(~cut.train_mask()).withColumn("is_train", F.lit(False))))
+    return featurize(rows, fitted.plant, fitted.fit).where("NOT is_train"), cut.n - cut.n_train
+
+
+def rows_without_lags(spark: SparkSession, data_dir: str, fitted: PlantModels, test_only: bool = False) -> DataFrame:
+    """All usable rows, or the hold-out ones, with the features that depend on the row alone."""
+    usable = usable_readings(spark, data_dir, fitted.plant)[0]
+    if test_only:
+        usable = reusable(usable)
+        usable = usable.where(~chronological_cut(usable, TRAIN_FRACTION).train_mask())
+    return row_features(usable, fitted.plant, fitted.fit.labels)
 
 
 # ---------------------------------------------------------------------- jobs
@@ -289,7 +312,7 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for plant in (PLANT_A, PLANT_B):
         fitted = load_plant(spark, data_dir, plant)
-        _, test, n_test = holdout(spark, data_dir, fitted)
+        test, n_test = holdout(spark, data_dir, fitted)
         test = test.persist()
         rows += evaluate(fitted, test, n_test)
         test.unpersist()
@@ -314,7 +337,7 @@ def select_k_b(spark: SparkSession, data_dir: str) -> DataFrame:
 def _predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     recipe = rc.RECIPES[name]
     fitted = load_plant(spark, data_dir, PLANTS[recipe.plant])
-    _, test, _ = holdout(spark, data_dir, fitted)
+    test, _ = holdout(spark, data_dir, fitted)
     scored = scored_rows(recipe, fitted.models[name], test)
     return scored.select("reading_id", F.col(recipe.target).cast("double").alias("actual"), "prediction")
 
@@ -347,8 +370,7 @@ def next_state_b(spark: SparkSession, data_dir: str) -> DataFrame:
 def _clusters(spark: SparkSession, data_dir: str, name: str, test_only: bool = False) -> DataFrame:
     recipe = rc.RECIPES[name]
     fitted = load_plant(spark, data_dir, PLANTS[recipe.plant])
-    rows, test, _ = holdout(spark, data_dir, fitted, lags=any("_lag" in f for f in recipe.features))
-    return scored_rows(recipe, fitted.models[name], test if test_only else rows)
+    return scored_rows(recipe, fitted.models[name], rows_without_lags(spark, data_dir, fitted, test_only))
 
 
 def item_clusters_a(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,8 +387,7 @@ def product_count_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree regression of plant B's k-means ids on hold-out rows (not a real count)."""
     recipe = rc.RECIPES["product_count_b"]
     fitted = load_plant(spark, data_dir, PLANT_B)
-    _, test, _ = holdout(spark, data_dir, fitted)
-    scored = scored_rows(recipe, fitted.models[recipe.name], test)
+    scored = scored_rows(recipe, fitted.models[recipe.name], rows_without_lags(spark, data_dir, fitted, test_only=True))
     return scored.select("reading_id", F.col("pseudo_label").cast("int").alias("pseudo_label"), "prediction")
 
 
@@ -461,7 +482,7 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     for plant in (PLANT_A, PLANT_B):
         fitted, _ = train_plant(spark, data_dir, plant, save=False)
         root = new_run(spark, data_dir, plant)
-        _, test, _ = holdout(spark, data_dir, fitted)
+        test, _ = holdout(spark, data_dir, fitted)
         index = None
         if plant.name == "B":
             usable, _ = usable_readings(spark, data_dir, plant)

@@ -80,15 +80,28 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def landing_rows(lines: DataFrame) -> DataFrame:
     """Typed readings of the valid lines."""
-    c = classify_lines(lines).where(F.col("_kind") == "row")
-    return c.select("file_name", "line_no",
-                    *[F.col(f"_v_{n}").alias(n) for n in ROW_COLUMNS[2:]])
+    return _rows(classify_lines(lines))
 
 
 def landing_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that are neither skipped nor valid, verbatim, with a reason."""
-    c = classify_lines(lines).where(F.col("_kind") == "bad")
-    return c.select("file_name", "line_no", "line", F.col("_reason").alias("reason"))
+    return _quarantine(classify_lines(lines))
+
+
+def split_landing(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both the typed readings and the quarantine; every line is parsed once and its result stored."""
+    parsed = classify_lines(lines).where("_kind != 'skip'")
+    stored = stage_table(parsed.withColumn("line", F.when(F.col("_kind") == "bad", F.col("line"))), "parsed-lines")
+    return _rows(stored), _quarantine(stored)
+
+
+def _rows(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("_kind") == "row").select(
+        "file_name", "line_no", *[F.col(f"_v_{n}").alias(n) for n in ROW_COLUMNS[2:]])
+
+
+def _quarantine(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("_kind") == "bad").select("file_name", "line_no", "line", F.col("_reason").alias("reason"))
 
 
 def read_landing_folder(spark: SparkSession, folder: str, stream: bool = False,

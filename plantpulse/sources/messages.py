@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from plantpulse.functions.columns import compute_once, nan_to_null, parse_instant
 from plantpulse.schemas import PLANT_A, PLANT_B, Plant
+from plantpulse.session import stage_table
 
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _INT_MAX = 2 ** 31 - 1
@@ -97,10 +98,7 @@ def decode_messages(log: DataFrame, plant: Plant) -> DataFrame:
     Redelivered copies stay separate rows; nothing is sorted or removed.
     """
     docs = with_document(log.where(F.col("topic") == plant.topic)).where(F.col("_reason").isNull())
-    fields = extract_fields(docs, [f.name for f in plant.message_fields])
-    return fields.select(
-        "partition", "offset", F.col("timestamp").alias("broker_ts"),
-        *[_typed_field(f).alias(f.name) for f in plant.message_fields])
+    return _typed(docs, plant).drop("topic")
 
 
 def quarantine_messages(log: DataFrame) -> DataFrame:
@@ -110,6 +108,21 @@ def quarantine_messages(log: DataFrame) -> DataFrame:
                     F.col("value").alias("raw_value"), F.col("_reason").alias("reason")))
 
 
+def split_messages(log: DataFrame, plant: Plant) -> tuple[DataFrame, DataFrame]:
+    """Both a plant's typed readings and its quarantine; every message is parsed once and its result stored."""
+    docs = with_document(log.where(F.col("topic") == plant.topic))
+    stored = stage_table(_typed(docs, plant, F.when(F.col("_reason").isNotNull(), F.col("value")).alias("raw_value"),
+                                F.col("_reason").alias("reason")), "decoded")
+    return (stored.where("reason IS NULL").drop("topic", "raw_value", "reason"),
+            stored.where("reason IS NOT NULL").select("topic", "partition", "offset", "broker_ts", "raw_value", "reason"))
+
+
+def _typed(docs: DataFrame, plant: Plant, *more: Column) -> DataFrame:
+    fields = extract_fields(docs, [f.name for f in plant.message_fields])
+    return fields.select("topic", "partition", "offset", F.col("timestamp").alias("broker_ts"),
+                         *[_typed_field(f).alias(f.name) for f in plant.message_fields], *more)
+
+
 def message_timestamps(log: DataFrame) -> DataFrame:
     """Reading-time text of every decodable message with a string ts, and its instant."""
     docs = extract_fields(with_document(log).where(F.col("_reason").isNull()), ["ts"])

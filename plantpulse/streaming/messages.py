@@ -47,6 +47,8 @@ from plantpulse.streaming.quality import model_quality, quality_parts, scoring_b
 log = logging.getLogger(__name__)
 
 DEPTH = max(LAG_OFFSETS)
+# Batches from one snapshot of all assets' last readings to the next.
+SNAPSHOT_BATCHES = 20
 # A deviation of more than this many root mean squared errors is an alert.
 ALERT_ERRORS = 3.0
 
@@ -127,11 +129,20 @@ class PipelineOutputs:
         return os.path.join(self.out_dir, name)
 
 
-def _previous_tail(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The assets' last readings as the newest batch before ``batch_id`` left them."""
+def _last_snapshot(batch_id: int) -> int:
+    """The newest batch before this one that stored the last readings of all assets."""
+    return (batch_id - 1) // SNAPSHOT_BATCHES * SNAPSHOT_BATCHES
+
+
+def _last_readings(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """Every asset's last readings before a batch: those that its newest earlier batch left."""
     ids = [int(name.split("=")[1]) for name in list_names(spark, folder) if name.startswith("batch_id=")]
-    earlier = [i for i in ids if i < batch_id]
-    return spark.read.parquet(os.path.join(folder, f"batch_id={max(earlier)}")) if earlier else None
+    earlier = [os.path.join(folder, f"batch_id={i}") for i in ids if _last_snapshot(batch_id) <= i < batch_id]
+    if not earlier:
+        return None
+    rows = spark.read.option("basePath", folder).parquet(*earlier)
+    newest = F.max("batch_id").over(Window.partitionBy("asset"))
+    return rows.withColumn("_newest", newest).where("batch_id = _newest").drop("batch_id", "_newest")
 
 
 def _archive_batch(batch: DataFrame, batch_id: int, fitted: PlantModels, out_dir: str, tails: str) -> DataFrame:
@@ -143,7 +154,10 @@ def _archive_batch(batch: DataFrame, batch_id: int, fitted: PlantModels, out_dir
         write_batch(bad.select("partition", "offset", "ts", "asset"),
                     os.path.join(out_dir, "feature_quarantine", plant.topic), batch_id)
         folder = os.path.join(tails, plant.topic)
-        rows, tail = with_stream_lags(usable, _previous_tail(spark, folder, batch_id), plant)
+        before = _last_readings(spark, folder, batch_id)
+        if before is not None and batch_id % SNAPSHOT_BATCHES:
+            before = before.join(usable.select("asset").distinct(), "asset", "left_semi")
+        rows, tail = with_stream_lags(usable, before, plant)
         archive = os.path.join(out_dir, "archive", plant.topic)
         rows = apply_lag_fills(rows, fitted.fit.fills).select(*(ARCHIVE_A if plant.name == "A" else ARCHIVE_B))
         write_batch(rows, archive, batch_id)
@@ -204,8 +218,9 @@ def scoring_batches(log: DataFrame, predictions: DataFrame) -> DataFrame:
 def batch_writer(out_dir: str, fitted: dict[str, PlantModels], tails: str):
     """The ``foreachBatch`` function that archives, scores and measures a micro-batch.
 
-    ``tails`` is the folder for the assets' last readings. A retried batch needs those
-    of the batch before it; older ones that this writer made are deleted.
+    ``tails`` is the folder for the assets' last readings. A batch stores those of its own
+    assets, and every ``SNAPSHOT_BATCHES`` batches those of all. Folders that no retried batch
+    needs any more are deleted if this writer made them.
     """
     written: list[int] = []
 
@@ -223,7 +238,7 @@ def batch_writer(out_dir: str, fitted: dict[str, PlantModels], tails: str):
                 scored_b.withColumn("topic", F.lit(PLANT_B.topic)))
             write_batch(scoring_batches(batch, scored), os.path.join(out_dir, "batches"), batch_id)
             written.append(batch_id)
-            while len(written) > 2:
+            while written[0] < _last_snapshot(batch_id):
                 old = written.pop(0)
                 for plant in (PLANT_A, PLANT_B):
                     drop_table(batch.sparkSession, os.path.join(tails, plant.topic, f"batch_id={old}"))

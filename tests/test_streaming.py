@@ -186,16 +186,21 @@ def pipeline(spark, small_dir):
         message_streams.start_message_pipeline(spark, stream, fitted, out, ck).query.awaitTermination()
 
     chunks = sorted(r[0] for r in numbered.select("chunk").distinct().collect())
-    land(chunks[:2])
-    run()
-    land(chunks[2:])
-    run()
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(message_streams, "SNAPSHOT_BATCHES", 3)
+        land(chunks[:2])
+        run()
+        land(chunks[2:])
+        run()
     last = spark.read.schema(MESSAGE_LOG).parquet(os.path.join(folder, f"chunk={chunks[-1]:03d}"))
 
     def repeat_last_batch():
         message_streams.batch_writer(out, fitted, os.path.join(ck, "last_readings"))(last, len(chunks) - 1)
 
-    return SimpleNamespace(fitted=fitted, log=log, out=out, repeat_last_batch=repeat_last_batch,
+    def last_readings(plant):
+        return spark.read.parquet(os.path.join(ck, "last_readings", plant.topic))
+
+    return SimpleNamespace(last_readings=last_readings, fitted=fitted, log=log, out=out, repeat_last_batch=repeat_last_batch,
                            table=lambda *names: spark.read.parquet(os.path.join(out, *names)))
 
 
@@ -224,6 +229,15 @@ def test_pipeline_archives_each_message_once_across_restart(spark, small_dir, pi
                 seen.append((key, r["log_power"]))
 
 
+def test_a_batch_stores_the_last_readings_of_its_own_assets(pipeline):
+    archive = pipeline.table("archive", PLANT_B.topic)
+    stored = pipeline.last_readings(PLANT_B)
+    own = {(r.batch_id, r.asset) for r in archive.select("batch_id", "asset").distinct().collect()}
+    found = {(r.batch_id, r.asset) for r in stored.select("batch_id", "asset").distinct().collect()}
+    assert {f for f in found if f[0] % 3} == {o for o in own if o[0] % 3 and o[0] in {b for b, _ in found}}
+    assert {a for b, a in found if b == 3} == {a for b, a in own if b <= 3}
+
+
 def test_messages_are_scored_in_batches_of_one_partition(spark, pipeline):
     batches = pipeline.table("batches")
     total, scored, largest = batches.agg(F.sum("messages"), F.sum("scored"), F.max("messages")).first()
