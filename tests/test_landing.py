@@ -173,3 +173,21 @@ def test_quarantine_is_found_by_name(spark, mid_dir, small_dir):
     landing_csv_quarantine(spark, small_dir)
     newest = landing_csv_quarantine(spark, mid_dir)
     assert sorted(kept_table(spark, "landing_quarantine").collect()) == sorted(newest.collect())
+
+
+def test_lines_of_a_streamed_file_do_not_carry_its_text(spark, tmp_path):
+    from plantpulse.sources.landing import read_landing_folder
+    lines = read_landing_folder(spark, str(tmp_path), stream=True)
+    above, below = lines._jdf.queryExecution().analyzed().toString().split("Generate ", 1)
+    assert "split(" not in above and "split(" in below
+
+
+def test_ranked_table_is_written_in_stretches(spark, tmp_path):
+    from plantpulse.streaming.landing import _kpi_writer
+    groups = spark.range(1000).selectExpr("int(id) AS asset", "double(id * 7 % 500) AS power_sum", "1L AS power_n",
+                                          "1.0D AS power_peak")
+    _kpi_writer(str(tmp_path))(groups, 0)
+    files = sorted((tmp_path / "power_by_asset").glob("part-*.parquet"))
+    assert len(files) > 1
+    rows = [(r.asset, r.average_power) for f in files for r in spark.read.parquet(str(f)).collect()]
+    assert rows == sorted(((i, float(i * 7 % 500)) for i in range(1000)), key=lambda r: (-r[1], r[0]))
