@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 
+from plantpulse.operators import recipes as rc
 from plantpulse.plans import models
 from plantpulse.plans.features import usable_readings
 from plantpulse.schemas import PLANT_A, PLANT_B
@@ -140,3 +142,15 @@ def test_changed_table_and_interrupted_run(spark, tmp_path):
     spark.range(6).write.mode("append").parquet(path)
     assert models.model_root(spark, folder, PLANT_A) != before
     assert models.latest_run(spark, folder, PLANT_A) is None
+
+
+def test_k_search_takes_vectors_from_storage(spark, monkeypatch):
+    """A cached frame would be decoded again in every k-means iteration."""
+    cached, fit = [], models.KMeans.fit
+    monkeypatch.setattr(models.KMeans, "fit", lambda self, data: (cached.append(data.is_cached), fit(self, data))[1])
+    rows = [(float(x), float(y)) for x in (0, 50) for y in range(12)]
+    points = VectorAssembler(inputCols=["x", "y"], outputCol="scaled_features").transform(
+        spark.createDataFrame(rows, "x double, y double"))
+    found = models.select_k(spark, rc.RECIPES["item_clusters_a"], points).collect()
+    assert [r.k for r in found if r.chosen] == [2]
+    assert cached == [False] * 9
