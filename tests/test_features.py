@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from plantpulse.operators.lags import apply_lag_fills, fit_lag_fills, series_lags, with_time_buckets
+from plantpulse.operators.lags import apply_lag_fills, fit_lag_fills, series_lags, with_series_buckets, with_time_buckets
 from plantpulse.plans import features
 from tests.conftest import assert_same_rows
 
@@ -95,6 +95,6 @@ def test_lags_read_the_export_once(spark, small_dir):
 def test_short_series_are_not_split(spark):
     # One reading in each of 50 hours: split by the hour, nearly every row would be carried three times.
     df = _series(spark, [(a, 3600 * h, float(h)) for a in (1, 2) for h in range(50)])
-    assert with_time_buckets(df).select("asset", "_bucket").distinct().count() == 2
+    assert with_series_buckets(df).select("asset", "_bucket").distinct().count() == 2
     out = {r["reading_id"]: r for r in series_lags(df, ["x"], (1, 2, 3)).collect()}
     assert [out[60][f"x_lag{n}"] for n in (1, 2, 3)] == [9.0, 8.0, 7.0] and out[50]["x_lag1"] is None
