@@ -154,3 +154,15 @@ def test_k_search_takes_vectors_from_storage(spark, monkeypatch):
     found = models.select_k(spark, rc.RECIPES["item_clusters_a"], points).collect()
     assert [r.k for r in found if r.chosen] == [2]
     assert cached == [False] * 9
+
+
+def test_pseudo_labels_come_from_the_searched_clusters(spark, monkeypatch):
+    rows = [(float(x), float(y), 0.0) for x in (0, 50) for y in range(12)]
+    points = VectorAssembler(inputCols=["x", "y", "z"], outputCol="pca_features").transform(
+        spark.createDataFrame(rows, "x double, y double, z double"))
+    recipe = rc.RECIPES["product_count_b"]
+    _, best = models.search_k(spark, recipe, points)
+    monkeypatch.setattr(rc.KMeans, "fit", lambda *_: pytest.fail("the clusters are fitted already"))
+    fitted = rc.fit_pseudo_label(recipe, points, best, models.PipelineModel(stages=[]))
+    assert [list(c) for c in fitted.stages[0].clusterCenters()] == [list(c) for c in best.clusterCenters()]
+    assert {r.pseudo_label for r in fitted.transform(points).collect()} == {0, 1}
