@@ -113,7 +113,10 @@ def test_pseudo_label_metrics_equal_training(spark, mid_dir, trained):
 
 
 def test_save_load_round_trip(spark, mid_dir, trained):
-    rows = models.model_save_load_roundtrip(spark, mid_dir).collect()
+    checked = models.model_save_load_roundtrip(spark, mid_dir)
+    # Both scores of a row come from one pass over the stored hold-out rows.
+    assert "Join" not in checked._jdf.queryExecution().optimizedPlan().toString()
+    rows = checked.collect()
     assert len(rows) == 8
     assert all(r["mismatches"] == 0 for r in rows)
     counts = {PLANT_A.name: None, PLANT_B.name: None}
