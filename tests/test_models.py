@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 
 from plantpulse.operators import recipes as rc
+from plantpulse.operators.silhouettes import mean_silhouettes
 from plantpulse.plans import models
 from plantpulse.plans.features import usable_readings
 from plantpulse.schemas import PLANT_A, PLANT_B
@@ -159,6 +161,21 @@ def test_k_search_takes_vectors_from_storage(spark, monkeypatch):
     assert cached == [False] * 9
 
 
+def test_silhouettes_of_all_clusterings_share_two_passes(spark, monkeypatch):
+    """They equal those of MLlib's evaluator, with one-row and unused clusters too."""
+    rows = [(float(x * y % 17), float(x + y * y % 5)) for x in range(9) for y in range(12)] + [(900.0, 900.0)]
+    points = VectorAssembler(inputCols=["x", "y"], outputCol="v").transform(spark.createDataFrame(rows, "x double, y double"))
+    fitted = [models.KMeans(k=k, seed=1, featuresCol="v", predictionCol="c").fit(points) for k in (2, 3, 7)]
+    want = [models.silhouette(m.transform(points), "v", "c") for m in fitted]
+    centres = [np.array(m.clusterCenters()) for m in fitted]
+    centres += [np.vstack([centres[0], [[-1e6, -1e6]]]), np.array([[0.0, 0.0], [1e6, 1e6]])]
+    passes, run = [], type(points).mapInArrow
+    monkeypatch.setattr(type(points), "mapInArrow", lambda *args: (passes.append(1), run(*args))[1])
+    found = mean_silhouettes(points, "v", centres)
+    assert found[:4] == pytest.approx([*want, want[0]], rel=1e-9) and found[4] is None
+    assert len(passes) == 2
+
+
 def test_pseudo_labels_come_from_the_searched_clusters(spark, monkeypatch):
     rows = [(float(x), float(y), 0.0) for x in (0, 50) for y in range(12)]
     points = VectorAssembler(inputCols=["x", "y", "z"], outputCol="pca_features").transform(
