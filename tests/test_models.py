@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 
 from plantpulse.operators import recipes as rc
+from plantpulse.operators.cells import count_cells
 from plantpulse.operators.silhouettes import mean_silhouettes
 from plantpulse.plans import models
 from plantpulse.plans.features import usable_readings
@@ -186,3 +187,39 @@ def test_pseudo_labels_come_from_the_searched_clusters(spark, monkeypatch):
     fitted = rc.fit_pseudo_label(recipe, points, best, models.PipelineModel(stages=[]))
     assert [list(c) for c in fitted.stages[0].clusterCenters()] == [list(c) for c in best.clusterCenters()]
     assert {r.pseudo_label for r in fitted.transform(points).collect()} == {0, 1}
+
+
+def test_boosting_learns_from_counted_cells(spark, monkeypatch):
+    """Many vectors reach the trees as few weighted cells, and give the model that they would give themselves."""
+    rows = [(float(x), float(y), float(z)) for x in (*range(6), *range(20, 26)) for y in range(5) for z in range(3)]
+    points = VectorAssembler(inputCols=["x", "y", "z"], outputCol="pca_features").transform(
+        spark.createDataFrame(rows * 7, "x double, y double, z double"))
+    recipe = rc.RECIPES["product_count_b"]
+    clusters = models.KMeans(k=4, seed=3, featuresCol="pca_features").fit(points)
+    given, fit = [], rc.GBTRegressor.fit
+    monkeypatch.setattr(rc.GBTRegressor, "fit", lambda self, data: (given.append(data), fit(self, data))[1])
+
+    def predictions():
+        model = rc.fit_pseudo_label(recipe, points, clusters, models.PipelineModel(stages=[]))
+        return [r.prediction for r in model.transform(points).orderBy("x", "y", "z").collect()]
+
+    plain = predictions()
+    monkeypatch.setattr(rc, "COUNTED_ROWS", 100)
+    assert predictions() == pytest.approx(plain, abs=1e-6)
+    assert given[0].count() == len(rows) * 7
+    assert given[1].count() == len(rows) and {r.rows for r in given[1].collect()} == {7}
+
+
+def test_cells_keep_every_row_on_its_side_of_a_split(spark):
+    """Halfway between two quantiles, a tree parts the cells as it parts their rows."""
+    values = [float((i * i) % 1009) ** 1.5 for i in range(3000)]
+    rows = VectorAssembler(inputCols=["v", "w"], outputCol="x").transform(
+        spark.createDataFrame([(v, -v / 3, i % 2) for i, v in enumerate(values)], "v double, w double, label int"))
+    cells = [(r.x[0], r.label, r.rows) for r in count_cells(rows, "x", "label", 8).collect()]
+    quantiles = sorted({v for v, _, _ in cells})
+    assert len(quantiles) == 8 and sum(n for _, _, n in cells) == 3000
+    for low, high in zip(quantiles, quantiles[1:]):
+        split = (low + high) / 2
+        for label in (0, 1):
+            assert sum(n for v, at, n in cells if v <= split and at == label) == \
+                sum(v <= split for v in values[label::2])
